@@ -35,7 +35,7 @@ CLEAN_COLUMNS = (
     "processed_date", "data_quality_score",
 )
 
-_VALUE = "_value"
+VALUE = "_value"
 
 
 def distinct_elements(raw: DataFrame) -> DataFrame:
@@ -50,11 +50,11 @@ def with_parsed(raw: DataFrame, text_col: str = "record") -> DataFrame:
     is_object = F.coalesce(text.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
     return (
         raw.withColumn("_any", value)
-        .withColumn(_VALUE, F.when(is_object & F.col("_any").isNotNull(), F.col("_any")))
-        .withColumn("status", F.when(F.col(_VALUE).isNotNull(), "record").otherwise("reject"))
+        .withColumn(VALUE, F.when(is_object & F.col("_any").isNotNull(), F.col("_any")))
+        .withColumn("status", F.when(F.col(VALUE).isNotNull(), "record").otherwise("reject"))
         .withColumn(
             "reason",
-            F.when(F.col(_VALUE).isNotNull(), F.lit(None).cast("string"))
+            F.when(F.col(VALUE).isNotNull(), F.lit(None).cast("string"))
             .when(F.col("_any").isNull(), "invalid_json")
             .otherwise("not_object"),
         )
@@ -73,7 +73,7 @@ def rejects(parsed: DataFrame, text_col: str = "record") -> DataFrame:
 
 
 def objects(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col(_VALUE).isNotNull())
+    return parsed.filter(F.col(VALUE).isNotNull())
 
 
 # --- field coercions -------------------------------------------------------
@@ -158,7 +158,7 @@ def valid_required(v: Column) -> Column:
 
 def extract_fields(parsed: DataFrame) -> DataFrame:
     """Typed raw fields of each JSON object (before placeholder handling)."""
-    v = F.col(_VALUE)
+    v = F.col(VALUE)
     cols = [F.col("run_id"), F.col("seq")]
     for name in TEXT_FIELDS:
         cols.append(raw_text(J.field(v, name)).alias("_raw_" + name))
