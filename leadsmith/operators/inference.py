@@ -20,15 +20,21 @@ import json
 import re
 import time
 from collections.abc import Callable, Iterator
+import sys
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
+# The Python code that runs inside tasks is shipped with each task, so
+# executors need only pandas and PySpark, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RESPONSE_SCHEMA = StructType([
     StructField("contractor_id", StringType()),
     StructField("prompt_hash", StringType()),

@@ -85,3 +85,26 @@ def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     if version is None:
         return None
     return read_version(spark, root, version, name)
+
+
+def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def current_table(spark: SparkSession, name: str, root: str | None, base_dir: str | None) -> DataFrame | None:
+    """A store table as readers see it now.
+
+    The newest version published below ``root`` wins; before the first
+    publication the store starts from the tables in ``base_dir``
+    (``<base_dir>/<name>.parquet``).
+    """
+    if root is not None:
+        df = read_latest(spark, root, name)
+        if df is not None:
+            return df
+    if base_dir is not None:
+        return try_read_parquet(spark, os.path.join(base_dir, name + ".parquet"))
+    return None
