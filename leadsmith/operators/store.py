@@ -72,20 +72,26 @@ def loadable(batch: DataFrame) -> DataFrame:
 
 # --- contractors ------------------------------------------------------------
 
-def upsert_contractors(old: DataFrame, batch: DataFrame, run_ts: Column) -> DataFrame:
+def upsert_contractors(old: DataFrame, batch: DataFrame, run_ts: Column,
+                       version_col: str | None = None) -> DataFrame:
     """New contractor table: batch rows overwrite all data columns, the rest stay.
 
     The choice is made by "a batch row exists", never by ``coalesce``, so a
-    NULL in the batch overwrites an old value.
+    NULL in the batch overwrites an old value.  With ``version_col`` both
+    sides carry that column, a batch row wins only when its value is not
+    older than the stored one, and the output keeps the column.
     """
+    extra = [version_col] if version_col else []
     b = batch.select(
-        "id", *[F.col(c).alias("_b_" + c) for c in DATA_COLUMNS], F.lit(True).alias("_in_batch"),
+        "id", *[F.col(c).alias("_b_" + c) for c in (*DATA_COLUMNS, *extra)], F.lit(True).alias("_in_batch"),
     )
-    j = old.select(*CONTRACTOR_COLUMNS).join(b, "id", "full")
+    j = old.select(*CONTRACTOR_COLUMNS, *extra).join(b, "id", "full")
     in_b = F.coalesce(F.col("_in_batch"), F.lit(False))
+    if version_col:
+        in_b = in_b & (F.col(version_col).isNull() | (F.col("_b_" + version_col) >= F.col(version_col)))
     ts = run_ts.cast("timestamp")
     data = []
-    for c in DATA_COLUMNS:
+    for c in (*DATA_COLUMNS, *extra):
         value = F.when(in_b, F.col("_b_" + c)).otherwise(F.col(c))
         if c == "high_value_prospect":
             value = F.when(in_b, F.coalesce(F.col("_b_" + c), F.lit(False))).otherwise(F.col(c))
@@ -94,7 +100,7 @@ def upsert_contractors(old: DataFrame, batch: DataFrame, run_ts: Column) -> Data
         "id", *data,
         F.coalesce(F.col("created_at"), ts).alias("created_at"),
         F.when(in_b, ts).otherwise(F.col("updated_at")).alias("updated_at"),
-    )
+    ).select(*CONTRACTOR_COLUMNS, *extra)
 
 
 # --- dimensions and links ---------------------------------------------------

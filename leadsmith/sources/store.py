@@ -33,7 +33,16 @@ def new_version() -> str:
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _versions(spark: SparkSession, root: str) -> DataFrame | None:
+    if not path_exists(spark, os.path.join(root, "_versions")):
+        return None
     try:
         return spark.read.schema("version string, published_at timestamp, tables array<string>").option(
             "recursiveFileLookup", "true").json(
@@ -58,6 +67,11 @@ def table_path(root: str, version: str, name: str) -> str:
     return os.path.join(root, "tables", version, name)
 
 
+def has_version(spark: SparkSession, root: str, version: str) -> bool:
+    v = _versions(spark, root)
+    return v is not None and v.filter(F.col("version") == version).limit(1).count() > 0
+
+
 def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame],
             version: str | None = None, written: tuple[str, ...] = ()) -> str:
     """Write every table, then the version record that makes them visible.
@@ -88,6 +102,8 @@ def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
 
 
 def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -108,3 +124,19 @@ def current_table(spark: SparkSession, name: str, root: str | None, base_dir: st
     if base_dir is not None:
         return try_read_parquet(spark, os.path.join(base_dir, name + ".parquet"))
     return None
+
+
+def read_appended(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """All rows appended to an append-only table: the union of its published versions.
+
+    For tables where each version holds only new rows (insights and their
+    children), so an import rewrites nothing that exists.
+    """
+    v = _versions(spark, root)
+    paths = []
+    if v is not None:
+        paths = [table_path(root, r[0], name) for r in
+                 v.filter(F.array_contains("tables", name)).select("version").collect()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
