@@ -118,14 +118,24 @@ def extend_dimension(dim: DataFrame, names: DataFrame) -> DataFrame:
     return dim.select("id", "name").unionByName(new_rows)
 
 
+def last_nonempty_lists(batch: DataFrame, list_col: str) -> DataFrame:
+    """``(id, list_col)``: per id, the list of its last row whose list is non-empty."""
+    last = Window.partitionBy("id").orderBy(F.desc("run_id"), F.desc("seq"))
+    nonempty = batch.filter(F.col("id").isNotNull() & (F.col("id") != "") & (F.size(list_col) > 0))
+    return nonempty.withColumn("_rn", F.row_number().over(last)).filter("_rn = 1").select("id", list_col)
+
+
 def replace_links(old_links: DataFrame, dim: DataFrame, batch: DataFrame, list_col: str,
                   id_col: str) -> DataFrame:
-    """Links as ``(contractor_id, <id_col>)``: batch lists that are non-empty replace old ones.
+    """Links as ``(contractor_id, <id_col>)``: a non-empty batch list replaces the old links.
 
-    ``dim`` must already hold every batch name (see :func:`extend_dimension`).
+    When an id repeats in the batch, its last non-empty list counts; an
+    empty or NULL list leaves the old links in place.  ``dim`` must
+    already hold every batch name (see :func:`extend_dimension`).
     """
-    touched = batch.filter(F.size(list_col) > 0).select(F.col("id").alias("contractor_id")).distinct()
-    new = batch_names(batch.filter(F.size(list_col) > 0), list_col).join(
+    lists = last_nonempty_lists(batch, list_col)
+    touched = lists.select(F.col("id").alias("contractor_id"))
+    new = batch_names(lists, list_col).join(
         dim.select(F.col("id").alias(id_col), "name"), "name"
     ).select("contractor_id", id_col)
     kept = old_links.join(touched, "contractor_id", "left_anti").select("contractor_id", id_col)

@@ -61,7 +61,8 @@ def load_batch(spark: SparkSession, batch: DataFrame, root: str, base_dir: str |
     ).first()
     if check["bad"]:
         raise BatchRejected(f"{check['bad']} batch rows have a NULL name or a NULL list element")
-    rows = S.loadable(staged)
+    with_id = staged.filter(F.col("id").isNotNull() & (F.col("id") != ""))
+    rows = S.loadable(with_id)
 
     def old(name: str) -> DataFrame:
         df = store.current_table(spark, name, root, base_dir)
@@ -70,18 +71,19 @@ def load_batch(spark: SparkSession, batch: DataFrame, root: str, base_dir: str |
         return df
 
     # Dimensions first: the links are built from the written dimension rows.
-    certs = S.extend_dimension(old("certifications"), S.batch_names(rows, "certifications"))
-    services = S.extend_dimension(old("services"), S.batch_names(rows, "services"))
+    certs = S.extend_dimension(old("certifications"), S.batch_names(with_id, "certifications"))
+    services = S.extend_dimension(old("services"), S.batch_names(with_id, "services"))
     certs.write.mode("overwrite").parquet(store.table_path(root, version, "certifications"))
     services.write.mode("overwrite").parquet(store.table_path(root, version, "services"))
     certs = store.read_version(spark, root, version, "certifications")
     services = store.read_version(spark, root, version, "services")
+    # Dimensions and links read every batch row: an id's last non-empty list counts.
     store.publish(spark, root, {
         "contractors": S.upsert_contractors(old("contractors"), rows, run_ts),
         "contractor_certifications": S.replace_links(
-            old("contractor_certifications"), certs, rows, "certifications", "certification_id"),
+            old("contractor_certifications"), certs, with_id, "certifications", "certification_id"),
         "contractor_services": S.replace_links(
-            old("contractor_services"), services, rows, "services", "service_id"),
+            old("contractor_services"), services, with_id, "services", "service_id"),
     }, version=version, written=("certifications", "services"))
     return ImportRun(root, version, int(check["imported"]))
 
