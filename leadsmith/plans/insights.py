@@ -209,3 +209,54 @@ def archive_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("response").alias("payload"),
     )
     return page_rows.unionByName(response_rows)
+
+
+# Usable answers versus failed calls, stated in SQL.
+CALL_OUTCOMES_SQL = """
+SELECT response_id, error IS NULL AND response IS NOT NULL AS ok, error, attempts
+FROM model_responses
+"""
+
+# Stored contractors without any usable answer, stated in SQL.
+UNANSWERED_CONTRACTORS_SQL = """
+SELECT c.id
+FROM contractors c
+WHERE NOT EXISTS (
+  SELECT 1 FROM model_responses r
+  WHERE r.contractor_id = c.id AND r.error IS NULL AND r.response IS NOT NULL)
+"""
+
+# Raw page markup and raw answers keyed by page and by response, stated in SQL.
+ARCHIVED_PAYLOADS_SQL = """
+SELECT 'page' AS kind, CAST(run_id AS VARCHAR) || '/' || CAST(page_num AS VARCHAR) AS item_key, html AS payload
+FROM (SELECT DISTINCT run_id, page_num, html FROM listing_pages WHERE html IS NOT NULL)
+UNION ALL
+SELECT 'response', CAST(response_id AS VARCHAR), response FROM model_responses WHERE response IS NOT NULL
+"""
+
+# The seven rendered prompt values of every stored contractor, stated in SQL.
+PROMPT_VALUES_SQL = """
+WITH certs AS (
+  SELECT c.id, list_sort(list_distinct(list(d.name) FILTER (WHERE d.name IS NOT NULL))) AS names
+  FROM contractors c
+  LEFT JOIN contractor_certifications l ON l.contractor_id = c.id
+  LEFT JOIN certifications d ON d.id = l.certification_id
+  GROUP BY c.id),
+svcs AS (
+  SELECT c.id, list_sort(list_distinct(list(d.name) FILTER (WHERE d.name IS NOT NULL))) AS names
+  FROM contractors c
+  LEFT JOIN contractor_services l ON l.contractor_id = c.id
+  LEFT JOIN services d ON d.id = l.service_id
+  GROUP BY c.id)
+SELECT k.id,
+       coalesce(k.name, 'None') AS name_text,
+       CASE WHEN k.rating IS NULL THEN 'Unknown' ELSE printf('%.1f', k.rating) END AS rating_text,
+       coalesce(k.description, 'None') AS description_text,
+       CASE WHEN len(coalesce(c.names, [])) > 0 THEN array_to_string(c.names, ', ') ELSE 'None' END
+         AS certifications_text,
+       coalesce(CAST(k.years_in_business AS VARCHAR), 'None') AS years_text,
+       coalesce(k.estimated_size, 'None') AS size_text,
+       CASE WHEN len(coalesce(s.names, [])) > 0 THEN array_to_string(s.names, ', ') ELSE 'Unknown' END
+         AS services_text
+FROM contractors k JOIN certs c ON c.id = k.id JOIN svcs s ON s.id = k.id
+"""

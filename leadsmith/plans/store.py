@@ -185,3 +185,33 @@ def create_tables(spark: SparkSession, data_dir: str, out: str | None = None) ->
         store.publish(spark, root, missing)
     rows = [(n, existing[n], n in missing, S.TABLE_SCHEMAS[n]) for n in S.TABLE_SCHEMAS]
     return spark.createDataFrame(rows, "table string, existed boolean, created boolean, columns string")
+
+
+def _name_lists_sql(links: str, dim: str, id_col: str, out: str) -> str:
+    return f"""
+SELECT c.id, coalesce(list_sort(list_distinct(list(d.name) FILTER (WHERE d.name IS NOT NULL))), []) AS {out}
+FROM contractors c
+LEFT JOIN {links} l ON l.contractor_id = c.id
+LEFT JOIN {dim} d ON d.id = l.{id_col}
+GROUP BY c.id
+"""
+
+
+# Each stored contractor's sorted certification and service names, stated in SQL.
+CERTIFICATION_NAME_LISTS_SQL = _name_lists_sql("contractor_certifications", "certifications", "certification_id",
+                                               "certifications")
+SERVICE_NAME_LISTS_SQL = _name_lists_sql("contractor_services", "services", "service_id", "services")
+
+# The first listing page (100 rows, all contractors) with nested names, stated in SQL.
+FIRST_LISTING_PAGE_SQL = f"""
+WITH certs AS ({CERTIFICATION_NAME_LISTS_SQL}), svcs AS ({SERVICE_NAME_LISTS_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY data_quality_score DESC NULLS LAST, name ASC NULLS LAST, id) AS position
+  FROM contractors)
+SELECT k.id, k.name, k.rating, k.address, k.phone, k.website, k.description, k.source, k.zip_code, k.city,
+       k.state, timezone('UTC', k.processed_date) AS processed_date, k.data_quality_score, k.years_in_business,
+       k.estimated_size, k.high_value_prospect, timezone('UTC', k.created_at) AS created_at,
+       timezone('UTC', k.updated_at) AS updated_at, c.certifications, s.services, k.position
+FROM ranked k JOIN certs c ON c.id = k.id JOIN svcs s ON s.id = k.id
+WHERE k.position <= 100
+"""
