@@ -6,7 +6,7 @@ into one task, so ids are built the way ``zipWithIndex`` does it: rows are
 numbered inside each partition, a tiny table of per-partition counts
 (one row per partition) gives each partition its offset, and the id is
 ``start + offset + number``.  The result is deterministic when the input
-is hash-partitioned or read from files (never round-robin); callers
+is read from files or hash-partitioned (never round-robin); callers
 write the keyed rows before they reuse them.
 """
 
@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 def with_dense_index(df: DataFrame, order_cols: list, name: str = "_n") -> DataFrame:
     """Add ``name``: distinct consecutive numbers 0, 1, 2, ... over all rows.
 
-    Rows are numbered by ``order_cols`` (names or Columns) inside each
-    partition; partitions follow their index, so a range-partitioned sort
-    gives numbers in global sort order.
+    Rows are sorted by ``order_cols`` (names or Columns) inside each
+    partition, without a shuffle, and numbered in that order;
+    ``monotonically_increasing_id`` carries the partition index in its
+    upper bits and the position in its lower bits.  Partitions follow
+    their index, so a range-partitioned sort gives numbers in global sort
+    order.  The input is read twice (for the counts and for the rows), so
+    pass a frame read from files or written just before.
     """
-    tagged = df.withColumn("_pid", F.spark_partition_id())
-    local = tagged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)) - 1
-    )
+    tagged = (df.sortWithinPartitions(*order_cols) if order_cols else df).withColumn(
+        "_mid", F.monotonically_increasing_id()
+    ).withColumn("_pid", F.shiftright("_mid", 33))
     counts = tagged.groupBy("_pid").agg(F.count("*").alias("_cnt"))
     offsets = counts.select(
         "_pid",
@@ -35,11 +38,11 @@ def with_dense_index(df: DataFrame, order_cols: list, name: str = "_n") -> DataF
             F.lit(0),
         ).alias("_offset"),
     )
-    # One row per partition: a size bound by the shuffle partition setting.
+    # One row per partition: a size bound by the partition count.
     return (
-        local.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_pid", "_local", "_offset")
+        tagged.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, (F.col("_offset") + F.col("_mid") - F.shiftleft("_pid", 33)).cast("long"))
+        .drop("_pid", "_mid", "_offset")
     )
 
 

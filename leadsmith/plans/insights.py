@@ -77,14 +77,15 @@ def run_insight_import(spark: SparkSession, responses: DataFrame, root: str, bas
     the accepted rows (with ``response_id``).
     """
     version = store.new_version()
-    judged = judged_candidates(responses)
+    # Candidates are parsed once and written; rejects and ids are taken from the written rows.
+    judged_path = sub(root, "staging", version, "candidates")
+    judged_candidates(responses).write.mode("overwrite").parquet(judged_path)
+    judged = spark.read.parquet(judged_path)
     judged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
         sub(root, "rejects", version))
     earlier = store.read_appended(spark, root, "insights", S.TABLE_SCHEMAS["insights"])
     existing = base_insights.select("id").unionByName(earlier.select("id"))
-    accepted = with_dense_index(
-        judged.filter(F.col("reason").isNull()).repartition("response_id"), ["response_id"],
-    )
+    accepted = with_dense_index(judged.filter(F.col("reason").isNull()), ["response_id"])
     rows = I.insight_rows(accepted, next_id(existing), run_ts)
     staged_path = sub(root, "staging", version, "accepted")
     rows.write.mode("overwrite").parquet(staged_path)
