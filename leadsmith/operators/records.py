@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadsmith.functions import json as J
+from leadsmith.functions.rows import keep_where
 from leadsmith.functions.text import null_if_sentinel, strip_ws, first_token, SENTINELS
 
 # The nine fields a directory record may carry; every other key is dropped.
@@ -69,15 +70,31 @@ def parse_elements(raw: DataFrame) -> DataFrame:
 
 def rejects(parsed: DataFrame, text_col: str = "record") -> DataFrame:
     """Quarantine rows: the rejected elements with their text and reason."""
-    return parsed.filter(F.col("status") == "reject").select("run_id", "seq", text_col, "reason")
+    return keep_where(parsed, F.col("status") == "reject").select("run_id", "seq", text_col, "reason")
 
 
 def objects(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col(VALUE).isNotNull())
+    """The elements that are JSON objects (the parse runs once per element)."""
+    return keep_where(parsed, F.col(VALUE).isNotNull())
 
 
 # --- field coercions -------------------------------------------------------
 
+def rating_value(v: Column, t: Column) -> Column:
+    """The rating before the finiteness test; ``t`` is the VARIANT type name of ``v``."""
+    as_number = F.variant_get(v, "$", "double")
+    s = F.variant_get(v, "$", "string")
+    return (
+        F.when(J.is_number_type(t), F.when(as_number != 0, as_number))
+        .when(t == "BOOLEAN", F.when(F.variant_get(v, "$", "boolean"), F.lit(1.0)))
+        .when(t == "STRING", F.when(~s.isin("", "N/A"), strip_ws(s).try_cast("double")))
+    )
+
+
+def finite_or_null(x: Column) -> Column:
+    return F.when(~F.isnan(x) & (F.abs(x) != float("inf")), x)
+
+
 def coerce_rating(v: Column) -> Column:
     """Loosely typed rating -> double or NULL.
 
@@ -85,21 +102,11 @@ def coerce_rating(v: Column) -> Column:
     ``''`` and ``'N/A'`` are read as decimals after trimming; NaN and
     infinities, booleans false, arrays and objects give NULL.
     """
-    t = J.json_type(v)
-    as_number = F.variant_get(v, "$", "double")
-    s = F.variant_get(v, "$", "string")
-    from_text = strip_ws(s).try_cast("double")
-    value = (
-        F.when(J.is_number_type(t), F.when(as_number != 0, as_number))
-        .when(t == "BOOLEAN", F.when(F.variant_get(v, "$", "boolean"), F.lit(1.0)))
-        .when(t == "STRING", F.when(~s.isin("", "N/A"), from_text))
-    )
-    return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
+    return finite_or_null(rating_value(v, J.json_type(v)))
 
 
-def coerce_certifications(v: Column) -> Column:
+def certifications_value(v: Column, t: Column) -> Column:
     """A JSON array -> its elements as text; null/missing -> NULL; else ``[]``."""
-    t = J.json_type(v)
     return (
         F.when(v.isNull() | (t == "VOID"), F.lit(None).cast("array<string>"))
         .when(t.startswith("ARRAY"), F.try_variant_get(v, "$", "array<string>"))
@@ -107,6 +114,10 @@ def coerce_certifications(v: Column) -> Column:
     )
 
 
+def coerce_certifications(v: Column) -> Column:
+    return certifications_value(v, J.json_type(v))
+
+
 def raw_text(v: Column) -> Column:
     """A field value as text: strings as is, other scalars as compact JSON."""
     return J.text_of(v)
@@ -157,14 +168,30 @@ def valid_required(v: Column) -> Column:
 # --- the record frame --------------------------------------------------------
 
 def extract_fields(parsed: DataFrame) -> DataFrame:
-    """Typed raw fields of each JSON object (before placeholder handling)."""
+    """Typed raw fields of each JSON object (before placeholder handling).
+
+    Each step is its own projection: a field's VARIANT value and type are
+    computed once and then read by the conversions, instead of being
+    re-extracted inside every branch of a conditional.
+    """
     v = F.col(VALUE)
-    cols = [F.col("run_id"), F.col("seq")]
-    for name in TEXT_FIELDS:
-        cols.append(raw_text(J.field(v, name)).alias("_raw_" + name))
-    cols.append(coerce_rating(J.field(v, "rating")).alias("rating"))
-    cols.append(coerce_certifications(J.field(v, "certifications")).alias("certifications"))
-    return objects(parsed).select(*cols)
+    typed = objects(parsed).select(
+        "run_id", "seq",
+        *[F.try_variant_get(v, "$." + name, "string").alias("_raw_" + name) for name in TEXT_FIELDS],
+        J.field(v, "rating").alias("_f_rating"), J.field(v, "certifications").alias("_f_certifications"),
+    ).select(
+        "*", J.json_type(F.col("_f_rating")).alias("_t_rating"),
+        J.json_type(F.col("_f_certifications")).alias("_t_certifications"),
+    )
+    converted = typed.select(
+        "run_id", "seq", *["_raw_" + name for name in TEXT_FIELDS],
+        rating_value(F.col("_f_rating"), F.col("_t_rating")).alias("_rating"),
+        certifications_value(F.col("_f_certifications"), F.col("_t_certifications")).alias("certifications"),
+    )
+    return converted.select(
+        "run_id", "seq", *["_raw_" + name for name in TEXT_FIELDS],
+        finite_or_null(F.col("_rating")).alias("rating"), "certifications",
+    )
 
 
 def clean(parsed: DataFrame, run_ts: Column | None = None,

@@ -57,9 +57,14 @@ def batch_problem(batch: DataFrame) -> Column:
     )
 
 
+def split_reason(processed: DataFrame) -> DataFrame:
+    """The rows with ``reason``: why the store cannot take them, NULL when it can."""
+    return processed.withColumn("reason", batch_problem(processed))
+
+
 def split_batch(processed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(loadable rows, quarantined rows with ``reason``)."""
-    judged = processed.withColumn("reason", batch_problem(processed))
+    judged = split_reason(processed)
     return judged.filter(F.col("reason").isNull()).drop("reason"), judged.filter(F.col("reason").isNotNull())
 
 

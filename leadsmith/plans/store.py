@@ -48,13 +48,17 @@ def load_batch(spark: SparkSession, batch: DataFrame, root: str, base_dir: str |
                run_ts: Column) -> ImportRun:
     """Validate ``batch`` and publish the five loaded tables as one new version.
 
-    Raises :class:`BatchRejected` before any write when a row has a NULL
-    name or a NULL list element.
+    Raises :class:`BatchRejected` before any write to the store when a row
+    has a NULL name or a NULL list element.
     """
     version = store.new_version()
     staged_path = sub(root, "staging", version, "batch")
     batch.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    return _load_staged(spark, spark.read.parquet(staged_path), root, base_dir, run_ts, version)
+
+
+def _load_staged(spark: SparkSession, staged: DataFrame, root: str, base_dir: str | None,
+                 run_ts: Column, version: str) -> ImportRun:
     check = staged.agg(
         F.count_if(F.col("id").isNotNull() & (F.col("id") != "")).alias("imported"),
         F.count_if(S.batch_problem(staged).isNotNull()).alias("bad"),
@@ -90,10 +94,18 @@ def load_batch(spark: SparkSession, batch: DataFrame, root: str, base_dir: str |
 
 def run_import(spark: SparkSession, processed: DataFrame, root: str, base_dir: str | None,
                run_ts: Column) -> ImportRun:
-    """Quarantine unloadable rows, then load the rest (see :func:`load_batch`)."""
-    good, bad = S.split_batch(processed)
-    bad.write.mode("append").parquet(sub(root, "quarantine"))
-    return load_batch(spark, good, root, base_dir, run_ts)
+    """Quarantine unloadable rows, then load the rest (see :func:`load_batch`).
+
+    The processed rows are written once; the quarantine and the load both
+    read the written copy, so the listing job behind them runs once.
+    """
+    version = store.new_version()
+    staged_path = sub(root, "staging", version, "processed")
+    S.split_reason(processed).write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    staged.filter(F.col("reason").isNotNull()).write.mode("append").parquet(sub(root, "quarantine"))
+    good = staged.filter(F.col("reason").isNull()).drop("reason")
+    return _load_staged(spark, good, root, base_dir, run_ts, version)
 
 
 def _import(spark: SparkSession, data_dir: str, job: str, run_ts: str | None, out: str | None) -> ImportRun:
