@@ -31,7 +31,7 @@ INSIGHT_TABLES = ("insights", "selling_points", "recommended_products")
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "model_responses")
+    return read_table(spark, data_dir, "model_responses", spread_out=True)
 
 
 def split_failures(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

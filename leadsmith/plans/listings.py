@@ -7,11 +7,13 @@ cleans and scores the records, keeps the best record per contractor id,
 enriches it and publishes the processed set.
 
 Plan shape: parsing, cleaning and enrichment are narrow expressions fused
-into whole-stage code generation; the only shuffles are the one on
-``(run_id, seq)`` that drops repeated deliveries and the one on ``id``
-that keeps the best record.  The ``row_number() == 1`` filter lets Spark
-cut every id down to one row per map task before the exchange, so a chain
-firm with a large share of all rows costs no more shuffle than any other.
+into whole-stage code generation.  The processed set needs one shuffle,
+on ``id``, to keep the best record; the ``row_number() == 1`` filter lets
+Spark cut every id down to one row per map task before the exchange, so
+a chain firm with a large share of all rows costs no more shuffle than
+any other.  Repeated deliveries of an element are identical rows, so
+that choice absorbs them too; element-level outputs drop them with a
+shuffle on ``(run_id, seq)``.
 
 Each function named after a query takes ``(spark, data_dir)`` and reads
 the tables of ``data_dir``; the operators it uses take DataFrames.
@@ -35,7 +37,7 @@ ELEMENT_KEY = ["run_id", "seq"]
 
 
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_listings").select("run_id", "seq", "record")
+    return read_table(spark, data_dir, "raw_listings", spread_out=True).select("run_id", "seq", "record")
 
 
 def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,33 +189,50 @@ class ListingRun:
         return store.read_latest(spark, self.root, "processed")
 
 
+def element_status(raw: DataFrame) -> DataFrame:
+    """One row per distinct element: status, reason, and the text of rejects only.
+
+    Only keys, status and reject texts cross the shuffle that drops
+    repeated deliveries; the record texts of good elements never do.
+    """
+    parsed = R.with_parsed(raw)
+    return parsed.select(
+        "run_id", "seq", "status", "reason",
+        F.when(F.col("status") == "reject", F.col("record")).alias("record"),
+    ).dropDuplicates(["run_id", "seq"])
+
+
 def run_listing_job(spark: SparkSession, raw: DataFrame, root: str, run_ts=None,
                     source: str = "raw_listings") -> ListingRun:
     """Parse, clean, deduplicate, enrich and publish one processed set.
 
-    Two actions: the rejects go to ``quarantine`` and the processed rows,
-    with stage counts observed on the way, to a new version of the
-    ``processed`` dataset.  The version is published (with a manifest row
-    of process time, record count and source) only when it holds rows, so
-    an input without any record leaves the previous set in place.
+    Two passes over the input.  The first writes the status of every
+    distinct element (rejects keep their text, for the quarantine) and
+    gives the read, rejected and cleaned counts.  The second cleans the
+    elements and keeps the best record per id; repeated deliveries are
+    identical rows, so the best-row choice absorbs them without a
+    shuffle of the raw texts.  The new ``processed`` version is published
+    (with a manifest row of process time, record count and source) only
+    when it holds rows, so an input without any record leaves the
+    previous set in place.
     """
     ts = run_ts if run_ts is not None else F.current_timestamp()
-    parsed = R.with_parsed(R.distinct_elements(raw))
     version = store.new_version()
-    R.rejects(parsed).write.mode("overwrite").parquet(sub(root, "quarantine", version))
-
-    o_read, o_clean, o_out = Observation("read"), Observation("cleaned"), Observation("written")
-    observed = parsed.observe(
-        o_read, F.count(F.lit(1)).alias("read"), F.count_if(F.col("status") == "reject").alias("rejected"),
-    )
-    cleaned = R.clean(observed, ts).observe(o_clean, F.count(F.lit(1)).alias("cleaned"))
-    processed = E.enrich(E.dedup_best(cleaned)).observe(o_out, F.count(F.lit(1)).alias("written"))
+    status_path = sub(root, "elements", version)
+    element_status(raw).write.mode("overwrite").parquet(status_path)
+    status = spark.read.parquet(status_path)
+    rejected = status.filter(F.col("status") == "reject")
+    rejected.select("run_id", "seq", "record", "reason").write.mode("overwrite").parquet(
+        sub(root, "quarantine", version))
+    totals = status.agg(F.count(F.lit(1)).alias("read"),
+                        F.count_if(F.col("status") == "reject").alias("rejected")).first()
+
+    o_out = Observation("written")
+    processed = E.enrich(E.dedup_best(R.clean(R.with_parsed(raw), ts))).observe(
+        o_out, F.count(F.lit(1)).alias("written"))
     processed.write.mode("overwrite").parquet(store.table_path(root, version, "processed"))
-    counts = {
-        "read": int(o_read.get["read"]),
-        "rejected": int(o_read.get["rejected"]),
-        "cleaned": int(o_clean.get["cleaned"]),
-    }
+    counts = {"read": int(totals["read"]), "rejected": int(totals["rejected"])}
+    counts["cleaned"] = counts["read"] - counts["rejected"]
     counts["deduplicated"] = counts["written"] = int(o_out.get["written"])
     if counts["written"] == 0:
         return ListingRun(root, None, counts)

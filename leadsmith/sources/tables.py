@@ -11,6 +11,26 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, name + ".parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder, stored as ``<name>.parquet``."""
-    return spark.read.parquet(table_path(data_dir, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that scans into fewer partitions than the cluster has cores.
+
+    Parsing JSON or HTML is per-row CPU work; a small table stored as one
+    file with one row group scans as a single partition and would be
+    parsed by one core.  Such inputs are small by construction (fewer
+    partitions than cores), so the one round-robin exchange is cheap;
+    inputs that already fill the cluster are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_out: bool = False) -> DataFrame:
+    """One table of a data folder, stored as ``<name>.parquet``.
+
+    ``spread_out`` spreads a small input over all cores (see :func:`spread`);
+    use it for tables whose rows are parsed.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if spread_out else df
