@@ -136,9 +136,13 @@ def prompt_tokens(spark: SparkSession, data_dir: str,
 
 
 def unanswered(contractors: DataFrame, responses: DataFrame) -> DataFrame:
-    """Contractors without any usable stored answer."""
+    """Contractors without any usable stored answer.
+
+    Answered ids are made distinct first (a partial aggregate), so a
+    contractor with very many answers cannot skew the anti join.
+    """
     answered = responses.filter(I.usable(F.col("error"), F.col("response"))).select(
-        F.col("contractor_id").alias("id"))
+        F.col("contractor_id").alias("id")).distinct()
     return contractors.select("id").join(answered, "id", "left_anti")
 
 

@@ -31,6 +31,7 @@ from leadsmith.operators import enrich as E
 from leadsmith.operators import records as R
 from leadsmith.operators import store as S
 from leadsmith.sources import store
+from leadsmith.sources.tables import spread
 
 RAW_SCHEMA = "run_id bigint, seq bigint, record string"
 STATE_TABLE = "contractors"
@@ -82,7 +83,7 @@ class ListingUpserts:
         if store.has_version(spark, self.root, version):
             return
         run_ts = F.current_timestamp()
-        good, rejects = best_per_run(batch, run_ts)
+        good, rejects = best_per_run(spread(batch), run_ts)
         rejects.write.mode("overwrite").parquet(os.path.join(self.root, "quarantine", version))
         new_state = fold_runs(self.state(spark), latest_run_rows(good), run_ts)
         store.publish(spark, self.root, {STATE_TABLE: new_state}, version=version)
