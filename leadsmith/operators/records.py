@@ -118,6 +118,21 @@ def coerce_certifications(v: Column) -> Column:
     return certifications_value(v, J.json_type(v))
 
 
+def field_text(v: Column, name: str) -> Column:
+    """A top-level field of a parsed object as text; NULL when missing or JSON null.
+
+    Strings are taken as they are and other values as JSON text.  A
+    fractional JSON number whose value is whole (``0.0``, ``4.0``) comes
+    back from the parsed value without its fraction, so it is spelled as
+    a float again, the way JSON writers print it.
+    """
+    text = F.try_variant_get(v, "$." + name, "string")
+    t = F.schema_of_variant(J.field(v, name))
+    whole_float = t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
+    as_float = F.format_string("%.1f", F.try_variant_get(v, "$." + name, "double"))
+    return F.when(text.rlike("^-?[0-9]+$") & whole_float, as_float).otherwise(text)
+
+
 def raw_text(v: Column) -> Column:
     """A field value as text: strings as is, other scalars as compact JSON."""
     return J.text_of(v)
@@ -177,7 +192,7 @@ def extract_fields(parsed: DataFrame) -> DataFrame:
     v = F.col(VALUE)
     typed = objects(parsed).select(
         "run_id", "seq",
-        *[F.try_variant_get(v, "$." + name, "string").alias("_raw_" + name) for name in TEXT_FIELDS],
+        *[field_text(v, name).alias("_raw_" + name) for name in TEXT_FIELDS],
         J.field(v, "rating").alias("_f_rating"), J.field(v, "certifications").alias("_f_certifications"),
     ).select(
         "*", J.json_type(F.col("_f_rating")).alias("_t_rating"),

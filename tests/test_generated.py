@@ -40,9 +40,9 @@ def test_text_briefs(spark, texts):
             assert got[i] == tuple(_text_brief(t))
 
 
-# Text fields take strings, integers, booleans and nulls; how a fractional JSON number in a
-# text field is spelled as text is not fixed (the parsed value keeps no trailing zeros).
+# Floats in text fields are those JSON writers print without an exponent, and not -0.0.
 scalar = st.one_of(st.none(), st.booleans(), st.integers(-5, 12),
+                   st.floats(-1e15, 1e15).filter(lambda x: "e" not in repr(x) and repr(x) != "-0.0"),
                    st.sampled_from(["", "N/A", "Unknown", "0", " 4.5 ", "abc", "nan", "-inf", "4,5", "1e2"]),
                    st.text(alphabet="0123456789. ,", max_size=6))
 number = st.one_of(st.integers(-5, 12), st.floats(allow_nan=False, allow_infinity=False))
