@@ -69,11 +69,13 @@ def recommended_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_insight_import(spark: SparkSession, responses: DataFrame, root: str, base_insights: DataFrame,
-                       run_ts) -> tuple[str, DataFrame]:
+                       run_ts, batches: DataFrame | None = None) -> tuple[str, DataFrame]:
     """Append accepted briefs to the insight tables below ``root``; rejects are kept.
 
     New insight ids continue after the largest id in ``base_insights`` and
-    in earlier imports below ``root``.  Returns the published version and
+    in earlier imports below ``root``.  ``batches`` (a ``batch_id``
+    column) is published with the rows, in the same version, as the
+    answer batches this import covers.  Returns the published version and
     the accepted rows (with ``response_id``).
     """
     version = store.new_version()
@@ -96,6 +98,7 @@ def run_insight_import(spark: SparkSession, responses: DataFrame, root: str, bas
             F.col("id").alias("insight_id"), F.posexplode("_products").alias("pos", "product")),
         "insights": staged.select("id", "contractor_id", "summary", "engagement_strategy", "contact_priority",
                                   "generated_at"),
+        **({"imported_batches": batches} if batches is not None else {}),
     }, version=version)
     return version, staged.drop("_points", "_products")
 
@@ -177,25 +180,43 @@ def batch_inference(spark: SparkSession, data_dir: str, client_factory: Callable
     return write_answers(spark, prompts, root, client_factory, policy, partitions)
 
 
+def stored_answers(spark: SparkSession, root: str) -> DataFrame | None:
+    """Every answer appended below ``root`` by earlier calls, or None."""
+    return store.try_read_parquet(spark, sub(root, "responses"))
+
+
 def generate_insights(spark: SparkSession, data_dir: str, client_factory: Callable = M.DryRunClient,
                       policy: M.CallPolicy = DRY_RUN_POLICY, partitions: int | None = None,
                       run_ts: str | None = AS_OF, out: str | None = None) -> DataFrame:
     """Briefs for every stored contractor that has no usable answer yet.
 
-    Renders prompts, skips contractors already answered in
-    ``model_responses``, calls the model, stores the answers, then parses
-    and imports them.  Returns the imported insight rows.
+    Renders prompts and skips contractors answered in ``model_responses``
+    or, for the same prompt, by an earlier run below ``out``; calls the
+    model for the rest and stores the answers; then parses and imports
+    every stored answer batch not imported yet.  A run stopped at any
+    point resumes with the same ``out`` without calling the model again
+    for a stored answer or importing a batch twice.  Returns the insight
+    rows imported by this run.
     """
     root = output_root(spark, "generate_insights", out)
     pending = unanswered(read_table(spark, data_dir, "contractors"), _responses(spark, data_dir))
     prompts = I.render_prompt(prompt_fields(spark, data_dir)).join(pending, "id", "left_semi")
-    answers = write_answers(spark, prompts, root, client_factory, policy, partitions)
-    as_responses = answers.select(
+    earlier = stored_answers(spark, root)
+    if earlier is not None:
+        done = earlier.filter(I.usable(F.col("error"), F.col("response"))).select(
+            F.col("contractor_id").alias("id"), "prompt_hash").distinct()
+        prompts = prompts.join(done, ["id", "prompt_hash"], "left_anti")
+    write_answers(spark, prompts, root, client_factory, policy, partitions)
+    insight_root = sub(root, "store")
+    imported = store.read_appended(spark, insight_root, "imported_batches", "batch_id string")
+    fresh = stored_answers(spark, root).join(imported, "batch_id", "left_anti")
+    as_responses = fresh.select(
         F.xxhash64("contractor_id", "prompt_hash", "batch_id").alias("response_id"),
-        "contractor_id", "response", "error",
+        "contractor_id", "response", "error", "batch_id",
     )
     _, accepted = run_insight_import(
-        spark, as_responses, sub(root, "store"), read_table(spark, data_dir, "insights"), run_time(run_ts),
+        spark, as_responses, insight_root, read_table(spark, data_dir, "insights"), run_time(run_ts),
+        batches=fresh.select("batch_id").distinct(),
     )
     return accepted
 

@@ -185,3 +185,21 @@ def test_resume_lists_unanswered(spark, sf001):
     answered = {r.contractor_id for r in responses if r.error is None and r.response is not None}
     got = {r.id for r in Q.resume_insight_requests(spark, sf001).collect()}
     assert got == {c.id for c in contractors} - answered
+
+
+def test_generate_resumes_without_calling_again(spark, sf0001, scratch):
+    from leadsmith.operators.inference import DryRunClient
+
+    calls = spark.sparkContext.accumulator(0)
+
+    class Counting(DryRunClient):
+        def complete(self, prompt):
+            calls.add(1)
+            return super().complete(prompt)
+
+    first = Q.generate_insights(spark, sf0001, client_factory=Counting, out=scratch)
+    n_first = calls.value
+    pending = Q.resume_insight_requests(spark, sf0001).count()
+    assert n_first == pending and first.count() == pending
+    second = Q.generate_insights(spark, sf0001, client_factory=Counting, out=scratch)
+    assert calls.value == n_first and second.count() == 0
