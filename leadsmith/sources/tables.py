@@ -20,10 +20,12 @@ def spread(df: DataFrame) -> DataFrame:
     partitions than cores), so the one round-robin exchange is cheap;
     inputs that already fill the cluster are left alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread_out: bool = False) -> DataFrame:
