@@ -35,6 +35,7 @@ from leadsmith.sources.tables import spread
 
 RAW_SCHEMA = "run_id bigint, seq bigint, record string"
 STATE_TABLE = "contractors"
+APPLIED_RUNS = "applied_runs"
 SOURCE_RUN = "source_run_id"
 
 
@@ -83,10 +84,13 @@ class ListingUpserts:
         if store.has_version(spark, self.root, version):
             return
         run_ts = F.current_timestamp()
-        good, rejects = best_per_run(spread(batch), run_ts)
+        batch = spread(batch)
+        good, rejects = best_per_run(batch, run_ts)
         rejects.write.mode("overwrite").parquet(os.path.join(self.root, "quarantine", version))
         new_state = fold_runs(self.state(spark), latest_run_rows(good), run_ts)
-        store.publish(spark, self.root, {STATE_TABLE: new_state}, version=version)
+        # The runs folded in by this version, published with the table they changed.
+        applied = batch.select("run_id").distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
+        store.publish(spark, self.root, {STATE_TABLE: new_state, APPLIED_RUNS: applied}, version=version)
 
 
 def start(spark: SparkSession, source_dir: str, root: str, base: DataFrame | None = None,
@@ -110,3 +114,8 @@ def start(spark: SparkSession, source_dir: str, root: str, base: DataFrame | Non
 
 def current_table(spark: SparkSession, root: str) -> DataFrame | None:
     return store.read_latest(spark, root, STATE_TABLE)
+
+
+def applied_runs(spark: SparkSession, root: str) -> DataFrame:
+    """``(run_id, batch_id)`` of every run folded into the table so far."""
+    return store.read_appended(spark, root, APPLIED_RUNS, "run_id bigint, batch_id bigint")
