@@ -84,7 +84,7 @@ def run_insight_import(spark: SparkSession, responses: DataFrame, root: str, bas
     judged_candidates(responses).write.mode("overwrite").parquet(judged_path)
     judged = spark.read.parquet(judged_path)
     judged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-        sub(root, "rejects", version))
+        sub(root, "rejects", "version=" + version))
     earlier = store.read_appended(spark, root, "insights", S.TABLE_SCHEMAS["insights"])
     existing = base_insights.select("id").unionByName(earlier.select("id"))
     accepted = with_dense_index(judged.filter(F.col("reason").isNull()), ["response_id"])

@@ -206,9 +206,9 @@ def run_listing_job(spark: SparkSession, raw: DataFrame, root: str, run_ts=None,
                     source: str = "raw_listings") -> ListingRun:
     """Parse, clean, deduplicate, enrich and publish one processed set.
 
-    Two passes over the input.  The first writes the status of every
-    distinct element (rejects keep their text, for the quarantine) and
-    gives the read, rejected and cleaned counts.  The second cleans the
+    Two passes over the input.  The first finds the status of every
+    distinct element, counts them on the way and writes the rejects, with
+    their text, to the quarantine.  The second cleans the
     elements and keeps the best record per id; repeated deliveries are
     identical rows, so the best-row choice absorbs them without a
     shuffle of the raw texts.  The new ``processed`` version is published
@@ -218,14 +218,12 @@ def run_listing_job(spark: SparkSession, raw: DataFrame, root: str, run_ts=None,
     """
     ts = run_ts if run_ts is not None else F.current_timestamp()
     version = store.new_version()
-    status_path = sub(root, "elements", version)
-    element_status(raw).write.mode("overwrite").parquet(status_path)
-    status = spark.read.parquet(status_path)
-    rejected = status.filter(F.col("status") == "reject")
-    rejected.select("run_id", "seq", "record", "reason").write.mode("overwrite").parquet(
-        sub(root, "quarantine", version))
-    totals = status.agg(F.count(F.lit(1)).alias("read"),
-                        F.count_if(F.col("status") == "reject").alias("rejected")).first()
+    o_in = Observation("elements")
+    status = element_status(raw).observe(
+        o_in, F.count(F.lit(1)).alias("read"), F.count_if(F.col("status") == "reject").alias("rejected"))
+    status.filter(F.col("status") == "reject").select("run_id", "seq", "record", "reason").write.mode(
+        "overwrite").parquet(sub(root, "quarantine", "version=" + version))
+    totals = o_in.get
 
     o_out = Observation("written")
     processed = E.enrich(E.dedup_best(R.clean(R.with_parsed(raw), ts))).observe(

@@ -86,7 +86,7 @@ class ListingUpserts:
         run_ts = F.current_timestamp()
         batch = spread(batch)
         good, rejects = best_per_run(batch, run_ts)
-        rejects.write.mode("overwrite").parquet(os.path.join(self.root, "quarantine", version))
+        rejects.write.mode("overwrite").parquet(os.path.join(self.root, "quarantine", "version=" + version))
         new_state = fold_runs(self.state(spark), latest_run_rows(good), run_ts)
         # The runs folded in by this version, published with the table they changed.
         applied = batch.select("run_id").distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
