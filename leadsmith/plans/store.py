@@ -68,8 +68,10 @@ def _load_staged(spark: SparkSession, staged: DataFrame, root: str, base_dir: st
     with_id = staged.filter(F.col("id").isNotNull() & (F.col("id") != ""))
     rows = S.loadable(with_id)
 
+    versions = store.latest_versions(spark, root)
+
     def old(name: str) -> DataFrame:
-        df = store.current_table(spark, name, root, base_dir)
+        df = store.current_table(spark, name, root, base_dir, versions)
         if df is None:
             df = spark.createDataFrame([], S.TABLE_SCHEMAS[name])
         return df

@@ -110,15 +110,30 @@ def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def current_table(spark: SparkSession, name: str, root: str | None, base_dir: str | None) -> DataFrame | None:
+def latest_versions(spark: SparkSession, root: str) -> dict[str, str]:
+    """Per table name, the newest version that holds it (one small job for all tables)."""
+    v = _versions(spark, root)
+    if v is None:
+        return {}
+    rows = v.select("version", F.explode("tables").alias("table")).groupBy("table").agg(
+        F.max("version").alias("version")).collect()
+    return {r["table"]: r["version"] for r in rows}
+
+
+def current_table(spark: SparkSession, name: str, root: str | None, base_dir: str | None,
+                  versions: dict[str, str] | None = None) -> DataFrame | None:
     """A store table as readers see it now.
 
     The newest version published below ``root`` wins; before the first
     publication the store starts from the tables in ``base_dir``
-    (``<base_dir>/<name>.parquet``).
+    (``<base_dir>/<name>.parquet``).  ``versions`` is a lookup from
+    :func:`latest_versions`, to read several tables with one lookup.
     """
     if root is not None:
-        df = read_latest(spark, root, name)
+        if versions is None:
+            df = read_latest(spark, root, name)
+        else:
+            df = read_version(spark, root, versions[name], name) if name in versions else None
         if df is not None:
             return df
     if base_dir is not None:
