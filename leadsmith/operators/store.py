@@ -241,3 +241,22 @@ def statistics(contractors: DataFrame, insights: DataFrame) -> DataFrame:
         insights.select(F.count("*")).scalar().alias("total_insights"),
         histogram(insights, prio_label).alias("contact_priorities"),
     )
+
+
+def prospect_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Contractors whose prospect status a load changed.
+
+    ``change`` is ``new`` for an id that arrived as a prospect, ``gained``
+    for an existing contractor that became one and ``lost`` for one that
+    stopped being one.  One equi-join on ``id``; unchanged rows drop out.
+    """
+    o = old.select("id", F.col("high_value_prospect").alias("was_prospect"))
+    n = new.select("id", "name", F.col("high_value_prospect").alias("is_prospect"))
+    j = n.join(o, "id", "left")
+    change = (
+        F.when(F.col("was_prospect").isNull() & F.col("is_prospect"), "new")
+        .when(~F.col("was_prospect") & F.col("is_prospect"), "gained")
+        .when(F.col("was_prospect") & ~F.col("is_prospect"), "lost")
+    )
+    return j.select("id", "name", "was_prospect", "is_prospect", change.alias("change")).filter(
+        F.col("change").isNotNull())

@@ -154,6 +154,17 @@ def service_links(spark: SparkSession, data_dir: str, run_ts: str | None = AS_OF
                          "service_id", "service")
 
 
+def prospect_changes(spark: SparkSession, data_dir: str, run_ts: str | None = AS_OF,
+                     out: str | None = None) -> DataFrame:
+    """Load the processed listings into the store and list whose prospect status changed.
+
+    New prospects, contractors that became prospects and ones that stopped
+    being prospects, between the store before and after the load.
+    """
+    run = _import(spark, data_dir, "prospect_changes", run_ts, out)
+    return S.prospect_changes(read_table(spark, data_dir, "contractors"), run.table(spark, "contractors"))
+
+
 # --- reading ------------------------------------------------------------------
 
 def nest_certifications(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,3 +168,29 @@ def test_statistics_match_sql(spark, sf001):
     sizes = dict(_duck(sf001, """SELECT CASE WHEN estimated_size IS NULL OR estimated_size = '' THEN 'Unknown'
         ELSE estimated_size END k, count(*) FROM contractors GROUP BY k"""))
     assert got.company_sizes == sizes
+
+
+def test_prospect_changes(spark):
+    old = spark.createDataFrame([("a", True), ("b", False), ("c", True), ("d", False)],
+                                "id string, high_value_prospect boolean")
+    new = spark.createDataFrame([("a", "A", True), ("b", "B", True), ("c", "C", False), ("d", "D", False),
+                                 ("e", "E", True), ("f", "F", False)],
+                                "id string, name string, high_value_prospect boolean")
+    got = sorted((r.id, r.change) for r in S.prospect_changes(old, new).collect())
+    assert got == [("b", "gained"), ("c", "lost"), ("e", "new")]
+
+
+def test_prospect_changes_on_tables(spark, sf001, scratch):
+    got = {r.id: r.change for r in P.prospect_changes(spark, sf001, out=scratch).collect()}
+    before = {r.id: r.high_value_prospect for r in spark.read.parquet(sf001 + "/contractors.parquet").collect()}
+    after = {r.id: r.high_value_prospect for r in P.upsert_contractors(spark, sf001).collect()}
+    want = {}
+    for i, now in after.items():
+        was = before.get(i)
+        if was is None and now:
+            want[i] = "new"
+        elif was is False and now:
+            want[i] = "gained"
+        elif was and not now:
+            want[i] = "lost"
+    assert got == want
