@@ -260,3 +260,20 @@ def prospect_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
     return j.select("id", "name", "was_prospect", "is_prospect", change.alias("change")).filter(
         F.col("change").isNotNull())
+
+
+def zip_summary(contractors: DataFrame, insights: DataFrame) -> DataFrame:
+    """Per ZIP code: contractors, prospects, mean rating and insight count.
+
+    Insights are first counted per contractor (a partial aggregate, so a
+    contractor with very many briefs ships one row per task), then joined
+    to the contractors and summed per ZIP code.
+    """
+    per_contractor = insights.groupBy("contractor_id").agg(F.count("*").alias("_briefs"))
+    joined = contractors.join(per_contractor.withColumnRenamed("contractor_id", "id"), "id", "left")
+    return joined.groupBy("zip_code").agg(
+        F.count("*").alias("contractors"),
+        F.count_if(F.col("high_value_prospect")).alias("prospects"),
+        F.avg("rating").alias("average_rating"),
+        F.coalesce(F.sum("_briefs"), F.lit(0)).cast("long").alias("insights"),
+    )

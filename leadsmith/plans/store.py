@@ -196,6 +196,11 @@ def statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.statistics(read_table(spark, data_dir, "contractors"), read_table(spark, data_dir, "insights"))
 
 
+def zip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per searched ZIP code: stored contractors, prospects, mean rating and briefs."""
+    return S.zip_summary(read_table(spark, data_dir, "contractors"), read_table(spark, data_dir, "insights"))
+
+
 def create_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Create, as one new store version, every store table that the store lacks.
 

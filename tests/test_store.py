@@ -194,3 +194,27 @@ def test_prospect_changes_on_tables(spark, sf001, scratch):
         elif was and not now:
             want[i] = "lost"
     assert got == want
+
+
+def test_zip_summary_on_tables(spark, sf001):
+    contractors = spark.read.parquet(sf001 + "/contractors.parquet").collect()
+    insights = spark.read.parquet(sf001 + "/insights.parquet").collect()
+    briefs = {}
+    for i in insights:
+        briefs[i.contractor_id] = briefs.get(i.contractor_id, 0) + 1
+    want = {}
+    for c in contractors:
+        z = want.setdefault(c.zip_code, [0, 0, [], 0])
+        z[0] += 1
+        z[1] += 1 if c.high_value_prospect else 0
+        if c.rating is not None:
+            z[2].append(c.rating)
+        z[3] += briefs.get(c.id, 0)
+    got = {r.zip_code: r for r in P.zip_summary(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for k, (n, hv, ratings, b) in want.items():
+        r = got[k]
+        assert (r.contractors, r.prospects, r.insights) == (n, hv, b)
+        assert (r.average_rating is None) == (not ratings)
+        if ratings:
+            assert abs(r.average_rating - sum(ratings) / len(ratings)) < 1e-9
