@@ -233,6 +233,8 @@ def run_listing_job(spark: SparkSession, raw: DataFrame, root: str, run_ts=None,
     counts["cleaned"] = counts["read"] - counts["rejected"]
     counts["deduplicated"] = counts["written"] = int(o_out.get["written"])
     if counts["written"] == 0:
+        # Nothing to publish: drop the empty set this run wrote; the previous set stays current.
+        store.remove_unpublished(spark, root, version)
         return ListingRun(root, None, counts)
     manifest = spark.createDataFrame(
         [(counts["written"], source)], "record_count long, source_file string",

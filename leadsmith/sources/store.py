@@ -40,6 +40,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def remove_unpublished(spark: SparkSession, root: str, version: str) -> None:
+    """Delete the table folder of a version this run wrote but decided not to publish."""
+    if has_version(spark, root, version):
+        raise ValueError(f"version {version} is published and stays")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(os.path.join(root, "tables", version))
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def _versions(spark: SparkSession, root: str) -> DataFrame | None:
     if not path_exists(spark, os.path.join(root, "_versions")):
         return None
