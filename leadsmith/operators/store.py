@@ -277,3 +277,25 @@ def zip_summary(contractors: DataFrame, insights: DataFrame) -> DataFrame:
         F.avg("rating").alias("average_rating"),
         F.coalesce(F.sum("_briefs"), F.lit(0)).cast("long").alias("insights"),
     )
+
+
+def insight_coverage(contractors: DataFrame, insights: DataFrame) -> DataFrame:
+    """Per size label: contractors and prospects, and how many of each have a brief.
+
+    Briefed ids are made distinct first (a partial aggregate), so a
+    contractor with many briefs cannot skew the join.  Sizes are labelled
+    as in the statistics report (NULL and ``''`` count as ``Unknown``).
+    """
+    briefed = insights.select(F.col("contractor_id").alias("id")).distinct().withColumn("_briefed", F.lit(True))
+    size_label = F.when(F.col("estimated_size").isNull() | (F.col("estimated_size") == ""), "Unknown") \
+        .otherwise(F.col("estimated_size"))
+    j = contractors.join(briefed, "id", "left").select(
+        size_label.alias("estimated_size"), F.col("high_value_prospect"),
+        F.coalesce(F.col("_briefed"), F.lit(False)).alias("briefed"),
+    )
+    return j.groupBy("estimated_size").agg(
+        F.count("*").alias("contractors"),
+        F.count_if("briefed").alias("briefed_contractors"),
+        F.count_if("high_value_prospect").alias("prospects"),
+        F.count_if(F.col("high_value_prospect") & F.col("briefed")).alias("briefed_prospects"),
+    )

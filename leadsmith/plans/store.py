@@ -201,6 +201,26 @@ def zip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.zip_summary(read_table(spark, data_dir, "contractors"), read_table(spark, data_dir, "insights"))
 
 
+def insight_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company size: stored contractors and prospects, and how many have a brief."""
+    return S.insight_coverage(read_table(spark, data_dir, "contractors"), read_table(spark, data_dir, "insights"))
+
+
+# How many stored contractors and prospects of each size have a brief, stated in SQL.
+INSIGHT_COVERAGE_SQL = """
+WITH briefed AS (SELECT DISTINCT contractor_id AS id FROM insights),
+labelled AS (
+  SELECT CASE WHEN c.estimated_size IS NULL OR c.estimated_size = '' THEN 'Unknown' ELSE c.estimated_size END
+           AS estimated_size,
+         c.high_value_prospect, b.id IS NOT NULL AS briefed
+  FROM contractors c LEFT JOIN briefed b ON b.id = c.id)
+SELECT estimated_size, count(*) AS contractors, count(*) FILTER (WHERE briefed) AS briefed_contractors,
+       count(*) FILTER (WHERE high_value_prospect) AS prospects,
+       count(*) FILTER (WHERE high_value_prospect AND briefed) AS briefed_prospects
+FROM labelled GROUP BY estimated_size
+"""
+
+
 def create_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Create, as one new store version, every store table that the store lacks.
 
