@@ -22,7 +22,7 @@ RECORD_FIELDS = (
     "name", "rating", "address", "phone", "certifications",
     "description", "website", "source", "zip_code",
 )
-TEXT_FIELDS = ("name", "address", "phone", "description", "website", "source", "zip_code")
+TEXT_FIELDS = tuple(f for f in RECORD_FIELDS if f not in ("rating", "certifications"))
 
 # Completeness weights, added in this order (the order fixes the rounding).
 QUALITY_WEIGHTS = (

@@ -27,8 +27,6 @@ from leadsmith.plans.common import AS_OF, output_root, run_time, sub
 from leadsmith.sources import store
 from leadsmith.sources.tables import read_table
 
-INSIGHT_TABLES = ("insights", "selling_points", "recommended_products")
-
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_responses", spread_out=True)

@@ -33,8 +33,6 @@ from leadsmith.plans.common import AS_OF, output_root, run_time, sub
 from leadsmith.sources import store
 from leadsmith.sources.tables import read_table
 
-ELEMENT_KEY = ["run_id", "seq"]
-
 
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_listings", spread_out=True).select("run_id", "seq", "record")
