@@ -215,31 +215,44 @@ def _positioned(rows: DataFrame) -> DataFrame:
 
 # --- statistics -------------------------------------------------------------
 
-def histogram(df: DataFrame, label: Column) -> Column:
-    """Scalar subquery: a ``map<string, bigint>`` of row counts per label."""
-    counts = df.groupBy(label.alias("k")).agg(F.count("*").alias("v"))
-    return counts.select(
-        F.coalesce(F.map_from_entries(F.collect_list(F.struct("k", "v"))),
-                   F.create_map().cast("map<string,bigint>"))
-    ).scalar()
+def _size_label() -> Column:
+    return F.when(F.col("estimated_size").isNull() | (F.col("estimated_size") == ""), "Unknown") \
+        .otherwise(F.col("estimated_size"))
 
 
 def statistics(contractors: DataFrame, insights: DataFrame) -> DataFrame:
-    """One row summarising the store; every figure is a partial/final aggregate."""
-    c = contractors.agg(
-        F.count("*").alias("total_contractors"),
-        F.count_if(F.col("high_value_prospect")).alias("high_value_prospects"),
-        F.avg("rating").alias("average_rating"),
+    """One row summarising the store, from one grouped pass over each table.
+
+    Contractors are grouped by size label (partial and final aggregates);
+    the totals, the mean rating and the size histogram all come from that
+    small grouped result.  Insights are grouped by priority label the same
+    way and joined in as scalar subqueries.
+    """
+    by_size = contractors.groupBy(_size_label().alias("k")).agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("high_value_prospect")).alias("hv"),
+        F.sum("rating").alias("rating_sum"),
+        F.count("rating").alias("rated"),
     )
-    size_label = F.when(F.col("estimated_size").isNull() | (F.col("estimated_size") == ""), "Unknown") \
-        .otherwise(F.col("estimated_size"))
-    prio_label = F.coalesce(F.col("contact_priority").cast("string"), F.lit("Unknown"))
+    empty_map = F.create_map().cast("map<string,bigint>")
+    c = by_size.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_contractors"),
+        F.coalesce(F.sum("hv"), F.lit(0)).cast("long").alias("high_value_prospects"),
+        F.coalesce(F.map_from_entries(F.collect_list(F.struct("k", "n"))), empty_map).alias("company_sizes"),
+        (F.sum("rating_sum") / F.sum("rated")).alias("average_rating"),
+    )
+    by_priority = insights.groupBy(
+        F.coalesce(F.col("contact_priority").cast("string"), F.lit("Unknown")).alias("k")
+    ).agg(F.count("*").alias("n"))
+    i = by_priority.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_insights"),
+        F.coalesce(F.map_from_entries(F.collect_list(F.struct("k", "n"))), empty_map).alias("contact_priorities"),
+    )
+    summary = i.select(F.struct("total_insights", "contact_priorities")).scalar()
     return c.select(
-        "total_contractors", "high_value_prospects",
-        histogram(contractors, size_label).alias("company_sizes"),
-        "average_rating",
-        insights.select(F.count("*")).scalar().alias("total_insights"),
-        histogram(insights, prio_label).alias("contact_priorities"),
+        "total_contractors", "high_value_prospects", "company_sizes", "average_rating",
+        summary["total_insights"].alias("total_insights"),
+        summary["contact_priorities"].alias("contact_priorities"),
     )
 
 
@@ -287,10 +300,8 @@ def insight_coverage(contractors: DataFrame, insights: DataFrame) -> DataFrame:
     as in the statistics report (NULL and ``''`` count as ``Unknown``).
     """
     briefed = insights.select(F.col("contractor_id").alias("id")).distinct().withColumn("_briefed", F.lit(True))
-    size_label = F.when(F.col("estimated_size").isNull() | (F.col("estimated_size") == ""), "Unknown") \
-        .otherwise(F.col("estimated_size"))
     j = contractors.join(briefed, "id", "left").select(
-        size_label.alias("estimated_size"), F.col("high_value_prospect"),
+        _size_label().alias("estimated_size"), F.col("high_value_prospect"),
         F.coalesce(F.col("_briefed"), F.lit(False)).alias("briefed"),
     )
     return j.groupBy("estimated_size").agg(
