@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadsmith.functions.keys import next_id, with_dense_index
+from leadsmith.sources.workspace import shared_root
 
 DATA_COLUMNS = (
     "name", "rating", "address", "phone", "website", "description", "source", "zip_code",
@@ -203,11 +204,13 @@ def list_contractors(contractors: DataFrame, cert_links: DataFrame, certs: DataF
 def _positioned(rows: DataFrame) -> DataFrame:
     """Every row with its 1-based position in listing order, without a one-task window.
 
-    Rows are range-partitioned and sorted by the listing order, numbered
-    inside each partition, and shifted by the row counts of the partitions
-    before them.
+    Rows are range-partitioned and sorted by the listing order, then
+    checkpointed, so that both reads behind the numbering (partition
+    counts and rows) see the same partitions; rows are numbered inside
+    each partition and shifted by the counts of the partitions before them.
     """
-    sorted_rows = rows.orderBy(*listing_order())
+    shared_root(rows.sparkSession)  # makes sure a checkpoint folder is set
+    sorted_rows = rows.orderBy(*listing_order()).checkpoint()
     return with_dense_index(sorted_rows, listing_order()).withColumn(
         "position", F.col("_n") + 1
     ).drop("_n")
