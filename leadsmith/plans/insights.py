@@ -147,6 +147,13 @@ def unanswered(contractors: DataFrame, responses: DataFrame) -> DataFrame:
     return contractors.select("id").join(answered, "id", "left_anti")
 
 
+def stale_prospects(spark: SparkSession, data_dir: str, max_age_days: int = 90,
+                    as_of: str | None = AS_OF) -> DataFrame:
+    """High-value prospects with no usable answer newer than ``max_age_days`` before ``as_of``."""
+    return I.stale_prospects(read_table(spark, data_dir, "contractors"), _responses(spark, data_dir),
+                             run_time(as_of), max_age_days)
+
+
 def resume_insight_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return unanswered(read_table(spark, data_dir, "contractors"), _responses(spark, data_dir))
 

@@ -203,3 +203,20 @@ def test_generate_resumes_without_calling_again(spark, sf0001, scratch):
     assert n_first == pending and first.count() == pending
     second = Q.generate_insights(spark, sf0001, client_factory=Counting, out=scratch)
     assert calls.value == n_first and second.count() == 0
+
+
+def test_stale_prospects_on_tables(spark, sf001):
+    import datetime as dt
+
+    contractors = spark.read.parquet(sf001 + "/contractors.parquet").collect()
+    responses = spark.read.parquet(sf001 + "/model_responses.parquet").collect()
+    as_of = dt.datetime(2025, 9, 1)
+    newest = {}
+    for r in responses:
+        if r.error is None and r.response is not None:
+            t = r.requested_at
+            newest[r.contractor_id] = max(newest.get(r.contractor_id, t), t)
+    cutoff = as_of - dt.timedelta(days=30)
+    want = {c.id for c in contractors if c.high_value_prospect and (c.id not in newest or newest[c.id] < cutoff)}
+    got = {r.id for r in Q.stale_prospects(spark, sf001, max_age_days=30, as_of="2025-09-01 00:00:00").collect()}
+    assert got == want
