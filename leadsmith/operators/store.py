@@ -313,3 +313,22 @@ def insight_coverage(contractors: DataFrame, insights: DataFrame) -> DataFrame:
         F.count_if("high_value_prospect").alias("prospects"),
         F.count_if(F.col("high_value_prospect") & F.col("briefed")).alias("briefed_prospects"),
     )
+
+
+def same_firm_groups(contractors: DataFrame, keys: tuple[str, ...] = ("phone", "website")) -> DataFrame:
+    """Contractors that share a phone number or website under different ids.
+
+    One row per ``(key, value, id)`` whose value is held by two or more
+    ids, with the group's size.  Groups are counted with a partial
+    aggregate and joined back by value; no group is ever collected into
+    one row, so a value shared by a large share of the table costs no more
+    than any other.
+    """
+    pairs = None
+    for k in keys:
+        part = contractors.filter(F.col(k).isNotNull()).select(
+            F.lit(k).alias("key"), F.col(k).alias("value"), "id")
+        pairs = part if pairs is None else pairs.unionByName(part)
+    pairs = pairs.distinct()
+    shared = pairs.groupBy("key", "value").agg(F.count("*").alias("ids")).filter(F.col("ids") >= 2)
+    return pairs.join(shared, ["key", "value"]).select("key", "value", "id", "ids")

@@ -221,6 +221,22 @@ FROM labelled GROUP BY estimated_size
 """
 
 
+def same_firm_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored contractors that share a phone number or website under different ids."""
+    return S.same_firm_groups(read_table(spark, data_dir, "contractors"))
+
+
+# Contractors sharing a phone number or website under different ids, stated in SQL.
+SHARED_CONTACTS_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT 'phone' AS key, phone AS value, id FROM contractors WHERE phone IS NOT NULL
+  UNION
+  SELECT DISTINCT 'website', website, id FROM contractors WHERE website IS NOT NULL),
+shared AS (SELECT key, value, count(*) AS ids FROM pairs GROUP BY key, value HAVING count(*) >= 2)
+SELECT p.key, p.value, p.id, s.ids FROM pairs p JOIN shared s ON s.key = p.key AND s.value = p.value
+"""
+
+
 def create_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Create, as one new store version, every store table that the store lacks.
 
