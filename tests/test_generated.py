@@ -65,3 +65,18 @@ def test_record_cleaning(spark, objs):
         for f in ("id", "name", "rating", "certifications", "city", "state", "phone", "website",
                   "data_quality_score"):
             assert got[i][f] == want[f], (t, f, got[i][f], want[f])
+
+
+fragment = st.sampled_from(['{', '}', '[', ']', ',', ':', '"a"', '"b"', '1', '-0.5', '1e3', 'true', 'null',
+                            'NaN', "'x'", ' ', '\n', '"\\u00e9"', '{"a": 1}', '[1, 2]', '"a": [', 'x'])
+json_ish = st.lists(fragment, min_size=0, max_size=10).map("".join)
+
+
+@SETTINGS
+@given(st.lists(json_ish, min_size=1, max_size=60))
+def test_strict_parsing(spark, texts):
+    raw = spark.createDataFrame([(1, i, t) for i, t in enumerate(texts)], "run_id long, seq long, record string")
+    got = {r.seq: (r.status, r.reason) for r in R.parse_elements(raw).collect()}
+    for i, t in enumerate(texts):
+        status, value = rules.parse(t)
+        assert got[i] == (status, None if status == "record" else value), t
