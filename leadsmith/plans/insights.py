@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadsmith.functions.keys import next_id, with_dense_index
+from leadsmith.functions.rows import keep_where
 from leadsmith.operators import inference as M
 from leadsmith.operators import insights as I
 from leadsmith.operators import store as S
@@ -55,7 +56,8 @@ def judged_candidates(responses: DataFrame) -> DataFrame:
 
 
 def accepted_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judged_candidates(_responses(spark, data_dir)).filter(F.col("reason").isNull())
+    """Briefs the import accepts (parsed once per answer: see :func:`keep_where`)."""
+    return keep_where(judged_candidates(_responses(spark, data_dir)), F.col("reason").isNull())
 
 
 def selling_points(spark: SparkSession, data_dir: str) -> DataFrame:
