@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 
 import pytest
@@ -113,7 +114,9 @@ def test_text_recovery(spark, text, expected):
     assert got.manually_parsed is True
 
 
-def test_routing_and_text_match_brute_force_on_tables(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_routing_and_text_match_brute_force_on_tables(spark, data_root, folder):
+    sf001 = os.path.join(data_root, folder)
     responses = spark.read.parquet(sf001 + "/model_responses.parquet")
     rows = responses.collect()
     usable = {r.response_id: r.response for r in rows if r.error is None and r.response is not None}
