@@ -218,3 +218,42 @@ def test_zip_summary_on_tables(spark, sf001):
         assert (r.average_rating is None) == (not ratings)
         if ratings:
             assert abs(r.average_rating - sum(ratings) / len(ratings)) < 1e-9
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_import_matches_brute_force_on_tables(spark, data_root, folder, scratch):
+    from leadsmith.plans import listings as L
+
+    d = os.path.join(data_root, folder)
+    ts = dt.datetime(2026, 1, 1)
+    batch = [r.asDict() for r in L.processed_rows(spark, d).collect()
+             if r.name is not None and not any(c is None for c in (r.certifications or []))]
+    old = {r.id: r.asDict() for r in spark.read.parquet(d + "/contractors.parquet").collect()}
+    dims = {r.id: r.name for r in spark.read.parquet(d + "/certifications.parquet").collect()}
+    old_links = {}
+    for r in spark.read.parquet(d + "/contractor_certifications.parquet").collect():
+        if r.certification_id in dims:
+            old_links.setdefault(r.contractor_id, set()).add(dims[r.certification_id])
+    want = dict(old)
+    links = {k: set(v) for k, v in old_links.items()}
+    for b in batch:
+        if not b["id"]:
+            continue
+        row = {c: b[c] for c in S.DATA_COLUMNS}
+        row["high_value_prospect"] = bool(row["high_value_prospect"])
+        row["created_at"] = old[b["id"]]["created_at"] if b["id"] in old else ts
+        row["updated_at"] = ts
+        want[b["id"]] = {"id": b["id"], **row}
+        if b["certifications"]:
+            links[b["id"]] = set(b["certifications"])
+    got = {r.id: r.asDict() for r in P.upsert_contractors(spark, d, out=scratch + "/a").collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        for c in S.DATA_COLUMNS:
+            assert got[k][c] == w[c], (k, c)
+    got_links = {}
+    for r in P.certification_links(spark, d, out=scratch + "/b").collect():
+        got_links.setdefault(r.contractor_id, set()).add(r.certification)
+    assert got_links == {k: v for k, v in links.items() if v}
+    names = {r.name for r in P.certification_dim(spark, d, out=scratch + "/c").collect()}
+    assert names == set(dims.values()) | {c for b in batch if b["id"] for c in (b["certifications"] or [])}
