@@ -66,3 +66,32 @@ def _quote_key(name: str) -> str:
         return name
     escaped = name.replace("\\", "\\\\").replace("'", "\\'")
     return "['" + escaped + "']"
+
+
+_SCIENTIFIC = r"^(-?[0-9.]+)e([+-][0-9]+)$"
+
+
+def float_text(d: Column) -> Column:
+    """A double spelled the way JSON writers spell a float (Python's ``repr``).
+
+    The shortest of 15, 16 or 17 significant digits that reads back as the
+    same double, in plain notation for exponents from -4 to 15
+    (``12345678.0``, ``0.0001``) and otherwise as ``1.5e-07`` / ``1e+16``.
+    """
+    tries = [F.format_string(f"%.{p - 1}e", d) for p in (15, 16, 17)]
+    chosen = (
+        F.when(tries[0].try_cast("double") == d, tries[0])
+        .when(tries[1].try_cast("double") == d, tries[1])
+        .otherwise(tries[2])
+    )
+    mantissa = F.regexp_replace(F.regexp_replace(F.regexp_extract(chosen, _SCIENTIFIC, 1), "0+$", ""), r"\.$", "")
+    exponent = F.regexp_extract(chosen, _SCIENTIFIC, 2).try_cast("int")
+    digits = F.regexp_replace(chosen.try_cast("decimal(38,22)").cast("string"), "0+$", "")
+    plain = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
+    magnitude = F.abs(exponent).cast("string")
+    scientific = F.concat(
+        mantissa, F.lit("e"), F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
+        F.when(F.length(magnitude) < 2, F.concat(F.lit("0"), magnitude)).otherwise(magnitude),
+    )
+    return F.when(d.isNull(), F.lit(None).cast("string")).when(
+        (exponent >= -4) & (exponent < 16), plain).otherwise(scientific)

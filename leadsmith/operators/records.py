@@ -121,16 +121,16 @@ def coerce_certifications(v: Column) -> Column:
 def field_text(v: Column, name: str) -> Column:
     """A top-level field of a parsed object as text; NULL when missing or JSON null.
 
-    Strings are taken as they are and other values as JSON text.  A
-    fractional JSON number whose value is whole (``0.0``, ``4.0``) comes
-    back from the parsed value without its fraction, so it is spelled as
-    a float again, the way JSON writers print it.
+    Strings are taken as they are and other values as JSON text.  A JSON
+    number with a fraction or exponent is spelled as a float the way JSON
+    writers print it (``4.0``, ``1e+16``), since the parsed value keeps no
+    trailing zeros.
     """
     text = F.try_variant_get(v, "$." + name, "string")
     t = F.schema_of_variant(J.field(v, name))
-    whole_float = t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
-    as_float = F.format_string("%.1f", F.try_variant_get(v, "$." + name, "double"))
-    return F.when(text.rlike("^-?[0-9]+$") & whole_float, as_float).otherwise(text)
+    fractional = t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
+    as_float = J.float_text(F.try_variant_get(v, "$." + name, "double"))
+    return F.when(text.rlike("^-?[0-9]") & fractional, as_float).otherwise(text)
 
 
 def raw_text(v: Column) -> Column:

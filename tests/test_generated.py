@@ -40,9 +40,11 @@ def test_text_briefs(spark, texts):
             assert got[i] == tuple(_text_brief(t))
 
 
-# Floats in text fields are those JSON writers print without an exponent, and not -0.0.
+# Floats in text fields: any magnitude, at most 12 significant digits, not -0.0 (the parsed
+# value keeps no sign for zero).
 scalar = st.one_of(st.none(), st.booleans(), st.integers(-5, 12),
-                   st.floats(-1e15, 1e15).filter(lambda x: "e" not in repr(x) and repr(x) != "-0.0"),
+                   st.floats(allow_nan=False, allow_infinity=False).map(lambda x: float(f"{x:.12g}"))
+                   .filter(lambda x: repr(x) != "-0.0"),
                    st.sampled_from(["", "N/A", "Unknown", "0", " 4.5 ", "abc", "nan", "-inf", "4,5", "1e2"]),
                    st.text(alphabet="0123456789. ,", max_size=6))
 number = st.one_of(st.integers(-5, 12), st.floats(allow_nan=False, allow_infinity=False))
