@@ -118,6 +118,13 @@ def coerce_certifications(v: Column) -> Column:
     return certifications_value(v, J.json_type(v))
 
 
+def fractional_number(v: Column, name: str, text: Column) -> Column:
+    """The field as a double when it is a JSON number with a fraction or exponent, else NULL."""
+    t = F.schema_of_variant(J.field(v, name))
+    fractional = t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
+    return F.when(text.rlike("^-?[0-9]") & fractional, F.try_variant_get(v, "$." + name, "double"))
+
+
 def field_text(v: Column, name: str) -> Column:
     """A top-level field of a parsed object as text; NULL when missing or JSON null.
 
@@ -127,10 +134,7 @@ def field_text(v: Column, name: str) -> Column:
     trailing zeros.
     """
     text = F.try_variant_get(v, "$." + name, "string")
-    t = F.schema_of_variant(J.field(v, name))
-    fractional = t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
-    as_float = J.float_text(F.try_variant_get(v, "$." + name, "double"))
-    return F.when(text.rlike("^-?[0-9]") & fractional, as_float).otherwise(text)
+    return F.coalesce(J.float_text(fractional_number(v, name, text)), text)
 
 
 def raw_text(v: Column) -> Column:
@@ -190,14 +194,21 @@ def extract_fields(parsed: DataFrame) -> DataFrame:
     re-extracted inside every branch of a conditional.
     """
     v = F.col(VALUE)
+    texts = {name: F.try_variant_get(v, "$." + name, "string") for name in TEXT_FIELDS}
     typed = objects(parsed).select(
         "run_id", "seq",
-        *[field_text(v, name).alias("_raw_" + name) for name in TEXT_FIELDS],
+        *[texts[name].alias("_raw_" + name) for name in TEXT_FIELDS],
+        F.array(*[fractional_number(v, name, texts[name]) for name in TEXT_FIELDS]).alias("_numbers"),
         J.field(v, "rating").alias("_f_rating"), J.field(v, "certifications").alias("_f_certifications"),
     ).select(
         "*", J.json_type(F.col("_f_rating")).alias("_t_rating"),
         J.json_type(F.col("_f_certifications")).alias("_t_certifications"),
-    )
+        # One shared spelling routine for all fields keeps the generated code small.
+        F.transform("_numbers", J.float_text).alias("_spelled"),
+    ).withColumns({
+        "_raw_" + name: F.coalesce(F.col("_spelled")[i], F.col("_raw_" + name))
+        for i, name in enumerate(TEXT_FIELDS)
+    })
     converted = typed.select(
         "run_id", "seq", *["_raw_" + name for name in TEXT_FIELDS],
         rating_value(F.col("_f_rating"), F.col("_t_rating")).alias("_rating"),
