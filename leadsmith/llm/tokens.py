@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,36 +15,57 @@ from pyspark.sql import functions as F
 from leadsmith.llm.words import Words, slices, text_column
 
 #: Words that an encoder remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
+#: A word of Latin letters that need no Unicode normalisation, and punctuation after it.
+_PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+)([.,;:!?]*)")
 #: Lengths that one task of the suffix sums takes.
 LENGTH_BLOCK = 1 << 16
 
 
 class Encoder:
-    """Encodes texts with a tokenizer that never joins words over white space.
+    """Encodes texts with a lower-casing byte-level tokenizer that never joins words over white space.
 
     Each distinct word is encoded once and remembered by its hash; a text's
-    ids are those of its words in a row.
+    ids are those of its words in a row.  Plain words go straight to the
+    tokenizer's model, which saves most of the time; all others take the
+    whole tokenizer.
     """
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+        self.byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._forget()
 
     def _forget(self) -> None:
         self.known, self.begin, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, dtype="<u4")
+        self.parts: dict[str, list[int]] = {}
+
+    def _word(self, word: str) -> list[int]:
+        plain = _PLAIN.fullmatch(word)
+        if not plain:
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        core, tail = plain[1].lower(), plain[2]
+        ids = self.parts.get(core)
+        if ids is None:
+            letters = core if core.isascii() else self.byte_level.pre_tokenize_str(core)[0][0]
+            ids = self.parts[core] = [t.id for t in self.model.tokenize(letters)]
+        if tail:
+            if tail not in self.parts:
+                self.parts[tail] = self.tokenizer.encode(tail, add_special_tokens=False).ids
+            ids = ids + self.parts[tail]
+        return ids
 
     def _learn(self, words: Words, hashes: np.ndarray, at: np.ndarray) -> None:
         """Encode the words at ``at``, which have the given new hashes."""
-        data = words.data.tobytes()
-        texts = [data[s:e].decode() for s, e in zip(words.start[at].tolist(), words.end[at].tolist())]
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encoded = [self._word(words.data[s:e].tobytes().decode())
+                   for s, e in zip(words.start[at].tolist(), words.end[at].tolist())]
         count = np.fromiter(map(len, encoded), np.int64, len(encoded))
         begin = len(self.ids) + np.cumsum(count) - count
-        self.ids = np.concatenate([self.ids, np.array([i for e in encoded for i in e], dtype="<u4")])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), "<u4", int(count.sum()))])
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known)
         self.known = known[order]
@@ -65,9 +89,15 @@ class Encoder:
         return ids, total[words.first]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> Encoder:
+    """The encoder of this Python process; later tasks find the words that earlier ones met."""
+    return Encoder(tokenizer_json)
+
+
 def encoded_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Parts of the batches with the ids of their column ``text``."""
-    encoder = Encoder(tokenizer_json)
+    encoder = _encoder(tokenizer_json)
     for batch in batches:
         texts = text_column(batch.column("text"))
         size = np.diff(np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1])
