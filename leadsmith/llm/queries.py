@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsmith.llm import mixing, packing, sharding, tokens
+from leadsmith.llm import html_text, language, mixing, nearest, packing, sharding, tokens
 from leadsmith.llm.staging import staged
 from leadsmith.sources.tables import read_table
 
@@ -41,3 +41,23 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = sharding.shard_rows(read_table(spark, data_dir, "documents"))
     return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every stored web page."""
+    return html_text.page_texts(read_table(spark, data_dir, "pages"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = language.train(docs.where(~held_out))
+    return language.with_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def top_vector_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding with all others."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", nearest.scaled(F.col("embedding")).alias("vector"))
+    return nearest.top_products(vectors, F.col("vec_id") % 20 == 0)
