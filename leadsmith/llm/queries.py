@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsmith.llm import html_text, language, mixing, nearest, packing, sharding, tokens
+from leadsmith.llm import html_text, language, mixing, nearest, packing, repeats, sharding, tokens
 from leadsmith.llm.staging import staged
 from leadsmith.sources.tables import read_table
 
@@ -61,3 +61,9 @@ def top_vector_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 highest inner products of every twentieth embedding with all others."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", nearest.scaled(F.col("embedding")).alias("vector"))
     return nearest.top_products(vectors, F.col("vec_id") % 20 == 0)
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier one, and a hash of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.without_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
