@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsmith.llm import html_text, language, mixing, nearest, packing, repeats, sharding, tokens
+from leadsmith.llm import html_text, language, mixing, near_copies, nearest, packing, repeats, sharding, tokens
 from leadsmith.llm.staging import staged
 from leadsmith.sources.tables import read_table
 
@@ -67,3 +67,8 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier one, and a hash of the rest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return repeats.without_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by a similarity of 90 % or more of their three-word sequences."""
+    return near_copies.near_copies(read_table(spark, data_dir, "documents"), length=3, percent=90)
