@@ -23,14 +23,15 @@ ANSWERS = "asked int, at int, found binary"
 
 
 def grouped(docs: DataFrame, key: str = "doc_id") -> tuple[DataFrame, int]:
-    """The documents with their group's number, and how many groups there are.
+    """The documents with their group's number, and into how many parts to sort keys.
 
     Each group holds a few MB of text; there are enough of them for every
-    task of a shuffle to get some.
+    task of a shuffle to get some.  A part has the keys of about four groups,
+    so that few and large rows travel between groups and parts.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(-(-size // GROUP_BYTES), 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return docs.withColumn(GROUP, F.pmod(F.xxhash64(key), F.lit(groups)).cast("int")), groups
+    return docs.withColumn(GROUP, F.pmod(F.xxhash64(key), F.lit(groups)).cast("int")), -(-groups // 4)
 
 
 def parts_of(keys: np.ndarray, parts: int) -> np.ndarray:

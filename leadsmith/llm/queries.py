@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsmith.llm import html_text, language, mixing, near_copies, nearest, packing, repeats, sharding, tokens
+from leadsmith.llm import fingerprints, html_text, language, mixing, near_copies, nearest, packing, repeats, sharding, tokens
 from leadsmith.llm.staging import staged
 from leadsmith.sources.tables import read_table
 
@@ -72,3 +72,10 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents linked by a similarity of 90 % or more of their three-word sequences."""
     return near_copies.near_copies(read_table(spark, data_dir, "documents"), length=3, percent=90)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how alike it stays when a third of the text changes."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = fingerprints.edit_robustness(docs, fingerprints.entropy_ranks(docs))
+    return found.withColumn("fingerprint", F.base64("fingerprint")).withColumn("edited_fingerprint", F.base64("edited_fingerprint"))

@@ -115,12 +115,23 @@ def _ids(table: pa.Table) -> np.ndarray:
     return table["doc_id"].combine_chunks().cast(pa.int64()).fill_null(int(_FAR)).to_numpy(zero_copy_only=False)
 
 
-def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def _kept(text: bytes, starts: list[int], removed: np.ndarray, keep_spaces: bool) -> bytes:
+    """A text without its removed words, the others with the white space after them or joined by one space."""
+    if not keep_spaces:
+        words = text.split()
+        return b" ".join(compress(words, ~removed) if removed.any() else words)
+    if not removed.any():
+        return text
+    return b"".join(text[i:j] for i, j in compress(zip(starts, [*starts[1:], len(text)]), ~removed))
+
+
+def without_repeats(docs: DataFrame, window: int = WINDOW, keep_spaces: bool = False) -> DataFrame:
     """The documents with repeated words gone from ``text``, plus ``n_words`` and ``n_removed``.
 
     A word goes if a window over it also starts in a document with a smaller
     ``doc_id``; windows are those of the input.  The remaining words are
-    joined by one space.  A null text is like an empty one; texts shorter
+    joined by one space or, with ``keep_spaces``, keep their white space, and
+    texts without repeats stay as they are.  A null text is like an empty one; texts shorter
     than a window keep all words, and so do repeated rows with one id.
     """
     given = docs.drop("n_words", "n_removed")
@@ -150,21 +161,20 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             whole = words.sequences(window)
             counts = np.diff(words.first)
             start = np.flatnonzero(np.arange(len(whole)) + window <= np.repeat(words.first[1:], counts))
-            found.append((a, t, words.first, start, whole[start], np.repeat(ids[a:b], counts)[start]))
+            found.append((words, t, words.first, start, whole[start], np.repeat(ids[a:b], counts)[start]))
         keys, firsts = _first_docs(*(np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.int64) for i in (4, 5)))
         kept, n_words, n_removed = [], [], []
-        for a, t, first, start, whole, own in found:
+        for words, t, first, start, whole, own in found:
             again = start[(firsts[np.searchsorted(keys, whole)] < own) | meeting.among(whole, elsewhere)] if len(whole) else start
             change = np.zeros(first[-1] + window + 1, np.int32)
             np.add.at(change, again, 1)
             np.add.at(change, again + window, -1)
             gone = np.cumsum(change)[:first[-1]] > 0
-            for text, i, j in zip(t, first[:-1].tolist(), first[1:].tolist()):
-                words, removed = text.as_buffer().to_pybytes().split(), gone[i:j]
-                n = int(removed.sum())
-                kept.append(b" ".join(compress(words, ~removed) if n else words).decode())
+            for row, (text, i, j) in enumerate(zip(t, first[:-1].tolist(), first[1:].tolist())):
+                starts = (words.start[i:j] - words.offsets[row]).tolist() if keep_spaces else []
+                kept.append(_kept(text.as_buffer().to_pybytes(), starts, gone[i:j], keep_spaces).decode())
                 n_words.append(j - i)
-                n_removed.append(n)
+                n_removed.append(int(gone[i:j].sum()))
         out = {f.name: table[f.name] if len(table) else pa.array([], f.type) for f in columns}
         return pa.table(out | {"text": pa.array(kept, pa.string()), "n_words": pa.array(n_words, pa.int64()),
                                "n_removed": pa.array(n_removed, pa.int64())})

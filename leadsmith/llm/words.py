@@ -42,6 +42,13 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def prefix_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hash of the bytes ``start[i]:end[i]`` of ``data`` for each i; ``lower`` takes A-Z as a-z."""
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((_BYTE_LOWER if lower else _BYTE)[data] * _powers(_BASE, len(data)), out=total[1:])
+    return mix((total[end] - total[start]) * _powers(_INVERSE, len(data) + 1)[start])
+
+
 def text_column(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     """One array of non-null texts; a null text counts as empty."""
     if isinstance(column, pa.ChunkedArray):
@@ -82,13 +89,7 @@ class Words:
         self.start = np.flatnonzero(inside & (~before | edge[:-1])[:len(inside)])
         self.end = np.flatnonzero(inside & (~after | edge[1:])[:len(inside)]) + 1
         self.first = np.searchsorted(self.start, self.offsets)
-        self.hash = self._hashes(_BYTE_LOWER if lower else _BYTE)
-
-    def _hashes(self, table: np.ndarray) -> np.ndarray:
-        n = len(self.data)
-        total = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(table[self.data] * _powers(_BASE, n), out=total[1:])
-        return mix((total[self.end] - total[self.start]) * _powers(_INVERSE, n + 1)[self.start])
+        self.hash = prefix_hashes(self.data, self.start, self.end, lower)
 
     def __len__(self) -> int:
         return len(self.first) - 1
