@@ -41,7 +41,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources have the shares of the mix."""
-    sized = staged(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "mixing")
+    sized = staged(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "mixing", narrow=True)
     return mixing.repeated(mixing.mix(docs.select(*COLUMNS), mixing.source_rates(sized))).select(*COLUMNS)
 
 

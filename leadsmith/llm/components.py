@@ -17,7 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     Links stay on the cluster, as a table in the shared folder after each step.
     """
     edges = staged(links.where("a <> b").select(
-        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")).distinct(), "components")
+        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")).distinct(), "components", narrow=True)
     seen = None
     while True:
         state = tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "component"))).first())
@@ -30,4 +30,4 @@ def components(links: DataFrame) -> DataFrame:
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.least("m", "u").alias("v"))
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v <> m").select(F.col("v").alias("node"), F.col("m").alias("component"))
-        edges = staged(small.unionByName(least.select(F.col("u").alias("node"), F.col("m").alias("component"))).distinct(), "components")
+        edges = staged(small.unionByName(least.select(F.col("u").alias("node"), F.col("m").alias("component"))).distinct(), "components", narrow=True)

@@ -16,10 +16,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadsmith.llm.staging import staged
 from leadsmith.llm.words import prefix_hashes, slices, text_column
 
 WINDOW = 64
@@ -30,7 +29,9 @@ SHORT, SHORT_WINDOW = 4 * WINDOW, 8
 #: Entropy is told apart in steps of 6 bits / 1000; flatter windows than this are never features.
 STEPS, FLAT = 1000, 100
 FILTER_BITS, FILTER_FEATURES, HASHES = 1024, 80, 5
-SLICE = 1 << 19
+SLICE = 1 << 17
+#: Runs of neighbouring documents that are dealt to tasks.
+MOST_RUNS = 4096
 _N = np.arange(WINDOW + 1)
 _WEIGHT = np.round(_N * np.log2(np.maximum(_N, 1)) * (1 << 20)).astype(np.int64)
 _MORE = np.diff(_WEIGHT)
@@ -172,60 +173,59 @@ _COLUMNS = ("n_chars long, edited_sha256 string, fingerprint binary, edited_fing
             "near_edited double, near_next double")
 
 
+def with_following(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, run, last``: documents in runs by falling id, sorted within each partition.
+
+    Each run ends with a copy of the next run's first document, marked
+    ``last``; the very last run ends with the first document of all.  So
+    every document is directly before the one that follows it, though no
+    task sees more than its own runs.
+    """
+    runs = min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), MOST_RUNS)
+    place = F.coalesce(-F.col("doc_id").cast("long"), F.lit(2**63 - 1).cast("long"))
+    placed = docs.select("doc_id", "text", place.alias("place"))
+    cuts = placed.select(F.percentile_approx("place", [i / runs for i in range(1, runs)] or [0.5])).first()[0] or []
+    run = F.size(F.filter(F.array(*(F.lit(c).cast("long") for c in sorted(set(cuts)))), lambda c: c <= F.col("place"))) if cuts else F.lit(0)
+    placed = placed.withColumn("run", run)
+    # One row for each run.
+    starts = sorted(tuple(r) for r in placed.groupBy("run").agg(F.min("place")).collect())
+    if not starts:
+        return placed.select("doc_id", "text", "run", F.lit(False).alias("last"))
+    before = F.create_map(*(F.lit(x) for (_, first), (run, _) in zip(starts, [starts[-1], *starts[:-1]]) for x in (first, run)))
+    firsts = placed.where(F.col("place").isin([first for _, first in starts])).groupBy("place").agg(
+        F.min(F.coalesce("text", F.lit(""))).alias("text"))
+    ends = firsts.select(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "text", "place",
+                         before[F.col("place")].alias("run"), F.lit(True).alias("last"))
+    return placed.withColumn("last", F.lit(False)).unionByName(ends).repartition(runs, "run").sortWithinPartitions(
+        "run", "last", "place", F.coalesce("text", F.lit(""))).select("doc_id", "text", "run", "last")
+
+
 def edit_robustness(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
     """How alike each document's fingerprint stays when the text's last third is replaced.
 
     The new end is the beginning of the next document by falling ``doc_id``;
     after the last one comes the first.  ``near_next`` compares the document
-    with that next one, for contrast.  A null text counts as empty.
+    with that next one, for contrast.  A null text counts as empty, and a
+    null id comes last.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """All of a task's documents but the last, then the first and last one's texts."""
-        first = last = None
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            ids, texts = batch.column("doc_id"), text_column(batch.column("text"))
+            texts = text_column(batch.column("text"))
             size = np.diff(np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1])
             for a, b in slices(size, SLICE):
-                own, keys = texts.slice(a, b - a).to_pylist(), ids.slice(a, b - a)
-                if last:
-                    own, keys = [last[1], *own], pa.concat_arrays([last[0], keys])
-                first = first or (keys[:1], own[0])
-                last = keys[-1:], own[-1]
-                if len(own) > 1:
-                    yield from rows(keys[:-1], _compared(own[:-1], own[1:], shared.value))
-        if last:
-            yield from rows(first[0], {}, "first", first[1])
-            yield from rows(last[0], {}, "last", last[1])
-
-    def rows(keys: pa.Array, found: dict[str, list], end: str | None = None, text: str | None = None) -> Iterator[pa.RecordBatch]:
-        columns = [pa.array(found.get(c, [None] * len(keys)), t) for c, t in _TYPES.items()]
-        yield pa.RecordBatch.from_arrays(
-            [keys, *columns, pa.array([end] * len(keys), pa.string()), pa.array([text] * len(keys), pa.string())],
-            ["doc_id", *_TYPES, "end", "text"])
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = _compared(batch.column("text").to_pylist(), batch.column("following").to_pylist(), shared.value)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(found[c], t) for c, t in _TYPES.items())], ["doc_id", *_TYPES])
-
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    falling = F.desc("doc_id")
-    done = staged(docs.select("doc_id", "text").repartitionByRange(parts, falling).sortWithinPartitions(falling, "text").mapInArrow(
-        chain, f"doc_id {kind}, {_COLUMNS}, end string, text string"), "fingerprints")
-    # Two rows for each task: where one task's documents end, the next one's begin.
-    ends = done.where("end is not null").select("doc_id", "end")
-    order = Window.orderBy(falling, "end")
-    top = ends.agg(F.max("doc_id")).first()[0]
-    follows = ends.withColumn("next_id", F.lead("doc_id").over(order)).withColumn("more", F.lead("end").over(order)).where(
-        "end = 'last'").select("doc_id", F.when(F.col("more").isNull(), F.lit(top)).otherwise(F.col("next_id")).alias("next_id"))
-    firsts = done.where("end = 'first'").select(F.col("doc_id").alias("_id"), F.col("text").alias("following"))
-    lasts = done.where("end = 'last'").select("doc_id", "text")
-    same = lasts["doc_id"].eqNullSafe(follows["doc_id"])
-    bridged = lasts.join(follows, same).select(lasts["doc_id"], "text", "next_id").join(
-        firsts, F.col("next_id").eqNullSafe(F.col("_id"))).select("doc_id", "text", "following")
-    return done.where("end is null").drop("end", "text").unionByName(
-        bridged.mapInArrow(pairs, f"doc_id {kind}, {_COLUMNS}"))
+                # The last row waits for the one that follows it.
+                rows = pa.Table.from_batches([*held, batch.slice(a, b - a)])
+                held = rows.slice(len(rows) - 1).to_batches()
+                own, ends = text_column(rows["text"]).to_pylist(), rows["last"].to_pylist()
+                asked = [i for i in range(len(own) - 1) if not ends[i]]
+                if asked:
+                    found = _compared([own[i] for i in asked], [own[i + 1] for i in asked], shared.value)
+                    yield pa.RecordBatch.from_arrays(
+                        [rows["doc_id"].take(asked).combine_chunks(), *(pa.array(found[c], t) for c, t in _TYPES.items())],
+                        ["doc_id", *_TYPES])
+
+    return with_following(docs).mapInArrow(compare, f"doc_id {kind}, {_COLUMNS}")

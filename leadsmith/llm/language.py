@@ -92,8 +92,12 @@ def train(labelled: DataFrame, key: str = "doc_id") -> Model | None:
     there is no model.  The driver gets the texts' presence bits only.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(key), key))
-    chosen = labelled.select(key, "lang").withColumn("_n", nth).where(F.col("_n") <= SAMPLE_PER_LANGUAGE).select(key).distinct()
+    # A draw leaves a few times as many rows as are needed, however common a language is.
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("_of"))
+    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / F.lit(2.0**53)
+    drawn = labelled.select(key, "lang").join(F.broadcast(counts), "lang").where(draw * F.col("_of") < 4 * SAMPLE_PER_LANGUAGE)
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy(draw, key))
+    chosen = drawn.withColumn("_n", nth).where(F.col("_n") <= SAMPLE_PER_LANGUAGE).select(key).distinct()
     # A few hundred keys for each language.
     sample = labelled.join(F.broadcast(chosen), key, "left_semi").select("lang", F.lower("text").alias("text"))
 

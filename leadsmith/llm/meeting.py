@@ -112,7 +112,7 @@ def among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def text_slices(table: pa.Table) -> Iterator[tuple[int, int, pa.Array]]:
-    """Row ranges of a group with their texts, each of about one MB."""
+    """Row ranges of a group with their texts, each of about 256 KB."""
     from leadsmith.llm.words import slices, text_column
 
     texts = text_column(table["text"])

@@ -83,13 +83,13 @@ def source_rates(sized: DataFrame, key: str = "doc_id", **targets) -> DataFrame:
     words has the target and the rate 0.
     """
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rates = staged(source_targets(sized, **targets).withColumn("rate", rate), "mixing")
+    rates = staged(source_targets(sized, **targets).withColumn("rate", rate), "mixing", narrow=True)
     taken = [F.sum(_copies(F.col("rate"), F.lit(i), key) * F.col("size")).alias(f"_{i}") for i in range(SEEDS)]
     tried = _with_sources(sized.select(key, "source", "size"), rates, key).groupBy("source", "target").agg(*taken)
     misses = F.array(*(F.struct(F.abs(F.col(f"_{i}") - F.col("target")).alias("miss"), F.lit(i).alias("seed"))
                        for i in range(SEEDS)))
     seeds = tried.select(F.col("source").alias("_source"), F.array_min(misses)["seed"].alias("seed"))
-    return staged(rates.join(seeds, F.col("source").eqNullSafe(F.col("_source"))).drop("_source"), "mixing")
+    return staged(rates.join(seeds, F.col("source").eqNullSafe(F.col("_source"))).drop("_source"), "mixing", narrow=True)
 
 
 def mix(docs: DataFrame, rates: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -172,21 +172,21 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
     same = ["n_shingles", "h", "g"]
     hashed = sets.select("doc_id", "n_shingles", F.xxhash64("members").alias("h"), F.hash("members").alias("g"))
     alias = staged(hashed.join(hashed.groupBy(*same).agg(F.min("doc_id").alias("b")), same).select(
-        F.col("doc_id").alias("a"), "b"), "near-copies")
+        F.col("doc_id").alias("a"), "b"), "near-copies", narrow=True)
     blocks = staged(sets.join(alias.where("a = b").select(F.col("a").alias("doc_id")), "doc_id", "left_semi").select(
-        "doc_id", "n_shingles", F.explode("keys").alias("key")), "near-copies")
+        "doc_id", "n_shingles", F.explode("keys").alias("key")), "near-copies", narrow=True)
     # First each document with one other: the least of a block, of the blocks it is in the most common one.
     pivots = blocks.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     pairs = blocks.join(pivots, "key").where("doc_id <> b").groupBy("doc_id", "b").count().groupBy("doc_id").agg(
         F.max(F.struct("count", (-F.col("b")).alias("b"))).alias("best")).select(
         F.col("doc_id").alias("a"), (-F.col("best.b")).alias("b"))
-    links = staged(_links(pairs, sets, percent).unionByName(alias.where("a <> b")), "near-copies")
+    links = staged(_links(pairs, sets, percent).unionByName(alias.where("a <> b")), "near-copies", narrow=True)
     # Then whatever still shares a block with another group.
     joined = components(links)
     placed = blocks.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    left = staged(placed.join(mixed, "key", "left_semi").join(sets.select("doc_id", "screen"), "doc_id"), "near-copies")
+    left = staged(placed.join(mixed, "key", "left_semi").join(sets.select("doc_id", "screen"), "doc_id"), "near-copies", narrow=True)
     a, b = left.alias("a"), left.alias("b")
     differ = sum((F.bit_count(F.col("a.screen")[i].bitwiseXOR(F.col("b.screen")[i])) for i in range(SCREEN)), F.lit(0))
     sizes = F.col("a.n_shingles") + F.col("b.n_shingles")
@@ -195,7 +195,7 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
                   & _alike(F.least("a.n_shingles", "b.n_shingles"), F.col("a.n_shingles"), F.col("b.n_shingles"), percent)
                   & (differ * (100 + percent) <= sizes * (100 - percent)))
     rest = rest.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
-    more = staged(_links(rest, sets, percent), "near-copies")
+    more = staged(_links(rest, sets, percent), "near-copies", narrow=True)
     joined = components(links.unionByName(more)).withColumnRenamed("node", "same_as")
     return found.select("doc_id", "n_shingles", "same_as").join(joined, "same_as", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "same_as")).alias("component_id"))

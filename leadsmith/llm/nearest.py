@@ -134,7 +134,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     nowhere = F.lit(-(2**62)).cast("long")
     first = _search_shards(queries.withColumn("least", nowhere), points.where("shard = 0"), 1, blocks, k)
     least = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).otherwise(nowhere).alias("least"))
-    asked = staged(queries.join(least, "query_id", "left").withColumn("least", F.coalesce("least", nowhere)), "nearest")
+    asked = staged(queries.join(least, "query_id", "left").withColumn("least", F.coalesce("least", nowhere)), "nearest", narrow=True)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return _search_shards(asked, points, shards, blocks, k).withColumn("rank", F.row_number().over(order)).where(
         F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

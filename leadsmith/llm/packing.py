@@ -157,7 +157,7 @@ def pack(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY) -> Data
     and ``text`` are not read.
     """
     spark = docs.sparkSession
-    pieces = staged(token_pieces(docs, tokenizer_json, capacity), "pieces")
+    pieces = staged(token_pieces(docs, tokenizer_json, capacity), "pieces", narrow=True)
     # At most one row for each length up to the capacity.
     counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}
     before, seen = {}, 0

@@ -19,7 +19,7 @@ def _tokenizer(path: str | None) -> str:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources by weight takes."""
     docs = read_table(spark, data_dir, "documents")
-    sized = staged(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "mixing")
+    sized = staged(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "mixing", narrow=True)
     mixed = mixing.mix(sized, mixing.source_rates(sized))
     return mixed.select("doc_id", "source", "size", "source_size", "target", "copies",
                         (F.col("copies") * F.col("size")).alias("taken"))
@@ -33,7 +33,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None =
 def context_limits(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Documents and tokens that each context limit keeps and cuts."""
     docs = read_table(spark, data_dir, "documents")
-    return tokens.length_totals(staged(tokens.length_histogram(docs, _tokenizer(tokenizer)), "lengths"))
+    return tokens.length_totals(staged(tokens.length_histogram(docs, _tokenizer(tokenizer)), "lengths", narrow=True))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,7 @@ def shard_rows(docs: DataFrame, shards: int = 40) -> DataFrame:
         "doc_id", text_size(text).alias("size"),
         F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
         shard_key(text, doc_id).alias("key"),
-    ), "shards")
+    ), "shards", narrow=True)
     cuts = find_splitters(keyed, shards)
     placed = with_position(keyed, ["key", "doc_id"], "place").withColumn("shard", shard_of(F.col("key"), cuts))
     starts = F.array(*(F.lit(n).cast("long") for n in [0, *cuts.rows]))
@@ -114,7 +114,7 @@ def shard_rows(docs: DataFrame, shards: int = 40) -> DataFrame:
 def write_shards(docs: DataFrame, path: str, shards: int = 40, files: int = 1) -> None:
     """Write the documents into one folder ``shard=<n>`` for each shard, of ``files`` files each."""
     key = shard_key(F.col("text"), F.col("doc_id"))
-    cuts = find_splitters(staged(docs.select(key.alias("key"), text_size(F.col("text")).alias("size")), "shards"), shards)
+    cuts = find_splitters(staged(docs.select(key.alias("key"), text_size(F.col("text")).alias("size")), "shards", narrow=True), shards)
     part = F.pmod(F.xxhash64("doc_id"), F.lit(files))
     docs.withColumn("shard", shard_of(key, cuts)).repartition(shards * files, "shard", part).write.partitionBy(
         "shard").parquet(path)

@@ -8,14 +8,15 @@ from leadsmith.functions.keys import with_dense_index
 from leadsmith.sources.workspace import new_location, shared_root
 
 
-def staged(df: DataFrame, job: str) -> DataFrame:
+def staged(df: DataFrame, job: str, narrow: bool = False) -> DataFrame:
     """Write ``df`` once below ``spark.checkpoint.dir`` and read it back.
 
     Later steps then read files that survive lost executors, instead of
-    computing ``df`` again.
+    computing ``df`` again.  ``narrow`` rows are gathered into files of a good
+    size first, as each task has few bytes of them.
     """
     path = new_location(df.sparkSession, job)
-    df.write.parquet(path)
+    (df.hint("rebalance") if narrow else df).write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -16,8 +16,11 @@ from leadsmith.llm.words import Words, slices, text_column
 
 #: Words that an encoder remembers before it starts anew.
 REMEMBERED = 400_000
-#: A word of Latin letters that need no Unicode normalisation, and punctuation after it.
-_PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+)([.,;:!?]*)")
+#: A word's Latin letters that need no Unicode normalisation, and what follows them.
+_WORD = re.compile("([a-z\u00df-\u00f6\u00f8-\u017f]*)([^ ]*) ")
+_PUNCTUATION = re.compile("[.,;:!?]+")
+#: Bytes of text that are encoded at once.
+SLICE = 1 << 20
 #: Lengths that one task of the suffix sums takes.
 LENGTH_BLOCK = 1 << 16
 
@@ -42,27 +45,30 @@ class Encoder:
     def _forget(self) -> None:
         self.known, self.begin, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, dtype="<u4")
-        self.parts: dict[str, list[int]] = {}
-
-    def _word(self, word: str) -> list[int]:
-        plain = _PLAIN.fullmatch(word)
-        if not plain:
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        core, tail = plain[1].lower(), plain[2]
-        ids = self.parts.get(core)
-        if ids is None:
-            letters = core if core.isascii() else self.byte_level.pre_tokenize_str(core)[0][0]
-            ids = self.parts[core] = [t.id for t in self.model.tokenize(letters)]
-        if tail:
-            if tail not in self.parts:
-                self.parts[tail] = self.tokenizer.encode(tail, add_special_tokens=False).ids
-            ids = ids + self.parts[tail]
-        return ids
+        self.parts: dict[str, tuple[int, ...]] = {"": ()}
+
+    def _encode_words(self, text: str) -> Iterator[tuple[int, ...]]:
+        """The ids of each word of a text in which every word ends with one space."""
+        parts, words = self.parts, text.split(" ")
+        for word, (core, tail) in enumerate(_WORD.findall(text.lower())):
+            ids, end = parts.get(core), parts.get(tail)
+            if end is None:
+                if not core or not _PUNCTUATION.fullmatch(tail):
+                    yield tuple(self.tokenizer.encode(words[word], add_special_tokens=False).ids)
+                    continue
+                end = parts[tail] = tuple(self.tokenizer.encode(tail, add_special_tokens=False).ids)
+            if ids is None:
+                letters = core if core.isascii() else self.byte_level.pre_tokenize_str(core)[0][0]
+                ids = parts[core] = tuple([t.id for t in self.model.tokenize(letters)])
+            yield ids + end if end else ids
 
     def _learn(self, words: Words, hashes: np.ndarray, at: np.ndarray) -> None:
         """Encode the words at ``at``, which have the given new hashes."""
-        encoded = [self._word(words.data[s:e].tobytes().decode())
-                   for s, e in zip(words.start[at].tolist(), words.end[at].tolist())]
+        size = words.end[at] - words.start[at] + 1
+        ends = np.cumsum(size)
+        spaced = words.data[np.minimum(np.repeat(words.start[at] - ends + size, size) + np.arange(ends[-1]), len(words.data) - 1)]
+        spaced[ends - 1] = ord(" ")
+        encoded = list(self._encode_words(spaced.tobytes().decode()))
         count = np.fromiter(map(len, encoded), np.int64, len(encoded))
         begin = len(self.ids) + np.cumsum(count) - count
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), "<u4", int(count.sum()))])
@@ -101,7 +107,7 @@ def encoded_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> I
     for batch in batches:
         texts = text_column(batch.column("text"))
         size = np.diff(np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1])
-        for a, b in slices(size):
+        for a, b in slices(size, SLICE):
             yield (batch.slice(a, b - a), *encoder.encode(texts.slice(a, b - a)))
 
 

@@ -56,7 +56,7 @@ def text_column(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return pc.fill_null(column.cast(pa.large_string()), "")
 
 
-def slices(size: np.ndarray, limit: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def slices(size: np.ndarray, limit: int = 1 << 18) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``limit`` bytes each, so that temporary arrays stay small.
 
     A text longer than the limit gets a range of its own.
