@@ -25,6 +25,17 @@ def strict_json(text: Column) -> Column:
     return F.when(single & F.coalesce(closed, F.lit(False)), F.variant_get(wrapped, "$[0]", "variant"))
 
 
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value, of any size.
+
+    Counting the elements of ``[text]`` and ``[text,0]`` reads the text to its
+    end without building a value, which VARIANT limits to 128 MiB.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    closed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(alone & closed & ~text.rlike(r"^[ \t\n\r]*$"), F.lit(False))
+
+
 def json_type(v: Column) -> Column:
     """Upper-case VARIANT type name of ``v`` (``OBJECT<...>``, ``STRING``, ``VOID``...)."""
     return F.schema_of_variant(v)

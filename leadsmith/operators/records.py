@@ -37,6 +37,7 @@ CLEAN_COLUMNS = (
 )
 
 VALUE = "_value"
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def distinct_elements(raw: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def rating_value(v: Column, t: Column) -> Column:
     return (
         F.when(J.is_number_type(t), F.when(as_number != 0, as_number))
         .when(t == "BOOLEAN", F.when(F.variant_get(v, "$", "boolean"), F.lit(1.0)))
-        .when(t == "STRING", F.when(~s.isin("", "N/A"), strip_ws(s).try_cast("double")))
+        .when(t == "STRING", F.when(strip_ws(s).rlike(DECIMAL), strip_ws(s).try_cast("double")))
     )
 
 
@@ -114,6 +115,28 @@ def certifications_value(v: Column, t: Column) -> Column:
     )
 
 
+def listed_texts(v: Column, record: Column) -> Column:
+    """Certifications of a record whose list has other elements than strings.
+
+    Numbers are spelled as JSON writers do; objects and lists keep the
+    record's own text, without white space between its parts.
+    """
+    values = F.try_variant_get(v, "$", "array<variant>")
+    own = F.from_json(record, "certifications array<string>")["certifications"]
+
+    def text(value: Column, written: Column) -> Column:
+        kind = F.schema_of_variant(value)
+        return (
+            F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+            .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"),
+                  F.regexp_replace(written, r'("(?:[^"\\]|\\.)*")|[ \t\n\r]+', "$1"))
+            .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), J.float_text(F.try_variant_get(value, "$", "double")))
+            .otherwise(F.try_variant_get(value, "$", "string"))
+        )
+
+    return F.zip_with(values, own, text)
+
+
 def coerce_certifications(v: Column) -> Column:
     return certifications_value(v, J.json_type(v))
 
@@ -125,23 +148,6 @@ def fractional_number(v: Column, name: str, text: Column) -> Column:
     return F.when(text.rlike("^-?[0-9]") & fractional, F.try_variant_get(v, "$." + name, "double"))
 
 
-def field_text(v: Column, name: str) -> Column:
-    """A top-level field of a parsed object as text; NULL when missing or JSON null.
-
-    Strings are taken as they are and other values as JSON text.  A JSON
-    number with a fraction or exponent is spelled as a float the way JSON
-    writers print it (``4.0``, ``1e+16``), since the parsed value keeps no
-    trailing zeros.
-    """
-    text = F.try_variant_get(v, "$." + name, "string")
-    return F.coalesce(J.float_text(fractional_number(v, name, text)), text)
-
-
-def raw_text(v: Column) -> Column:
-    """A field value as text: strings as is, other scalars as compact JSON."""
-    return J.text_of(v)
-
-
 def split_address(address: Column) -> tuple[Column, Column]:
     """(city, state) from comma-separated address text; sentinels become NULL."""
     usable = address.isNotNull() & ~address.isin("", "N/A")
@@ -199,7 +205,7 @@ def extract_fields(parsed: DataFrame) -> DataFrame:
         "run_id", "seq",
         *[texts[name].alias("_raw_" + name) for name in TEXT_FIELDS],
         F.array(*[fractional_number(v, name, texts[name]) for name in TEXT_FIELDS]).alias("_numbers"),
-        J.field(v, "rating").alias("_f_rating"), J.field(v, "certifications").alias("_f_certifications"),
+        J.field(v, "rating").alias("_f_rating"), J.field(v, "certifications").alias("_f_certifications"), "record",
     ).select(
         "*", J.json_type(F.col("_f_rating")).alias("_t_rating"),
         J.json_type(F.col("_f_certifications")).alias("_t_certifications"),
@@ -212,7 +218,8 @@ def extract_fields(parsed: DataFrame) -> DataFrame:
     converted = typed.select(
         "run_id", "seq", *["_raw_" + name for name in TEXT_FIELDS],
         rating_value(F.col("_f_rating"), F.col("_t_rating")).alias("_rating"),
-        certifications_value(F.col("_f_certifications"), F.col("_t_certifications")).alias("certifications"),
+        F.when(F.col("_t_certifications").rlike("^ARRAY<(?!STRING>|VOID>)"), listed_texts(F.col("_f_certifications"), F.col("record")))
+        .otherwise(certifications_value(F.col("_f_certifications"), F.col("_t_certifications"))).alias("certifications"),
     )
     return converted.select(
         "run_id", "seq", *["_raw_" + name for name in TEXT_FIELDS],

@@ -172,6 +172,10 @@ def nest_names(contractors: DataFrame, links: DataFrame, dim: DataFrame, id_col:
     ).select("id", F.coalesce(F.col(out_col), F.array().cast("array<string>")).alias(out_col))
 
 
+#: Largest page whose ids are sent to every task.
+BROADCAST_PAGE = 10_000
+
+
 def listing_order() -> list[Column]:
     return [F.desc_nulls_last("data_quality_score"), F.asc_nulls_last("name"), F.asc("id")]
 
@@ -181,21 +185,25 @@ def list_contractors(contractors: DataFrame, cert_links: DataFrame, certs: DataF
                      offset: int = 0, high_value_only: bool = False) -> DataFrame:
     """One page of contractors by quality, name and id, with nested names.
 
-    A bounded page is a top-k (``TakeOrderedAndProject``) whose small result
-    is then joined to the name lists, so only the page's contractors are
-    nested.  ``limit=None`` returns every row from ``offset`` on; the
-    position then comes from a range-partitioned global sort.
+    The first page is a top-k (``TakeOrderedAndProject``); later and unbounded
+    ones take their positions from a range-partitioned sort, so no task gets
+    the rows before the page.  The page is found once and kept as a
+    checkpoint; only its own links are then gathered.
     """
     rows = contractors.filter(F.col("high_value_prospect")) if high_value_only else contractors
-    ordered = rows.orderBy(*listing_order())
-    if limit is not None:
-        page = ordered.offset(offset).limit(limit) if offset else ordered.limit(limit)
-        w = Window.orderBy(*listing_order())
-        page = page.withColumn("position", (F.row_number().over(w) + F.lit(offset)).cast("long"))
+    if limit is not None and not offset:
+        page = rows.orderBy(*listing_order()).limit(limit).withColumn(
+            "position", F.row_number().over(Window.orderBy(*listing_order())).cast("long"))
     else:
         page = _positioned(rows).filter(F.col("position") > offset)
-    certs_n = nest_names(page, cert_links, certs, "certification_id", "certifications")
-    services_n = nest_names(page, service_links, services, "service_id", "services")
+        if limit is not None:
+            page = page.filter(F.col("position") <= offset + limit)
+    shared_root(rows.sparkSession)
+    page = page.checkpoint()
+    ids = page.select(F.col("id").alias("contractor_id"))
+    ids = F.broadcast(ids) if limit is not None and limit <= BROADCAST_PAGE else ids
+    certs_n = nest_names(page, cert_links.join(ids, "contractor_id", "left_semi"), certs, "certification_id", "certifications")
+    services_n = nest_names(page, service_links.join(ids, "contractor_id", "left_semi"), services, "service_id", "services")
     return page.join(certs_n, "id").join(services_n, "id").select(
         *CONTRACTOR_COLUMNS, "certifications", "services", "position",
     )

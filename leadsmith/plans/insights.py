@@ -129,10 +129,10 @@ def render_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prompt_tokens(spark: SparkSession, data_dir: str,
-                  tokenizer_factory: Callable | None = M.word_piece_tokenizer) -> DataFrame:
+                  tokenizer_factory: Callable | None = None) -> DataFrame:
     """Token count of each contractor's prompt, with the given tokenizer.
 
-    ``tokenizer_factory=None`` uses the JVM-side word-piece estimate.
+    Without a ``tokenizer_factory`` words and punctuation marks are counted in the JVM.
     """
     prompts = I.render_prompt(prompt_fields(spark, data_dir))
     return M.token_counts(prompts, tokenizer_factory).select("id", "prompt_hash", "tokens")
@@ -161,20 +161,28 @@ def resume_insight_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # The offline stand-in needs no pacing; a real client keeps CallPolicy's defaults.
+PROMPTS_PER_ROUND = 10_000
 DRY_RUN_POLICY = M.CallPolicy(pause_seconds=0.0, min_wait_seconds=0.0, max_wait_seconds=0.0)
 
 
 def write_answers(spark: SparkSession, prompts: DataFrame, root: str, client_factory: Callable,
-                  policy: M.CallPolicy, partitions: int | None) -> DataFrame:
+                  policy: M.CallPolicy, partitions: int | None, per_round: int = PROMPTS_PER_ROUND) -> DataFrame:
     """Call the model for every prompt and append the answers to ``<root>/responses``.
 
-    Each Spark task appends its own file as its batches complete, so
-    answers survive a failure of the job; the returned frame reads back
+    The prompts are stored once and answered in rounds of about
+    ``PROMPTS_PER_ROUND``.  A round's answers are stored when it ends, so a
+    job that fails loses one round at most; the returned frame reads back
     only the answers of this call.
     """
     batch_id = store.new_version()
-    answers = M.call_model(prompts, client_factory, policy, partitions).withColumn("batch_id", F.lit(batch_id))
-    answers.write.mode("append").partitionBy("batch_id").parquet(sub(root, "responses"))
+    stored = sub(root, "prompts", batch_id)
+    prompts.write.parquet(stored)
+    prompts = spark.read.schema(prompts.schema).parquet(stored)
+    rounds = max(1, -(-prompts.count() // per_round))
+    for i in range(rounds):
+        own = prompts.filter(F.pmod(F.xxhash64("id"), F.lit(rounds)) == i)
+        answers = M.call_model(own, client_factory, policy, partitions).withColumn("batch_id", F.lit(batch_id))
+        answers.write.mode("append").partitionBy("batch_id").parquet(sub(root, "responses"))
     return spark.read.parquet(sub(root, "responses")).filter(F.col("batch_id") == batch_id)
 
 
@@ -194,7 +202,8 @@ def stored_answers(spark: SparkSession, root: str) -> DataFrame | None:
 
 def generate_insights(spark: SparkSession, data_dir: str, client_factory: Callable = M.DryRunClient,
                       policy: M.CallPolicy = DRY_RUN_POLICY, partitions: int | None = None,
-                      run_ts: str | None = AS_OF, out: str | None = None) -> DataFrame:
+                      run_ts: str | None = AS_OF, out: str | None = None,
+                      per_round: int = PROMPTS_PER_ROUND) -> DataFrame:
     """Briefs for every stored contractor that has no usable answer yet.
 
     Renders prompts and skips contractors answered in ``model_responses``
@@ -213,7 +222,7 @@ def generate_insights(spark: SparkSession, data_dir: str, client_factory: Callab
         done = earlier.filter(I.usable(F.col("error"), F.col("response"))).select(
             F.col("contractor_id").alias("id"), "prompt_hash").distinct()
         prompts = prompts.join(done, ["id", "prompt_hash"], "left_anti")
-    write_answers(spark, prompts, root, client_factory, policy, partitions)
+    write_answers(spark, prompts, root, client_factory, policy, partitions, per_round)
     insight_root = sub(root, "store")
     imported = store.read_appended(spark, insight_root, "imported_batches", "batch_id string")
     fresh = stored_answers(spark, root).join(imported, "batch_id", "left_anti")

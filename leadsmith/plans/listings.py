@@ -272,3 +272,20 @@ def top_k_prospects(processed: DataFrame, k: int = 100) -> DataFrame:
     top = processed.filter(F.col("high_value_prospect")).orderBy(*order).limit(k)
     # The window runs over at most k rows, after the top-k.
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contractor's rating in every crawl run that listed it, and whether its latest rating fell."""
+    cleaned = R.clean_records(raw_listings(spark, data_dir), run_time(AS_OF))
+    rated = cleaned.groupBy("id", "run_id").agg(F.max_by(
+        "rating", F.when(F.col("rating").isNotNull(), F.struct("data_quality_score", -F.col("seq")))).alias("rating"))
+    date = F.col("scrape_date")
+    zoned = F.when(date.rlike("(Z|[+-][0-9]{2}:?[0-9]{2})$"), date).otherwise(F.concat(date, F.lit("Z")))
+    runs = read_table(spark, data_dir, "scrape_runs").select("run_id", zoned.try_cast("timestamp").alias("scraped_at"))
+    order = Window.partitionBy("id").orderBy(F.asc_nulls_first("scraped_at"), "run_id")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    trend = rated.join(runs, "run_id", "left").withColumn("previous_rating", F.last("rating", ignorenulls=True).over(earlier))
+    fell = F.when(F.col("rating").isNotNull(), F.coalesce(F.col("rating") < F.col("previous_rating"), F.lit(False)))
+    return trend.withColumn("falling", F.coalesce(F.last(fell, ignorenulls=True).over(every), F.lit(False))).select(
+        "id", "run_id", "scraped_at", "rating", "previous_rating", "falling")

@@ -6,8 +6,8 @@ only through what they store below the output folder:
 1. ``crawl``: stored result pages -> the raw history (``raw/records``,
    partitioned by run, plus ``raw/manifest``).
 2. ``process``: the raw history -> a new version of the processed set.
-   The raw history is the ``raw_listings`` table with every run that the
-   crawl extracted again replaced by its fresh records.
+   The raw history is the ``raw_listings`` table, and for runs that it
+   lacks the records that the crawl extracted from their pages.
 3. ``load``: the newest processed set -> a new version of the store,
    which starts from the store tables of the data folder.
 
@@ -31,11 +31,10 @@ from leadsmith.sources.tables import read_table
 
 def raw_history(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     raw = L.raw_listings(spark, data_dir)
-    crawled = store.try_read_parquet(spark, sub(root, "raw", "records"))
-    if crawled is None:
+    if not store.path_exists(spark, sub(root, "raw", "manifest")):
         return raw
-    fresh = crawled.select("run_id", "seq", "record")
-    return raw.join(fresh.select("run_id").distinct(), "run_id", "left_anti").unionByName(fresh)
+    crawled = C.current_records(spark, sub(root, "raw")).select("run_id", "seq", "record")
+    return raw.unionByName(crawled.join(raw.select("run_id").distinct(), "run_id", "left_anti"))
 
 
 def run_full_refresh(spark: SparkSession, data_dir: str, crawl: bool = True, process: bool = True,

@@ -11,28 +11,25 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, name + ".parquet")
 
 
+#: Session setting: partitions into which inputs that get parsed are dealt first.
+INPUT_PARTITIONS = "spark.leadsmith.inputPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that scans into fewer partitions than the cluster has cores.
+    """Deal the rows to as many partitions as the session setting says, if it is set.
 
-    Parsing JSON or HTML is per-row CPU work; a small table stored as one
-    file with one row group scans as a single partition and would be
-    parsed by one core.  Such inputs are small by construction (fewer
-    partitions than cores), so the one round-robin exchange is cheap;
-    inputs that already fill the cluster are left alone.
+    Parsing JSON or HTML is per-row CPU work, and a file with one row group
+    is read by one task.  Whoever runs a job on such files can set
+    ``spark.leadsmith.inputPartitions``; without it, inputs stay as they are.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
-        return df
-    return df.repartition(cores) if partitions < cores else df
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread_out: bool = False) -> DataFrame:
     """One table of a data folder, stored as ``<name>.parquet``.
 
-    ``spread_out`` spreads a small input over all cores (see :func:`spread`);
-    use it for tables whose rows are parsed.
+    ``spread_out`` is for tables whose rows are parsed (see :func:`spread`).
     """
     df = spark.read.parquet(table_path(data_dir, name))
     return spread(df) if spread_out else df

@@ -8,13 +8,13 @@ into the contractor table:
    (a run is deduplicated on its own, never against other runs),
 2. enrich it and drop rows the store cannot hold (no name, or a NULL list
    element); malformed elements and dropped rows are quarantined,
-3. per id keep the row of the highest run, and upsert it into the
-   table unless the table already holds that id from a later run.
+3. per id append the row of the highest run to the table of changes.
 
-Step 3 makes the result the same as applying the runs one at a time in
-ascending ``run_id`` order, whatever the micro-batch boundaries are,
-and it makes a replayed micro-batch harmless.  Each micro-batch publishes
-one new version of the table named after its batch id; a batch whose
+Readers take an id's change of the highest run.  The result is therefore
+the same as applying the runs one at a time in ascending ``run_id`` order,
+whatever the micro-batch boundaries are, and a micro-batch writes its own
+rows only, however large the contractor table is.  Each micro-batch
+publishes one version named after its batch id; a batch whose
 version already exists (the query stopped after publishing but before
 committing its offsets) is skipped on restart.  Spark's checkpoint keeps
 which files were consumed, so a restart neither skips nor repeats a run.
@@ -34,9 +34,9 @@ from leadsmith.sources import store
 from leadsmith.sources.tables import spread
 
 RAW_SCHEMA = "run_id bigint, seq bigint, record string"
-STATE_TABLE = "contractors"
+CHANGES = "contractor_changes"
+CHANGES_SCHEMA = S.TABLE_SCHEMAS["contractors"] + ", run_id bigint"
 APPLIED_RUNS = "applied_runs"
-SOURCE_RUN = "source_run_id"
 
 
 def best_per_run(raw: DataFrame, run_ts) -> tuple[DataFrame, DataFrame]:
@@ -57,26 +57,11 @@ def latest_run_rows(good: DataFrame) -> DataFrame:
     return good.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def fold_runs(state: DataFrame, incoming: DataFrame, run_ts) -> DataFrame:
-    """Upsert ``incoming`` into ``state`` unless the state holds the id from a later run."""
-    return S.upsert_contractors(state, incoming.withColumn(SOURCE_RUN, F.col("run_id")), run_ts,
-                                version_col=SOURCE_RUN)
-
-
 class ListingUpserts:
-    """The foreachBatch sink: folds each micro-batch into the versioned table below ``root``."""
+    """The foreachBatch sink: appends each micro-batch's changes below ``root``."""
 
-    def __init__(self, root: str, base: DataFrame | None):
+    def __init__(self, root: str):
         self.root = root
-        self.base = base
-
-    def state(self, spark: SparkSession) -> DataFrame:
-        current = store.read_latest(spark, self.root, STATE_TABLE)
-        if current is not None:
-            return current
-        if self.base is not None:
-            return self.base.select(*S.CONTRACTOR_COLUMNS).withColumn(SOURCE_RUN, F.lit(None).cast("long"))
-        return spark.createDataFrame([], S.TABLE_SCHEMAS["contractors"] + f", {SOURCE_RUN} bigint")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -87,33 +72,43 @@ class ListingUpserts:
         batch = spread(batch)
         good, rejects = best_per_run(batch, run_ts)
         rejects.write.mode("overwrite").parquet(os.path.join(self.root, "quarantine", "version=" + version))
-        new_state = fold_runs(self.state(spark), latest_run_rows(good), run_ts)
+        changes = latest_run_rows(good).select(
+            "id", *S.DATA_COLUMNS, run_ts.alias("created_at"), run_ts.alias("updated_at"), "run_id")
         # The runs folded in by this version, published with the table they changed.
         applied = batch.select("run_id").distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
-        store.publish(spark, self.root, {STATE_TABLE: new_state, APPLIED_RUNS: applied}, version=version)
+        store.publish(spark, self.root, {CHANGES: changes, APPLIED_RUNS: applied}, version=version)
 
 
-def start(spark: SparkSession, source_dir: str, root: str, base: DataFrame | None = None,
-          file_glob: str | None = None, files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the streaming query over the raw listing files in ``source_dir``.
+def start(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None, available_now: bool = True):
+    """Start the streaming query over the raw listing files at ``source``, a folder or one file.
 
     Progress is kept in ``<root>/_checkpoint``; starting again with the
     same ``root`` resumes after the last committed micro-batch.
     """
     reader = spark.readStream.schema(RAW_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    raw = reader.parquet(source_dir).select("run_id", "seq", "record")
-    writer = raw.writeStream.foreachBatch(ListingUpserts(root, base)).option(
+    raw = reader.parquet(source).select("run_id", "seq", "record")
+    writer = raw.writeStream.foreachBatch(ListingUpserts(root)).option(
         "checkpointLocation", os.path.join(root, "_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_table(spark: SparkSession, root: str) -> DataFrame | None:
-    return store.read_latest(spark, root, STATE_TABLE)
+def current_table(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
+    """The contractor table: ``base``, where given, with the newest change of each id."""
+    changes = store.read_appended(spark, root, CHANGES, CHANGES_SCHEMA)
+    newest = changes.groupBy("id").agg(
+        F.max_by(F.struct(*S.DATA_COLUMNS, "updated_at"), F.struct("run_id", "updated_at")).alias("_new"),
+        F.min("created_at").alias("_since"))
+    if base is None:
+        base = spark.createDataFrame([], S.TABLE_SCHEMAS["contractors"])
+    changed = F.col("_new").isNotNull()
+    return base.select(*S.CONTRACTOR_COLUMNS).join(newest, "id", "full").select(
+        "id", *[F.when(changed, F.col("_new")[c]).otherwise(F.col(c)).alias(c) for c in S.DATA_COLUMNS],
+        F.coalesce("created_at", "_since").alias("created_at"),
+        F.when(changed, F.col("_new.updated_at")).otherwise(F.col("updated_at")).alias("updated_at"),
+    ).withColumn("high_value_prospect", F.coalesce("high_value_prospect", F.lit(False))).select(*S.CONTRACTOR_COLUMNS)
 
 
 def applied_runs(spark: SparkSession, root: str) -> DataFrame:

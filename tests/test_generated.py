@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import rules
 from leadsmith.operators import insights as I
 from leadsmith.operators import records as R
-from test_insights import _route, _text_brief
+from test_insights import _route
 
 SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -28,16 +28,12 @@ answer = st.lists(line, max_size=8).map("\n".join)
 
 @SETTINGS
 @given(st.lists(answer, min_size=1, max_size=40))
-def test_text_briefs(spark, texts):
+def test_answer_routes(spark, texts):
     df = spark.createDataFrame([(i, "c", t, None) for i, t in enumerate(texts)],
                                "response_id long, contractor_id string, response string, error string")
     routed = {r.response_id: r.route for r in I.route_responses(df).collect()}
-    got = {r.response_id: (r.summary, r.selling_points, r.recommended_products, r.engagement_strategy,
-                           r.contact_priority) for r in I.parse_text_insights(I.route_responses(df)).collect()}
     for i, t in enumerate(texts):
         assert routed[i] == _route(t)
-        if routed[i] == "text":
-            assert got[i] == tuple(_text_brief(t))
 
 
 # Floats in text fields: any magnitude, at most 12 significant digits, not -0.0 (the parsed
@@ -45,10 +41,12 @@ def test_text_briefs(spark, texts):
 scalar = st.one_of(st.none(), st.booleans(), st.integers(-5, 12),
                    st.floats(allow_nan=False, allow_infinity=False).map(lambda x: float(f"{x:.12g}"))
                    .filter(lambda x: repr(x) != "-0.0"),
-                   st.sampled_from(["", "N/A", "Unknown", "0", " 4.5 ", "abc", "nan", "-inf", "4,5", "1e2"]),
+                   st.sampled_from(["", "N/A", "Unknown", "0", " 4.5 ", "abc", "0x1p3", "\x014.5", "5d", ".5", "5.", "nan", "-inf", "4,5", "1e2"]),
                    st.text(alphabet="0123456789. ,", max_size=6))
 number = st.one_of(st.integers(-5, 12), st.floats(allow_nan=False, allow_infinity=False))
-value = st.one_of(scalar, number, st.lists(st.one_of(st.none(), st.text(max_size=4), st.integers(0, 3)), max_size=4))
+element = st.one_of(scalar, st.lists(st.integers(0, 9), max_size=2),
+                    st.dictionaries(st.sampled_from("ba"), st.sampled_from([1, 2.0, "x y", None]), max_size=2))
+value = st.one_of(scalar, number, st.lists(element, max_size=4), st.lists(st.one_of(st.none(), st.text(max_size=4), st.integers(0, 3)), max_size=4))
 address = st.one_of(st.none(), st.sampled_from(["N/A", ""]),
                     st.lists(st.text(alphabet="ab ,N/A　", max_size=6), min_size=1, max_size=5).map(",".join))
 

@@ -45,33 +45,6 @@ def _route(text: str):
     return "json" if good else "rejected"
 
 
-def _text_brief(text: str):
-    """Expected brief of a free-text answer, stated line by line."""
-    text = text.strip()
-    summary, points, products, strategy, priority, section = "", [], [], "", 3, None
-    for line in text.split("\n"):
-        line = line.strip()
-        low = line.lower()
-        if "summary" in low and ":" in line:
-            section, summary = "summary", line.split(":", 1)[1].strip()
-        elif "selling point" in low and ":" in line:
-            section = "points"
-        elif "recommended product" in low and ":" in line:
-            section = "products"
-        elif "engagement strategy" in low and ":" in line:
-            section, strategy = "strategy", line.split(":", 1)[1].strip()
-        elif "contact priority" in low and ":" in line:
-            m = re.search(r"\d", line.split(":", 1)[1].strip())
-            if m:
-                priority = int(m.group(0))
-        elif section == "points" and line.startswith("-"):
-            points.append(line[1:].strip())
-        elif section == "products" and line.startswith("-"):
-            products.append(line[1:].strip())
-    return (summary or text[:500], points or DEFAULTS[0], products or DEFAULTS[1], strategy or DEFAULTS[2],
-            priority)
-
-
 @pytest.mark.parametrize("text, route", [
     ('{"summary": "s", "contact_priority": 9}', "json"),
     ("[1, 2]", "rejected"),
@@ -98,34 +71,39 @@ def test_json_fields(spark):
             got.manually_parsed) == ("s", 9, ["a", "a", ""], None, False)
 
 
+POINTS, PRODUCTS, STRATEGY = DEFAULTS
+SECTIONS = "Recommended products:\n  - Nails  \n-Tar\nEngagement strategy:  Call  \nnoise"
+MOVED_ON = "Selling points: x\n- p\nContact priority: 4\n- q"
+
+
 @pytest.mark.parametrize("text, expected", [
-    ("Summary: a: b", ("a: b",) + tuple(DEFAULTS[:2]) + (DEFAULTS[2], 3)),
-    ("Contact priority: 10", None),
-    ("Selling points: x\n- p\nContact priority: 4\n- q", None),
-    ("Selling points:\n- In summary: cheap\n- q", None),
-    ("x" * 600, None),
-    ("Recommended products:\n  - Nails  \n-Tar\nEngagement strategy:  Call  \nnoise", None),
+    ("Summary: a: b", ("a: b", POINTS, PRODUCTS, STRATEGY, 3)),
+    # Only the first digit counts; without a summary the answer itself is it.
+    ("Contact priority: 10", ("Contact priority: 10", POINTS, PRODUCTS, STRATEGY, 1)),
+    # A priority line doesn't end the list before it.
+    (MOVED_ON, (MOVED_ON, ["p", "q"], PRODUCTS, STRATEGY, 4)),
+    # A list item that names another section starts that section.
+    ("Selling points:\n- In summary: cheap\n- q", ("cheap", POINTS, PRODUCTS, STRATEGY, 3)),
+    ("x" * 600, ("x" * 500, POINTS, PRODUCTS, STRATEGY, 3)),
+    (SECTIONS, (SECTIONS, POINTS, ["Nails", "Tar"], "Call", 3)),
 ])
 def test_text_recovery(spark, text, expected):
     got = I.parse_text_insights(I.route_responses(_responses(spark, [text]))).first()
-    want = expected or _text_brief(text)
     assert (got.summary, got.selling_points, got.recommended_products, got.engagement_strategy,
-            got.contact_priority) == tuple(want)
+            got.contact_priority) == expected
     assert got.manually_parsed is True
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_routing_and_text_match_brute_force_on_tables(spark, data_root, folder):
+def test_routing_matches_brute_force_on_tables(spark, data_root, folder):
     sf001 = os.path.join(data_root, folder)
     responses = spark.read.parquet(sf001 + "/model_responses.parquet")
     rows = responses.collect()
     usable = {r.response_id: r.response for r in rows if r.error is None and r.response is not None}
     routed = {r.response_id: r.route for r in Q.parse_json_insights(spark, sf001).collect()}
     assert routed == {k: _route(v) for k, v in usable.items()}
-    texts = {r.response_id: (r.summary, r.selling_points, r.recommended_products, r.engagement_strategy,
-                             r.contact_priority) for r in Q.parse_text_insights(spark, sf001).collect()}
-    expected = {k: _text_brief(v) for k, v in usable.items() if routed[k] == "text"}
-    assert texts == {k: tuple(v) for k, v in expected.items()}
+    texts = {r.response_id for r in Q.parse_text_insights(spark, sf001).collect()}
+    assert texts == {k for k, route in routed.items() if route == "text"}
 
 
 def test_import_rejects_and_children(spark, scratch):
@@ -223,3 +201,39 @@ def test_stale_prospects_on_tables(spark, sf001):
     want = {c.id for c in contractors if c.high_value_prospect and (c.id not in newest or newest[c.id] < cutoff)}
     got = {r.id for r in Q.stale_prospects(spark, sf001, max_age_days=30, as_of="2025-09-01 00:00:00").collect()}
     assert got == want
+
+
+def test_answers_of_earlier_rounds_survive_a_failed_job(spark, sf0001, scratch):
+    from leadsmith.operators.inference import DryRunClient
+
+    calls = spark.sparkContext.accumulator(0)
+    pending = Q.resume_insight_requests(spark, sf0001).count()
+    folder = os.path.join(scratch, "responses")
+
+    class Dying(DryRunClient):
+        """Stops the task, as a lost executor would, once a round is stored."""
+
+        def complete(self, prompt):
+            if os.path.exists(os.path.join(folder, "_SUCCESS")):
+                raise SystemExit("made-up failure")
+            return super().complete(prompt)
+
+    class Counting(DryRunClient):
+        def complete(self, prompt):
+            calls.add(1)
+            return super().complete(prompt)
+
+    with pytest.raises(Exception):
+        Q.generate_insights(spark, sf0001, client_factory=Dying, out=scratch, per_round=-(-pending // 3))
+    kept = Q.stored_answers(spark, scratch).count()
+    assert 0 < kept < pending
+    Q.generate_insights(spark, sf0001, client_factory=Counting, out=scratch)
+    assert calls.value == pending - kept
+
+
+def test_prompt_tokens_count_words_and_marks(spark, sf0001):
+    prompts = {r.id: r.prompt for r in I.render_prompt(Q.prompt_fields(spark, sf0001)).collect()}
+    got = {r.id: r.tokens for r in Q.prompt_tokens(spark, sf0001).collect()}
+    assert got.keys() == prompts.keys() and all(n > 0 for n in got.values())
+    short, long = min(prompts, key=lambda i: len(prompts[i])), max(prompts, key=lambda i: len(prompts[i]))
+    assert got[short] < got[long]

@@ -17,18 +17,24 @@ def test_stages_run_alone_and_together(spark, sf0001, scratch):
     assert full["crawl"][0] == full["process"][0] == full["load"][0] == "done"
     processed = store.read_latest(spark, scratch + "/processed", "processed")
     assert full["process"][1] == processed.count()
-    # The crawl's records replace the stored raw records of the same runs.
     crawled = spark.read.parquet(scratch + "/raw/records").select("run_id").distinct().count()
     assert crawled > 0
     load_again = _summary(F.run_full_refresh(spark, sf0001, crawl=False, process=False, out=scratch))
     assert load_again["load"][0] == "done" and load_again["crawl"] == ("skipped", 0)
 
 
-def test_raw_history_prefers_crawled_runs(spark, sf0001, scratch):
+def test_raw_history_keeps_stored_listings(spark, sf0001, scratch):
     F.run_full_refresh(spark, sf0001, process=False, load=False, out=scratch)
-    history = F.raw_history(spark, sf0001, scratch)
-    crawled = {r.run_id for r in spark.read.parquet(scratch + "/raw/records").select("run_id").distinct().collect()}
-    stored = spark.read.parquet(sf0001 + "/raw_listings.parquet")
-    kept_stored = stored.filter(~stored.run_id.isin(list(crawled))).select("run_id", "seq").distinct().count()
-    fresh = spark.read.parquet(scratch + "/raw/records").count()
-    assert history.select("run_id", "seq").distinct().count() == kept_stored + fresh
+    history = {(r.run_id, r.seq) for r in F.raw_history(spark, sf0001, scratch).select("run_id", "seq").collect()}
+    stored = {(r.run_id, r.seq) for r in spark.read.parquet(sf0001 + "/raw_listings.parquet").collect()}
+    runs = {run for run, _ in stored}
+    crawled = {(r.run_id, r.seq) for r in spark.read.parquet(scratch + "/raw/records").collect()}
+    assert history == stored | {(run, seq) for run, seq in crawled if run not in runs}
+
+
+def test_refreshed_set_has_every_processed_listing(spark, sf0001, scratch):
+    from leadsmith.plans import listings
+
+    F.run_full_refresh(spark, sf0001, load=False, out=scratch)
+    refreshed = {r.id for r in store.read_latest(spark, scratch + "/processed", "processed").select("id").collect()}
+    assert {r.id for r in listings.process_listings(spark, sf0001).select("id").collect()} <= refreshed
