@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from leadsmith.llm.words import prefix_hashes, slices, text_column
 
 WINDOW = 64
-#: Neighbouring windows that compete, and how many ranges a feature must win.
-RANGE, WINS = 64, 32
+#: Neighbouring windows that compete, and how many ranges a feature must win; fewer in texts under BRIEF bytes.
+RANGE, WINS, BRIEF_WINS, BRIEF = 64, 32, 4, 1024
 #: Texts of fewer bytes than this are described by all of their short windows instead.
 SHORT, SHORT_WINDOW = 4 * WINDOW, 8
 #: Entropy is told apart in steps of 6 bits / 1000; flatter windows than this are never features.
@@ -110,8 +110,11 @@ def fingerprints(texts: list[bytes], ranks: np.ndarray) -> list[bytes]:
         rarest = rarest[:n][_within(offsets, WINDOW + RANGE - 1, n)]
         start = np.flatnonzero(np.concatenate([[True], rarest[1:] != rarest[:-1]])) if len(rarest) else place
         wins = np.diff(np.append(start, len(rarest)))
-        won = rarest[start[wins >= WINS]]
-        place = won[won >> 40 <= STEPS] & ((1 << 40) - 1)
+        won = wins >= BRIEF_WINS
+        rarest, wins = rarest[start[won]], wins[won]
+        place = rarest & ((1 << 40) - 1)
+        brief = np.diff(offsets)[np.searchsorted(offsets, place, side="right") - 1] < BRIEF
+        place = place[(rarest >> 40 <= STEPS) & ((wins >= WINS) | brief)]
     doc = np.searchsorted(offsets, place, side="right") - 1
     place, doc = place[~short[doc]], doc[~short[doc]]
     small = np.flatnonzero(np.repeat(short, np.diff(offsets)) & _within(offsets, SHORT_WINDOW, len(data)))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadsmith.llm.memory import return_memory
 from leadsmith.llm.words import text_column
 
 LONGEST = 3
@@ -139,6 +140,7 @@ def with_language(docs: DataFrame, model: Model | None) -> DataFrame:
         for start in range(0, len(texts), ROWS):
             scores.append(shared.value.scores(presence(pa.array(texts.iloc[start:start + ROWS], pa.string()))))
         scores = np.concatenate(scores) if scores else np.zeros((0, len(known)))
+        return_memory()
         best = scores.argmax(1) if len(scores) else np.zeros(0, int)
         return pd.DataFrame({"lang_pred": known[best], "score": scores.max(1, initial=0).astype(float)})
 

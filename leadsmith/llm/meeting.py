@@ -16,6 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadsmith.llm.memory import tidy
+from leadsmith.llm.words import slices, text_column
+
 GROUP_BYTES = 4 << 20
 GROUP = "_group"
 ASKS = "part int, asking int, keys binary, firsts binary"
@@ -85,7 +88,7 @@ def _answer(table: pa.Table) -> pa.Table:
 
 
 def answers(questions: DataFrame) -> DataFrame:
-    return questions.groupBy("part").applyInArrow(_answer, ANSWERS)
+    return questions.groupBy("part").applyInArrow(tidy(_answer), ANSWERS)
 
 
 def candidates(answer: pa.Table) -> np.ndarray:
@@ -113,8 +116,6 @@ def among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 def text_slices(table: pa.Table) -> Iterator[tuple[int, int, pa.Array]]:
     """Row ranges of a group with their texts, each of about 256 KB."""
-    from leadsmith.llm.words import slices, text_column
-
     texts = text_column(table["text"])
     size = np.diff(np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1])
     for a, b in slices(size):

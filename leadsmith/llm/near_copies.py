@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from leadsmith.llm import meeting
 from leadsmith.llm.components import components
+from leadsmith.llm.memory import tidy
 from leadsmith.llm.staging import staged
 from leadsmith.llm.words import Words, mix
 
@@ -142,8 +143,8 @@ def find_shared(docs: DataFrame, length: int, percent: int) -> DataFrame:
         })
 
     by_group = texts.groupBy(meeting.GROUP)
-    shared = meeting.answers(by_group.applyInArrow(ask, meeting.ASKS))
-    return by_group.cogroup(shared.groupBy("asked")).applyInArrow(tell, FOUND)
+    shared = meeting.answers(by_group.applyInArrow(tidy(ask), meeting.ASKS))
+    return by_group.cogroup(shared.groupBy("asked")).applyInArrow(tidy(tell), FOUND)
 
 
 def _alike(common: Column, a: Column, b: Column, percent: int) -> Column:

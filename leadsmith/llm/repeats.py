@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from leadsmith.llm import meeting
+from leadsmith.llm.memory import tidy
 from leadsmith.llm.words import Words, mix
 
 WINDOW = 13
@@ -180,8 +181,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, keep_spaces: bool = F
                                "n_removed": pa.array(n_removed, pa.int64())})
 
     by_group = texts.groupBy(meeting.GROUP)
-    symbols = meeting.answers(by_group.applyInArrow(ask_symbols, meeting.ASKS))
-    windows = meeting.answers(by_group.cogroup(symbols.groupBy("asked")).applyInArrow(ask_windows, meeting.ASKS))
+    symbols = meeting.answers(by_group.applyInArrow(tidy(ask_symbols), meeting.ASKS))
+    windows = meeting.answers(by_group.cogroup(symbols.groupBy("asked")).applyInArrow(tidy(ask_windows), meeting.ASKS))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema) + ", n_words long, n_removed long"
-    return by_group.cogroup(windows.groupBy("asked")).applyInArrow(remove, schema)
+    return by_group.cogroup(windows.groupBy("asked")).applyInArrow(tidy(remove), schema)
 

@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadsmith.llm.memory import return_memory
 from leadsmith.llm.words import Words, slices, text_column
 
 #: Words that an encoder remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 #: A word's Latin letters that need no Unicode normalisation, and what follows them.
 _WORD = re.compile("([a-z\u00df-\u00f6\u00f8-\u017f]*)([^ ]*) ")
 _PUNCTUATION = re.compile("[.,;:!?]+")
@@ -109,6 +110,7 @@ def encoded_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> I
         size = np.diff(np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1])
         for a, b in slices(size, SLICE):
             yield (batch.slice(a, b - a), *encoder.encode(texts.slice(a, b - a)))
+    return_memory()
 
 
 def token_lengths(docs: DataFrame, tokenizer_json: str, ends: int = 0) -> DataFrame:
