@@ -41,9 +41,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
         self.byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.known, self.begin, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, dtype="<u4")
         self.parts: dict[str, tuple[int, ...]] = {"": ()}
@@ -83,7 +83,7 @@ class Encoder:
         words = Words(texts)
         hashes, at, word = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
-            self._forget()
+            self.forget()
         place = np.searchsorted(self.known, hashes)
         new = place == len(self.known)
         new[~new] = self.known[place[~new]] != hashes[~new]
@@ -98,7 +98,7 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> Encoder:
-    """The encoder of this Python process; later tasks find the words that earlier ones met."""
+    """The encoder of this Python process, kept for later tasks."""
     return Encoder(tokenizer_json)
 
 
@@ -110,6 +110,7 @@ def encoded_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> I
         size = np.diff(np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1])
         for a, b in slices(size, SLICE):
             yield (batch.slice(a, b - a), *encoder.encode(texts.slice(a, b - a)))
+    encoder.forget()
     return_memory()
 
 
