@@ -59,8 +59,8 @@ def size_bands(percent: int, most: int = 1 << 40) -> np.ndarray:
     return np.array(tops)
 
 
-def block_keys(members: np.ndarray, percent: int, bands: np.ndarray) -> np.ndarray:
-    """Keys of a set's sketch blocks; two sets that are alike share one.
+def block_keys(members: np.ndarray, percent: int, bands: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """Keys of a set's sketch blocks, and how many of them it shares with each set that is alike.
 
     The number of blocks depends on the band of the larger set, so a set near
     the top of its band has keys for the next band as well.
@@ -71,18 +71,23 @@ def block_keys(members: np.ndarray, percent: int, bands: np.ndarray) -> np.ndarr
         if band > own and n * 100 < percent * (int(bands[own]) + 1):
             continue
         differ = 2 * int(bands[band]) * (100 - percent) // (100 + percent)
-        blocks = differ + 1 + max(2, differ // 8)
+        blocks = differ + 1 + max(2, differ // 4)
         block = ((members >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
         cuts = np.searchsorted(block, np.arange(blocks + 1))
         parity = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(mix(members))])
         values = parity[cuts[1:]] ^ parity[cuts[:-1]]
         # Alike sets agree on at least this many blocks; with fewer empty ones, also on one that isn't.
         used = np.diff(cuts) > 0
-        if blocks - int(used.sum()) >= blocks - differ:
-            used[:] = True
+        need = blocks - differ - (blocks - int(used.sum()))
+        if need < 1:
+            used[:], need = True, blocks - differ
         place = np.flatnonzero(used)
-        keys.append(mix(values[place] ^ mix(place.astype(np.uint64) + (np.uint64(band) << np.uint64(40)))))
-    return np.concatenate(keys)
+        keys.append((mix(values[place] ^ mix(place.astype(np.uint64) + (np.uint64(band) << np.uint64(40)))), need))
+    return keys
+
+
+def _all_keys(bands: list[tuple[np.ndarray, int]]) -> np.ndarray:
+    return np.concatenate([keys for keys, _ in bands] or [np.zeros(0, np.uint64)])
 
 
 def _screen(members: np.ndarray) -> np.ndarray:
@@ -110,7 +115,7 @@ def _group_sets(table: pa.Table, length: int) -> tuple[np.ndarray, list[int], np
 
 
 def find_shared(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """One row per document; documents that share a sketch block with others have it in ``keys``.
+    """One row per document; documents that share enough sketch blocks with others have them in ``keys``.
 
     Of the documents of a group with equal sets only one has keys, named by
     the others in ``same_as``.
@@ -120,19 +125,20 @@ def find_shared(docs: DataFrame, length: int, percent: int) -> DataFrame:
 
     def ask(table: pa.Table) -> pa.Table:
         sets = _group_sets(table, length)[3]
-        keys = [block_keys(s, percent, bands) for s in sets.values()]
-        return meeting.asks(table[meeting.GROUP][0].as_py(), parts, np.unique(np.concatenate(keys or [np.zeros(0, np.uint64)])))
+        keys = [k for s in sets.values() for k in block_keys(s, percent, bands)]
+        return meeting.asks(table[meeting.GROUP][0].as_py(), parts, np.unique(_all_keys(keys)))
 
     def tell(table: pa.Table, answer: pa.Table) -> pa.Table:
         ids, sizes, same, sets = _group_sets(table, length) if len(table) else (np.zeros(0, np.int64), [], np.zeros(0, int), {})
         elsewhere = meeting.candidates(answer)
         own = {row: block_keys(s, percent, bands) for row, s in sets.items()}
-        distinct, held = np.unique(np.concatenate(list(own.values()) or [np.zeros(0, np.uint64)]), return_counts=True)
+        distinct, held = np.unique(_all_keys([k for keys in own.values() for k in keys]), return_counts=True)
         here, shared = distinct[held > 1], {}
-        for row, keys in own.items():
-            found = keys[meeting.among(keys, here) | meeting.among(meeting.stand_in(keys, parts), elsewhere)]
-            if len(found):
-                shared[row] = found.view(np.int64)
+        for row, by_band in own.items():
+            found = [(k[meeting.among(k, here) | meeting.among(meeting.stand_in(k, parts), elsewhere)], need) for k, need in by_band]
+            enough = [k for k, need in found if len(k) >= need]
+            if enough:
+                shared[row] = np.concatenate(enough).view(np.int64)
         rows = range(len(ids))
         return pa.table({
             "doc_id": table["doc_id"].cast(pa.int64()) if len(ids) else pa.array([], pa.int64()),
