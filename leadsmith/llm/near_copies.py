@@ -27,7 +27,7 @@ from leadsmith.llm.staging import staged
 from leadsmith.llm.words import Words, mix
 
 #: Longs of the short parity sketch that pairs are screened with.
-SCREEN = 8
+SCREEN = 16
 FOUND = ("doc_id long, n_shingles long, same_as long, keys array<long>, screen array<long>, members array<long>")
 
 
@@ -91,7 +91,7 @@ def _all_keys(bands: list[tuple[np.ndarray, int]]) -> np.ndarray:
 
 
 def _screen(members: np.ndarray) -> np.ndarray:
-    """One bit for each of 512 hash values: whether an odd number of elements have it."""
+    """One bit for each of 1,024 hash values: whether an odd number of elements have it."""
     odd = np.bincount((members & np.uint64(64 * SCREEN - 1)).astype(np.int64), minlength=64 * SCREEN) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
@@ -136,7 +136,8 @@ def find_shared(docs: DataFrame, length: int, percent: int) -> DataFrame:
         here, shared = distinct[held > 1], {}
         for row, by_band in own.items():
             found = [(k[meeting.among(k, here) | meeting.among(meeting.stand_in(k, parts), elsewhere)], need) for k, need in by_band]
-            enough = [k for k, need in found if len(k) >= need]
+            # Of n shared keys in one order, alike sets have a common one among the first n - need + 1.
+            enough = [np.sort(k)[:len(k) - need + 1] for k, need in found if len(k) >= need]
             if enough:
                 shared[row] = np.concatenate(enough).view(np.int64)
         rows = range(len(ids))
