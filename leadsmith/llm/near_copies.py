@@ -183,16 +183,20 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
         F.col("doc_id").alias("a"), "b"), "near-copies", narrow=True)
     blocks = staged(sets.join(alias.where("a = b").select(F.col("a").alias("doc_id")), "doc_id", "left_semi").select(
         "doc_id", "n_shingles", F.explode("keys").alias("key")), "near-copies", narrow=True)
-    # First each document with one other: the least of a block, of the blocks it is in the most common one.
-    pivots = blocks.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = blocks.join(pivots, "key").where("doc_id <> b").groupBy("doc_id", "b").count().groupBy("doc_id").agg(
-        F.max(F.struct("count", (-F.col("b")).alias("b"))).alias("best")).select(
-        F.col("doc_id").alias("a"), (-F.col("best.b")).alias("b"))
-    links = staged(_links(pairs, sets, percent).unionByName(alias.where("a <> b")), "near-copies", narrow=True)
+    # First each document with one of another group: of its blocks' least or greatest ones the most common.
+    links = staged(alias.where("a <> b"), "near-copies", narrow=True)
+    for choose in (F.min, F.max, None):
+        joined = components(links).withColumnRenamed("node", "doc_id")
+        placed = blocks.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        if choose is None:
+            break
+        pivots = placed.groupBy("key").agg(
+            choose(F.struct("component", "doc_id")).alias("p"), F.min("component").alias("low"), F.max("component").alias("high"),
+        ).where("low < high").select("key", F.col("p.component").alias("other"), F.col("p.doc_id").alias("b"))
+        pairs = placed.join(pivots, "key").where("component <> other").groupBy("doc_id", "b").count().groupBy("doc_id").agg(
+            F.max(F.struct("count", "b")).alias("best")).select(F.col("doc_id").alias("a"), F.col("best.b").alias("b"))
+        links = staged(links.unionByName(_links(pairs, sets, percent)), "near-copies", narrow=True)
     # Then whatever still shares a block with another group.
-    joined = components(links)
-    placed = blocks.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     left = staged(placed.join(mixed, "key", "left_semi").join(sets.select("doc_id", "screen"), "doc_id"), "near-copies", narrow=True)
     a, b = left.alias("a"), left.alias("b")
