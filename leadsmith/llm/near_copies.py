@@ -166,6 +166,17 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         _alike(common, F.size("set_a"), F.size("set_b"), percent)).select("a", "b")
 
 
+def _distinct_blocks(held: DataFrame) -> DataFrame:
+    """One key for each set of documents that hold the same ``blocks`` keys, without keys of one document.
+
+    Two long near copies share hundreds of blocks, all of which name the same pair.
+    """
+    holders = held.groupBy("key").agg(
+        F.count("*").alias("docs"), F.bit_xor(F.xxhash64("doc_id")).alias("h"), F.sum(F.hash("doc_id").cast("long")).alias("g"))
+    return holders.where("docs > 1").groupBy("docs", "h", "g").agg(
+        F.min("key").alias("key"), F.count("*").alias("blocks")).select("key", "blocks")
+
+
 def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
 
@@ -181,8 +192,9 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
     hashed = sets.select("doc_id", "n_shingles", F.xxhash64("members").alias("h"), F.hash("members").alias("g"))
     alias = staged(hashed.join(hashed.groupBy(*same).agg(F.min("doc_id").alias("b")), same).select(
         F.col("doc_id").alias("a"), "b"), "near-copies", narrow=True)
-    blocks = staged(sets.join(alias.where("a = b").select(F.col("a").alias("doc_id")), "doc_id", "left_semi").select(
-        "doc_id", "n_shingles", F.explode("keys").alias("key")), "near-copies", narrow=True)
+    held = sets.join(alias.where("a = b").select(F.col("a").alias("doc_id")), "doc_id", "left_semi").select(
+        "doc_id", "n_shingles", F.explode("keys").alias("key"))
+    blocks = staged(held.join(_distinct_blocks(held), "key"), "near-copies", narrow=True)
     # First each document with one of another group: of its blocks' least or greatest ones the most common.
     links = staged(alias.where("a <> b"), "near-copies", narrow=True)
     for choose in (F.min, F.max, None):
@@ -193,8 +205,8 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
         pivots = placed.groupBy("key").agg(
             choose(F.struct("component", "doc_id")).alias("p"), F.min("component").alias("low"), F.max("component").alias("high"),
         ).where("low < high").select("key", F.col("p.component").alias("other"), F.col("p.doc_id").alias("b"))
-        pairs = placed.join(pivots, "key").where("component <> other").groupBy("doc_id", "b").count().groupBy("doc_id").agg(
-            F.max(F.struct("count", "b")).alias("best")).select(F.col("doc_id").alias("a"), F.col("best.b").alias("b"))
+        pairs = placed.join(pivots, "key").where("component <> other").groupBy("doc_id", "b").agg(F.sum("blocks").alias("common")).groupBy("doc_id").agg(
+            F.max(F.struct("common", "b")).alias("best")).select(F.col("doc_id").alias("a"), F.col("best.b").alias("b"))
         links = staged(links.unionByName(_links(pairs, sets, percent)), "near-copies", narrow=True)
     # Then whatever still shares a block with another group.
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
