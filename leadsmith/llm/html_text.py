@@ -5,13 +5,15 @@ menus and lists of links have the opposite.  For every element the parser
 counts characters and tags, all and in links, and derives a link-adjusted
 density.  The element whose children have the highest densities in sum
 marks the main text; the lowest density on the way from it up to the body
-is the threshold below which link lists beside it are left out.  Parts that
-the page itself marks as something else (navigation, adverts, forms,
-comments and the like) never count.
+is the threshold that parts beside it must reach to belong to it.  An
+article or main element around it is taken as a whole, without lists of
+links.  Elements that hold something else (navigation, scripts and the like)
+never count, nor do forms and parts named like adverts or comments.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from math import e, log
@@ -36,6 +38,9 @@ SKIPPED = frozenset(
     "head title script style noscript template nav footer aside form button select textarea iframe object svg math "
     "canvas audio video dialog menu search".split())
 SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+#: Elements that mark the article of a page.
+MARKS = ("article", "main")
 #: Words in a class or id that mark a part as no article text.
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr "
@@ -54,6 +59,7 @@ class _Page(HTMLParser):
         self.chars, self.link_chars, self.below, self.links = [0], [0], [0], [0]
         self.open, self.skipping, self.linked = [0], 0, 0
         self.texts: list[tuple[int, str]] = []
+        self.breaks: Counter[int] = Counter()
 
     def _skipped(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
         if tag in SKIPPED:
@@ -89,6 +95,7 @@ class _Page(HTMLParser):
             self.texts.append((-1, ""))
         if tag in VOID:
             self.texts.append((self.open[-1], " "))
+            self.breaks[self.open[-1]] += tag == "br"
             return
         group = SIBLINGS.get(tag, ("p",) if tag in BLOCKS else ())
         for depth in range(len(self.open) - 1, 0, -1):
@@ -133,41 +140,83 @@ class _Page(HTMLParser):
         self.link_chars[node] += n if self.linked else 0
 
 
-def _main_range(page: _Page) -> tuple[int, int, list[tuple[int, int]]]:
-    """First and last element of the main text, and the ranges in it that are lists of links."""
-    page._close(0)
-    n = len(page.tags)
-    for node in range(n - 1, 0, -1):
-        parent = page.parents[node]
-        for counts in (page.chars, page.link_chars, page.below, page.links):
-            counts[parent] += counts[node]
-    body_links = page.link_chars[0] / max(page.chars[0], 1)
-
-    def density(node: int) -> float:
-        chars, linked = page.chars[node], page.link_chars[node]
+class _Totals:
+    """Counts of each element with all that is in it."""
+
+    def __init__(self, page: _Page):
+        counts = [list(c) for c in (page.chars, page.link_chars, page.below, page.links)]
+        for node in range(len(page.tags) - 1, 0, -1):
+            for c in counts:
+                c[page.parents[node]] += c[node]
+        self.chars, self.link_chars, self.below, self.links = counts
+        self.body_links = self.link_chars[0] / max(self.chars[0], 1)
+
+    def density(self, node: int) -> float:
+        chars, linked = self.chars[node], self.link_chars[node]
         if not chars:
             return 0.0
-        tags = max(page.below[node], 1)
-        base = log(chars * linked / max(chars - linked, 1) + body_links * chars + e)
-        return chars / tags * log(chars * tags / max(linked, 1) / max(page.links[node], 1) + 1) / log(base + 1)
+        tags = max(self.below[node], 1)
+        base = log(chars * linked / max(chars - linked, 1) + self.body_links * chars + e)
+        return chars / tags * log(chars * tags / max(linked, 1) / max(self.links[node], 1) + 1) / log(base + 1)
+
+    def linked(self, node: int) -> bool:
+        """Whether most of the text is in links."""
+        return 2 * self.link_chars[node] > self.chars[node]
 
-    densities, sums = [density(node) for node in range(n)], [0.0] * n
+
+def _main_elements(page: _Page) -> list[bool]:
+    """For each element whether its own text belongs to the main text."""
+    page._close(0)
+    n = len(page.tags)
+    sure = _Totals(page)
+    densities, sums = [sure.density(node) for node in range(n)], [0.0] * n
     for node in range(1, n):
         sums[page.parents[node]] += densities[node]
     node = max(range(n), key=lambda i: (sums[i], -i))
+    # A text with line breaks instead of paragraphs is one element among others.
+    node = next((i for i, k in page.breaks.items() if k > 1 and page.parents[i] == node and page.tags[i] != "p"
+                 and 2 * densities[i] > sums[node]), node)
     path = [node]
     while path[-1]:
         path.append(page.parents[path[-1]])
     threshold = min(densities[i] for i in path)
     # The page's own mark of its article holds headline and short paragraphs too.
-    top = next((i for i in reversed(path) if page.tags[i] in ("article", "main")), 0)
-    lists, skip = [], 0
-    for i in range(top + 1, page.ends[top]):
-        if i >= skip and i not in path and page.tags[i] in BLOCKS and densities[i] < threshold \
-                and 2 * page.link_chars[i] > page.chars[i]:
-            lists.append((i, page.ends[i]))
+    top = next((i for i in reversed(path) if page.tags[i] in MARKS), None)
+    kept = [False] * n
+
+    def put(node: int, value: bool) -> None:
+        kept[node:page.ends[node]] = [value] * (page.ends[node] - node)
+
+    put(node if top is None else top, True)
+    for inner, outer in zip(path, path[1:]) if top is None else ():
+        children, child = [], outer + 1
+        while child < page.ends[outer]:
+            children.append(child)
+            child = page.ends[child]
+        # Text between the parts, with the inline elements in it, is a part as well.
+        loose = [i for i in children if page.tags[i] not in BLOCKS and i != inner]
+        kept[outer] = page.chars[outer] + sum(sure.chars[i] for i in loose) >= max(threshold, 1)
+        follows = False
+        for child in reversed(children):
+            if child == inner:
+                follows = True
+                continue
+            if page.tags[child] in HEADINGS:
+                put(child, follows)  # a heading goes with what it is the heading of
+                continue
+            if page.tags[child] not in BLOCKS and not any(page.tags[i] in BLOCKS for i in range(child, page.ends[child])):
+                put(child, kept[outer])
+                continue
+            # One paragraph of running text is enough, whatever short ones are with it.
+            follows = any(densities[i] >= threshold and not sure.linked(i) or page.tags[i] in MARKS
+                          for i in range(child, page.ends[child]) if page.tags[i] in BLOCKS)
+            put(child, follows)
+    skip = 0
+    for i in range(n):
+        if i >= skip and kept[i] and i not in path and page.tags[i] in BLOCKS and densities[i] < threshold and sure.linked(i):
+            put(i, False)
             skip = page.ends[i]
-    return top, page.ends[top], lists
+    return kept
 
 
 def main_text(html: str | None) -> str:
@@ -181,13 +230,12 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html)
     page.close()
-    first, last, lists = _main_range(page)
-    left_out = {i for a, b in lists for i in range(a, b)}
+    kept = _main_elements(page)
     blocks: list[list[str]] = [[]]
     for node, text in page.texts:
         if node < 0:
             blocks.append([])
-        elif first <= node < last and node not in left_out:
+        elif kept[node]:
             blocks[-1].append(text)
     joined = (" ".join("".join(block).split()) for block in blocks if block)
     return "\n".join(block for block in joined if block)

@@ -89,6 +89,22 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+LONG = "A paragraph of the article tells its story at some length, as running text does, with clauses and commas."
+STORY = f"<p>{LONG}</p><p>{LONG} {LONG}</p><p>Short one.</p><p>{LONG}</p>"
+STORY_TEXT = f"{LONG}\n{LONG} {LONG}\nShort one.\n{LONG}"
+
+
+@pytest.mark.parametrize("html, text", [
+    (f"<div>Our terms have changed.</div><div><h1>Head</h1><div>{STORY}</div></div><div><div>Ann</div><div>Nice, thanks!</div></div>"
+     "<div>Copyright Example Ltd</div>", f"Head\n{STORY_TEXT}"),
+    (f"<div><section><h2>One</h2>{STORY}</section><section><h2>Two</h2><p>{LONG}</p></section></div><div>Imprint</div>",
+     f"One\n{STORY_TEXT}\nTwo\n{LONG}"),
+    (f"<div>Our terms have changed.</div><div>{LONG}<br>{LONG}<br>{LONG}</div><div>Imprint</div>", f"{LONG} {LONG} {LONG}"),
+])
+def test_main_text_of_pages_that_name_nothing(html, text):
+    assert html_text.main_text(html) == text
+
+
 def test_page_rows(spark):
     pages = spark.createDataFrame([(1, "u", f"<article>{ARTICLE}</article>", "x"), (2, None, None, "x")], "page_id long, url string, html string, text string")
     assert sorted(map(tuple, html_text.page_texts(pages).collect())) == [(1, "u", TEXT, len(TEXT)), (2, None, "", 0)]
