@@ -8,7 +8,8 @@ marks the main text; the lowest density on the way from it up to the body
 is the threshold that parts beside it must reach to belong to it.  An
 article or main element around it is taken as a whole, without lists of
 links.  Elements that hold something else (navigation, scripts and the like)
-never count, nor do forms and parts named like adverts or comments.
+never count.  Forms, and parts named like adverts or comments, don't count
+beside the main text; in it they go only if they also look the part.
 """
 
 from __future__ import annotations
@@ -35,13 +36,13 @@ SIBLINGS = {t: group for group in (("li",), ("dt", "dd"), ("tr",), ("td", "th"),
 CONTAINERS = frozenset("ul ol menu dl table select body html".split())
 #: Elements that hold no running text of a page.
 SKIPPED = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea iframe object svg math "
+    "head title script style noscript template nav footer aside button select textarea iframe object svg math "
     "canvas audio video dialog menu search".split())
-SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
+SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 #: Elements that mark the article of a page.
 MARKS = ("article", "main")
-#: Words in a class or id that mark a part as no article text.
+#: Words in a class or id that make it likely that a part is no article text.
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr "
     "notice notices disclaimer popup modal overlay sidebar menu menus nav navbar navigation breadcrumb breadcrumbs pagination pager "
@@ -59,12 +60,14 @@ class _Page(HTMLParser):
         self.chars, self.link_chars, self.below, self.links = [0], [0], [0], [0]
         self.open, self.skipping, self.linked = [0], 0, 0
         self.texts: list[tuple[int, str]] = []
+        #: Elements that are no article text by their name, unless their text says otherwise.
+        self.doubtful: list[int] = []
         self.breaks: Counter[int] = Counter()
 
     def _skipped(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
         if tag in SKIPPED:
             return True
-        inside = any(self.tags[i] in ("article", "main") for i in self.open)
+        inside = any(self.tags[i] in MARKS for i in self.open)
         if tag == "header" and not inside:
             return True
         if tag in ("html", "body", "article", "main"):
@@ -74,13 +77,25 @@ class _Page(HTMLParser):
                 return True
             if name == "role" and value in SKIPPED_ROLES:
                 return True
-            if name in ("class", "id") and value:
-                if any(part.lower() in SKIPPED_NAMES for part in _NAME_PARTS.findall(value)):
-                    return True
             if name == "style" and value and "display:none" in value.replace(" ", "").lower():
                 return True
         return False
 
+    def _doubtful(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+        if tag == "form":
+            return True
+        if tag in ("html", "body", *MARKS):
+            return False
+        for name, value in attributes:
+            if name == "role" and value == "form":
+                return True
+            if name == "class" and value or name == "id" and value and tag not in HEADINGS:
+                # Sections and headings are often named by their titles, of which one word says little.
+                whole = tag == "section" or tag in HEADINGS
+                if any(part.lower() in SKIPPED_NAMES for part in (value.split() if whole else _NAME_PARTS.findall(value))):
+                    return True
+        return False
+
     def _close(self, depth: int) -> None:
         """Close the open elements from ``depth`` on."""
         for node in reversed(self.open[depth:]):
@@ -112,6 +127,8 @@ class _Page(HTMLParser):
             counts.append(0)
         if not self.skipping and self._skipped(tag, attributes):
             self.skipping = node
+        elif not self.skipping and self._doubtful(tag, attributes):
+            self.doubtful.append(node)
         self.linked += tag == "a"
         self.below.append(int(not self.skipping))
         self.links.append(int(tag == "a" and not self.skipping))
@@ -141,10 +158,16 @@ class _Page(HTMLParser):
 
 
 class _Totals:
-    """Counts of each element with all that is in it."""
+    """Counts of each element with all that is in it, without the elements ``out``."""
 
-    def __init__(self, page: _Page):
+    def __init__(self, page: _Page, out: list[int]):
         counts = [list(c) for c in (page.chars, page.link_chars, page.below, page.links)]
+        end = 0
+        for node in out:
+            for i in range(max(node, end), page.ends[node]):
+                for c in counts:
+                    c[i] = 0
+            end = max(end, page.ends[node])
         for node in range(len(page.tags) - 1, 0, -1):
             for c in counts:
                 c[page.parents[node]] += c[node]
@@ -164,11 +187,28 @@ class _Totals:
         return 2 * self.link_chars[node] > self.chars[node]
 
 
+def _beside(page: _Page, found: _Totals, marked: list[int]) -> list[int]:
+    """The doubtful elements that aren't around the main text, as a form around a whole page is."""
+    if not page.doubtful:
+        return []
+    plain = [a - b for a, b in zip(found.chars, found.link_chars)]
+
+    def around(node: int) -> bool:
+        if any(node < m < page.ends[node] for m in marked):
+            return True
+        return 2 * plain[node] > plain[0] and (not marked or any(m < node < page.ends[m] for m in marked))
+
+    return [node for node in page.doubtful if not around(node)]
+
+
 def _main_elements(page: _Page) -> list[bool]:
     """For each element whether its own text belongs to the main text."""
     page._close(0)
     n = len(page.tags)
-    sure = _Totals(page)
+    marked = [i for i in range(n) if page.tags[i] in MARKS]
+    whole = _Totals(page, [])
+    doubtful = _beside(page, whole, marked)
+    sure = _Totals(page, doubtful) if doubtful else whole
     densities, sums = [sure.density(node) for node in range(n)], [0.0] * n
     for node in range(1, n):
         sums[page.parents[node]] += densities[node]
@@ -216,6 +256,10 @@ def _main_elements(page: _Page) -> list[bool]:
         if i >= skip and kept[i] and i not in path and page.tags[i] in BLOCKS and densities[i] < threshold and sure.linked(i):
             put(i, False)
             skip = page.ends[i]
+    scope = densities[node if top is None else top]
+    for i in doubtful:
+        if kept[i] and (whole.linked(i) or not any(2 * whole.density(j) >= scope for j in range(i, page.ends[i]) if page.tags[j] in BLOCKS)):
+            put(i, False)
     return kept
 
 

@@ -105,6 +105,18 @@ def test_main_text_of_pages_that_name_nothing(html, text):
     assert html_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    (f"<article>{STORY}<section id='related-work'><h2 id='social-history'>Social history</h2><p>{LONG}</p></section>"
+     "<section id='oatmeal-cookies'><ul><li>oats<li>flour</ul></section><div class='share-buttons'><a>Send</a></div></article>",
+     f"{STORY_TEXT}\nSocial history\n{LONG}\noats\nflour"),
+    (f"<article>{STORY}<div class='notice'><p>{LONG}</p></div></article>", f"{STORY_TEXT}\n{LONG}"),
+    (f"<form id=page><div>Buy now</div><div>{STORY}</div><div class=comments><p>{LONG}</p></div></form>", STORY_TEXT),
+    (f"<form><main>{STORY}</main></form>", STORY_TEXT),
+])
+def test_main_text_in_parts_with_telling_names(html, text):
+    assert html_text.main_text(html) == text
+
+
 def test_page_rows(spark):
     pages = spark.createDataFrame([(1, "u", f"<article>{ARTICLE}</article>", "x"), (2, None, None, "x")], "page_id long, url string, html string, text string")
     assert sorted(map(tuple, html_text.page_texts(pages).collect())) == [(1, "u", TEXT, len(TEXT)), (2, None, "", 0)]
