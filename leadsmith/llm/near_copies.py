@@ -97,7 +97,7 @@ def _screen(members: np.ndarray) -> np.ndarray:
 
 
 def _group_sets(table: pa.Table, length: int) -> tuple[np.ndarray, list[int], np.ndarray, dict[int, np.ndarray]]:
-    """Ids and set sizes of a group, the first row with the same set, and the distinct sets by that row."""
+    """Ids and set sizes of a group, the row of least id with the same set, and the distinct sets by that row."""
     ids = table["doc_id"].combine_chunks().cast(pa.int64())
     known = ids.is_valid().to_numpy(zero_copy_only=False)
     ids = ids.fill_null(0).to_numpy(zero_copy_only=False)
@@ -111,14 +111,17 @@ def _group_sets(table: pa.Table, length: int) -> tuple[np.ndarray, list[int], np
                 same[row] = own
                 if own == row:
                     sets[row] = members
-    return ids, sizes, same, sets
+    # Rows come in any order; of those with one set the last to be written here has the least id.
+    falling, least = np.argsort(ids, kind="stable")[::-1], np.arange(len(table))
+    least[same[falling]] = falling
+    return ids, sizes, least[same], {int(least[row]): members for row, members in sets.items()}
 
 
 def find_shared(docs: DataFrame, length: int, percent: int) -> DataFrame:
     """One row per document; documents that share enough sketch blocks with others have them in ``keys``.
 
-    Of the documents of a group with equal sets only one has keys, named by
-    the others in ``same_as``.
+    Of the documents of a group with equal sets only the one with the least id
+    has keys, and the others name it in ``same_as``.
     """
     bands = size_bands(percent)
     texts, parts = meeting.grouped(docs.select("doc_id", "text"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus import documents, empty, texts, words
-from leadsmith.llm import mixing, near_copies, repeats, sharding
+from leadsmith.llm import meeting, mixing, near_copies, repeats, sharding
 from leadsmith.llm.components import components
 
 
@@ -85,6 +85,13 @@ def test_near_copies_match_all_pairs(spark, length, percent):
     assert got == {d: (len(s), group[d]) for d, s in sets.items()}
 
 
+def test_near_copies_are_named_by_their_least_id_in_any_order(spark, monkeypatch):
+    monkeypatch.setattr(meeting, "grouped", lambda docs: (docs.withColumn(meeting.GROUP, F.lit(0)), 1))
+    rows = [(i, f"exact copy of text number {i % 2}", None, None) for i in range(9, 2, -1)]
+    found = near_copies.near_copies(documents(spark, rows).coalesce(1), 3, 90).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 4 - i % 2 for i in range(3, 10)}
+
+
 def test_near_copies_of_nothing(spark):
     assert near_copies.near_copies(empty(spark)).count() == 0
 
