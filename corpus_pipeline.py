@@ -27,10 +27,20 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies."""
-    groups = near_copies.near_copies(docs)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*COLUMNS)
+    """Keep one document, the one with the smallest id, of each group of near copies.
+
+    Of rows that share an id one stays.  Rows without an id are in no group.
+    """
+    groups = near_copies.near_copies(docs).where("doc_id is not null").groupBy("doc_id").agg(
+        F.max("component_id").alias("component_id"), F.count("*").alias("rows"))
+    listed = staged(groups.where("doc_id <> component_id or rows > 1"), "near-copies", narrow=True)
+    kept = docs.join(listed, "doc_id", "left_anti").select(*COLUMNS)
+    repeated = listed.where("doc_id = component_id")
+    if repeated.isEmpty():
+        return kept
+    # Only rows with a repeated id are gathered by it.
+    rows = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*COLUMNS)).alias("row"))
+    return kept.unionByName(rows.select("row.*"))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
