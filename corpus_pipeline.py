@@ -19,11 +19,15 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents without any letter and fill in missing languages."""
-    labelled = docs.select("doc_id", "text", "lang")
-    found = language.with_language(docs.select(*COLUMNS), language.train(labelled))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).withColumn(
-        "lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
+    """Leave out documents without any letter and fill in missing languages.
+
+    Where no document has a language there is nothing to learn from, and all stay without one.
+    """
+    model = language.train(docs.select("doc_id", "text", "lang"))
+    lettered = docs.where(language.has_letter(F.col("text"))).select(*COLUMNS)
+    if model is None:
+        return lettered
+    return language.with_language(lettered, model).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,3 +15,9 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
     # The last row is there twice.
     kept = corpus_pipeline.one_of_near_copies(spark, documents(spark, rows), "").collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, alone), (4, copied), (9, alone)]
+
+
+def test_documents_stay_where_none_has_a_language(spark):
+    rows = [(1, "some words", None, "s"), (2, "12 + 3", None, "s"), (3, None, None, "s"), (4, "more words", None, "s")]
+    kept = corpus_pipeline.known_language(spark, documents(spark, rows), "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(1, None), (4, None), (4, None)]
