@@ -60,7 +60,7 @@ def size_bands(percent: int, most: int = 1 << 40) -> np.ndarray:
 
 
 def block_keys(members: np.ndarray, percent: int, bands: np.ndarray) -> list[tuple[np.ndarray, int]]:
-    """Keys of a set's sketch blocks, and how many of them it shares with each set that is alike.
+    """Keys of a set's sketch blocks in parts; with each set that is alike, it shares as many keys of a part as is said there.
 
     The number of blocks depends on the band of the larger set, so a set near
     the top of its band has keys for the next band as well.
@@ -79,10 +79,13 @@ def block_keys(members: np.ndarray, percent: int, bands: np.ndarray) -> list[tup
         # Alike sets agree on at least this many blocks; with fewer empty ones, also on one that isn't.
         used = np.diff(cuts) > 0
         need = blocks - differ - (blocks - int(used.sum()))
+        parts = [(used, need)]
         if need < 1:
-            used[:], need = True, blocks - differ
-        place = np.flatnonzero(used)
-        keys.append((mix(values[place] ^ mix(place.astype(np.uint64) + (np.uint64(band) << np.uint64(40)))), need))
+            # One used block may be all that is shared with a set that has fewer empty ones; if none is, the empty ones are.
+            parts = [(used, 1), (~used, blocks - differ)]
+        for chosen, need in parts:
+            place = np.flatnonzero(chosen)
+            keys.append((mix(values[place] ^ mix(place.astype(np.uint64) + (np.uint64(band) << np.uint64(40)))), need))
     return keys
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,19 @@ def test_near_copies_are_named_by_their_least_id_in_any_order(spark, monkeypatch
     assert {r.doc_id: r.component_id for r in found} == {i: 4 - i % 2 for i in range(3, 10)}
 
 
+def test_alike_brief_sets_share_keys_that_both_keep():
+    rng, bands = np.random.default_rng(4), near_copies.size_bands(80)
+
+    def kept(own, other):
+        shared = np.concatenate([k for k, _ in other])
+        return {int(x) for k, need in own for x in np.sort(k[np.isin(k, shared)])[:max(np.isin(k, shared).sum() - need + 1, 0)]}
+
+    for n in rng.integers(4, 10, 4_000):
+        longer = rng.integers(0, 1 << 64, n, np.uint64)
+        a, b = (near_copies.block_keys(np.sort(s), 80, bands) for s in (longer, longer[:-1] if n > 4 else longer))
+        assert kept(a, b) & kept(b, a)
+
+
 def test_near_copies_of_nothing(spark):
     assert near_copies.near_copies(empty(spark)).count() == 0
 
