@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsmith.llm import fingerprints, html_text, language, mixing, near_copies, nearest, packing, repeats, sharding, tokens
+from leadsmith.llm import fingerprints, html_text, language, mixing, near_copies, nearest, packing, repeats, sharding, tokens, url_filter
 from leadsmith.llm.staging import staged
 from leadsmith.sources.tables import read_table
 
@@ -79,3 +79,16 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = fingerprints.edit_robustness(docs, fingerprints.entropy_ranks(docs))
     return found.withColumn("fingerprint", F.base64("fingerprint")).withColumn("edited_fingerprint", F.base64("edited_fingerprint"))
+
+
+#: All of .com is welcome but one section of a site, which its www host may have; two languages of .net are not.
+URL_RULES = [
+    url_filter.Rule("com", "/", "allow"), url_filter.Rule("example.com", "/en/", "block"),
+    url_filter.Rule("www.example.com", "/en/", "allow"), url_filter.Rule("net", "/es/", "block"),
+    url_filter.Rule("net", "/fr/", "block"),
+]
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page's address is allowed, by rules or by its host's standing in the link graph."""
+    return url_filter.judged(read_table(spark, data_dir, "pages"), URL_RULES)
