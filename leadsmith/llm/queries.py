@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsmith.llm import fingerprints, html_text, language, mixing, near_copies, nearest, packing, repeats, sharding, tokens, url_filter
+from leadsmith.llm import (
+    fingerprints, html_text, language, mixing, near_copies, nearest, packing, phrases, repeats, sharding, tokens, url_filter,
+)
 from leadsmith.llm.staging import staged
 from leadsmith.sources.tables import read_table
 
@@ -92,3 +94,8 @@ URL_RULES = [
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each web page's address is allowed, by rules or by its host's standing in the link graph."""
     return url_filter.judged(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def collocated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
