@@ -104,5 +104,5 @@ def float_text(d: Column) -> Column:
         mantissa, F.lit("e"), F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
         F.when(F.length(magnitude) < 2, F.concat(F.lit("0"), magnitude)).otherwise(magnitude),
     )
-    return F.when(d.isNull(), F.lit(None).cast("string")).when(
+    return F.when(d.isNull(), F.lit(None).cast("string")).when((d == 0) & chosen.startswith("-"), "-0.0").when(
         (exponent >= -4) & (exponent < 16), plain).otherwise(scientific)

@@ -24,6 +24,12 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, _STRIP, "")
 
 
+def utc_timestamp(text: Column) -> Column:
+    """ISO date and time as a timestamp, in UTC if it names no zone; NULL for other text."""
+    zoned = F.when(text.rlike("(Z|[+-][0-9]{2}:?[0-9]{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
+    return zoned.try_cast("timestamp")
+
+
 def first_token(c: Column) -> Column:
     """First white-space-separated token, or NULL when there is none."""
     tok = F.regexp_extract(c, _FIRST_TOKEN, 1)

@@ -40,6 +40,10 @@ VALUE = "_value"
 DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+# A whole number that may have more digits than a BIGINT.
+LONG_INTEGER = r"^-?[1-9][0-9]{18,}$"
+
+
 def distinct_elements(raw: DataFrame) -> DataFrame:
     """One row per ``(run_id, seq)``; repeated deliveries of an element collapse."""
     return raw.dropDuplicates(["run_id", "seq"])
@@ -128,9 +132,10 @@ def listed_texts(v: Column, record: Column) -> Column:
         kind = F.schema_of_variant(value)
         return (
             F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+            .when(written.rlike(LONG_INTEGER), written)
             .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"),
                   F.regexp_replace(written, r'("(?:[^"\\]|\\.)*")|[ \t\n\r]+', "$1"))
-            .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), J.float_text(F.try_variant_get(value, "$", "double")))
+            .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), J.float_text(written.cast("double")))
             .otherwise(F.try_variant_get(value, "$", "string"))
         )
 
@@ -144,7 +149,7 @@ def coerce_certifications(v: Column) -> Column:
 def fractional_number(v: Column, name: str, text: Column) -> Column:
     """The field as a double when it is a JSON number with a fraction or exponent, else NULL."""
     t = F.schema_of_variant(J.field(v, name))
-    fractional = t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
+    fractional = t.rlike(r"^DECIMAL\([0-9]+,[^0]") | t.isin("DOUBLE", "FLOAT")
     return F.when(text.rlike("^-?[0-9]") & fractional, F.try_variant_get(v, "$." + name, "double"))
 
 
@@ -211,7 +216,12 @@ def extract_fields(parsed: DataFrame) -> DataFrame:
         J.json_type(F.col("_f_certifications")).alias("_t_certifications"),
         # One shared spelling routine for all fields keeps the generated code small.
         F.transform("_numbers", J.float_text).alias("_spelled"),
-    ).withColumns({
+        # Parsed values lose the sign of zero and the last digits of very long integers; both are rare and read from the text.
+        F.when(F.exists("_numbers", lambda x: (x == 0) | (F.abs(x) >= 1e38)),
+               F.from_json("record", ", ".join(f"{n} string" for n in TEXT_FIELDS))).alias("_own"),
+    ).withColumn("_spelled", F.when(F.col("_own").isNull(), F.col("_spelled")).otherwise(F.zip_with(
+        "_spelled", F.array(*[F.col("_own")[n] for n in TEXT_FIELDS]), lambda spelled, own: F.when(spelled.isNull(), spelled)
+        .when(own.rlike(LONG_INTEGER), own).when(own.startswith("-") & (spelled == "0.0"), "-0.0").otherwise(spelled)))).withColumns({
         "_raw_" + name: F.coalesce(F.col("_spelled")[i], F.col("_raw_" + name))
         for i, name in enumerate(TEXT_FIELDS)
     })

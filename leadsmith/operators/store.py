@@ -195,7 +195,7 @@ def list_contractors(contractors: DataFrame, cert_links: DataFrame, certs: DataF
         page = rows.orderBy(*listing_order()).limit(limit).withColumn(
             "position", F.row_number().over(Window.orderBy(*listing_order())).cast("long"))
     else:
-        page = _positioned(rows).filter(F.col("position") > offset)
+        page = positioned(rows, listing_order()).filter(F.col("position") > offset)
         if limit is not None:
             page = page.filter(F.col("position") <= offset + limit)
     shared_root(rows.sparkSession)
@@ -209,19 +209,17 @@ def list_contractors(contractors: DataFrame, cert_links: DataFrame, certs: DataF
     )
 
 
-def _positioned(rows: DataFrame) -> DataFrame:
-    """Every row with its 1-based position in listing order, without a one-task window.
+def positioned(rows: DataFrame, order: list[Column]) -> DataFrame:
+    """Every row with its 1-based ``position`` in an order, without a one-task window.
 
-    Rows are range-partitioned and sorted by the listing order, then
+    Rows are range-partitioned and sorted by the order, then
     checkpointed, so that both reads behind the numbering (partition
     counts and rows) see the same partitions; rows are numbered inside
     each partition and shifted by the counts of the partitions before them.
     """
     shared_root(rows.sparkSession)  # makes sure a checkpoint folder is set
-    sorted_rows = rows.orderBy(*listing_order()).checkpoint()
-    return with_dense_index(sorted_rows, listing_order()).withColumn(
-        "position", F.col("_n") + 1
-    ).drop("_n")
+    sorted_rows = rows.orderBy(*order).checkpoint()
+    return with_dense_index(sorted_rows, order).withColumn("position", F.col("_n") + 1).drop("_n")
 
 
 # --- statistics -------------------------------------------------------------
@@ -286,6 +284,37 @@ def prospect_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         F.col("change").isNotNull())
 
 
+def delisted(contractors: DataFrame, listed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Contractors that some run listed, but the newest run of no search does.
+
+    ``listed`` has distinct ``run_id, id``; ``runs`` has ``run_id, zip_code,
+    distance, scraped_at``.  A search is a ZIP code and distance; runs that
+    listed nothing don't count.  ``missed_runs`` counts the runs since a
+    contractor's last one, of the searches that ever listed it.
+
+    Runs are numbered within their search, over one row per run.  How many
+    came after a given run is looked up once for each search and last run,
+    not for each contractor.
+    """
+    search = ["zip_code", "distance"]
+    # A run without a time comes before all others.
+    when = F.struct(F.coalesce(F.unix_micros("scraped_at"), F.lit(-2**63).cast("long")).alias("at"), "run_id")
+    counted = runs.join(listed.select("run_id").distinct(), "run_id", "left_semi").select("run_id", *search, "scraped_at", when.alias("when"))
+    newest = counted.groupBy(*search).agg(F.max("when").alias("when")).select("when.run_id").distinct().withColumn("newest", F.lit(True))
+    seen = listed.join(contractors.select("id"), "id", "left_semi").join(counted, "run_id").join(newest, "run_id", "left")
+    gone = seen.groupBy("id").agg(F.max("when").alias("last"), F.max("newest").alias("newest")).where("newest is null").select("id", "last")
+    of_search = seen.select("id", *search).distinct().join(gone, "id")
+    # The last runs stand among the runs of each search, each before the run of the same time; runs from the end up to there came later.
+    asked = of_search.select(*search, F.col("last").alias("when")).distinct().withColumn("run", F.lit(0))
+    later = Window.partitionBy(*search).orderBy(F.desc("when"), "run").rowsBetween(Window.unboundedPreceding, -1)
+    missed = counted.select(*search, "when", F.lit(1).alias("run")).unionByName(asked).withColumn(
+        "missed", F.coalesce(F.sum("run").over(later), F.lit(0))).where("run = 0").select(*search, F.col("when").alias("last"), "missed")
+    totals = of_search.join(missed, [*search, "last"]).groupBy("id", "last").agg(F.sum("missed").cast("long").alias("missed_runs"))
+    times = counted.select(F.col("run_id").alias("last_run_id"), F.col("scraped_at").alias("last_listed_at"))
+    return totals.withColumn("last_run_id", F.col("last.run_id")).join(times, "last_run_id").join(
+        contractors.select("id", "name"), "id").select("id", "name", "last_run_id", "last_listed_at", "missed_runs")
+
+
 def zip_summary(contractors: DataFrame, insights: DataFrame) -> DataFrame:
     """Per ZIP code: contractors, prospects, mean rating and insight count.
 

@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from leadsmith.functions.keys import next_id, with_dense_index
 from leadsmith.functions.rows import keep_where
+from leadsmith.operators import envelopes as V
 from leadsmith.operators import inference as M
 from leadsmith.operators import insights as I
 from leadsmith.operators import store as S
 from leadsmith.plans.common import AS_OF, output_root, run_time, sub
+from leadsmith.plans.envelopes import saved_elements
 from leadsmith.sources import store
 from leadsmith.sources.tables import read_table
 
@@ -68,27 +70,27 @@ def recommended_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.child_rows(accepted_candidates(spark, data_dir), "_products", "product")
 
 
-def run_insight_import(spark: SparkSession, responses: DataFrame, root: str, base_insights: DataFrame,
-                       run_ts, batches: DataFrame | None = None) -> tuple[str, DataFrame]:
-    """Append accepted briefs to the insight tables below ``root``; rejects are kept.
+def import_candidates(spark: SparkSession, judged: DataFrame, root: str, base_insights: DataFrame, run_ts,
+                      keys: tuple[str, ...] = ("response_id",), batches: DataFrame | None = None) -> tuple[str, DataFrame]:
+    """Append the candidates without a ``reason`` to the insight tables below ``root``; the others are kept.
 
     New insight ids continue after the largest id in ``base_insights`` and
     in earlier imports below ``root``.  ``batches`` (a ``batch_id``
     column) is published with the rows, in the same version, as the
     answer batches this import covers.  Returns the published version and
-    the accepted rows (with ``response_id``).
+    the accepted rows with their ``keys`` and lists.
     """
     version = store.new_version()
     # Candidates are parsed once and written; rejects and ids are taken from the written rows.
     judged_path = sub(root, "staging", version, "candidates")
-    judged_candidates(responses).write.mode("overwrite").parquet(judged_path)
+    judged.write.mode("overwrite").parquet(judged_path)
     judged = spark.read.parquet(judged_path)
     judged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
         sub(root, "rejects", "version=" + version))
     earlier = store.read_appended(spark, root, "insights", S.TABLE_SCHEMAS["insights"])
     existing = base_insights.select("id").unionByName(earlier.select("id"))
-    accepted = with_dense_index(judged.filter(F.col("reason").isNull()), ["response_id"])
-    rows = I.insight_rows(accepted, next_id(existing), run_ts)
+    accepted = with_dense_index(judged.filter(F.col("reason").isNull()), list(keys))
+    rows = I.insight_rows(accepted, next_id(existing), run_ts, keys)
     staged_path = sub(root, "staging", version, "accepted")
     rows.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
@@ -100,7 +102,14 @@ def run_insight_import(spark: SparkSession, responses: DataFrame, root: str, bas
                                   "generated_at"),
         **({"imported_batches": batches} if batches is not None else {}),
     }, version=version)
-    return version, staged.drop("_points", "_products")
+    return version, staged
+
+
+def run_insight_import(spark: SparkSession, responses: DataFrame, root: str, base_insights: DataFrame,
+                       run_ts, batches: DataFrame | None = None) -> tuple[str, DataFrame]:
+    """Import the briefs of model answers (see :func:`import_candidates`)."""
+    version, accepted = import_candidates(spark, judged_candidates(responses), root, base_insights, run_ts, batches=batches)
+    return version, accepted.drop("_points", "_products")
 
 
 def import_insights(spark: SparkSession, data_dir: str, run_ts: str | None = AS_OF,
@@ -113,6 +122,30 @@ def import_insights(spark: SparkSession, data_dir: str, run_ts: str | None = AS_
     return accepted
 
 
+def import_saved_insights(spark: SparkSession, data_dir: str, run_ts: str | None = AS_OF, out: str | None = None) -> DataFrame:
+    """Append the valid briefs of saved insight files to the insight tables.
+
+    Each brief is judged alone; the rejected ones are kept with their reason
+    and text, and files that aren't valid JSON in ``rejected_files``.
+    """
+    root = output_root(spark, "saved_insights", out)
+    parsed = saved_elements(spark, data_dir, "insights", root)
+    _, accepted = import_candidates(spark, V.insight_candidates(parsed), root, read_table(spark, data_dir, "insights"),
+                                    run_time(run_ts), keys=("file_id", "seq"))
+    return accepted.select("file_id", "seq", "id", "contractor_id", "summary", F.col("_points").alias("selling_points"),
+                           F.col("_products").alias("recommended_products"), "engagement_strategy", "contact_priority", "generated_at")
+
+
+def outreach_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prospect with its contact details and newest brief, the most urgent first."""
+    briefs = I.newest_briefs(_responses(spark, data_dir)).drop("requested_at", "briefs").withColumnRenamed("contractor_id", "id")
+    prospects = read_table(spark, data_dir, "contractors").filter("high_value_prospect").select(
+        "id", "name", "phone", "website", "city", "state", "rating", "data_quality_score")
+    return S.positioned(prospects.join(briefs, "id", "left"), [*I.outreach_order(), *S.listing_order()]).select(
+        "position", "id", "name", "phone", "website", "city", "state", "rating", "response_id", "contact_priority", "summary",
+        "selling_points", "recommended_products", "engagement_strategy")
+
+
 # --- prompts and calls ------------------------------------------------------------
 
 def prompt_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,24 +199,28 @@ DRY_RUN_POLICY = M.CallPolicy(pause_seconds=0.0, min_wait_seconds=0.0, max_wait_
 
 
 def write_answers(spark: SparkSession, prompts: DataFrame, root: str, client_factory: Callable,
-                  policy: M.CallPolicy, partitions: int | None, per_round: int = PROMPTS_PER_ROUND) -> DataFrame:
+                  policy: M.CallPolicy, partitions: int | None, per_round: int = PROMPTS_PER_ROUND,
+                  after_round: Callable[[], None] | None = None) -> DataFrame:
     """Call the model for every prompt and append the answers to ``<root>/responses``.
 
     The prompts are stored once and answered in rounds of about
-    ``PROMPTS_PER_ROUND``.  A round's answers are stored when it ends, so a
-    job that fails loses one round at most; the returned frame reads back
-    only the answers of this call.
+    ``PROMPTS_PER_ROUND``.  A round's answers are stored when it ends, under a
+    ``batch_id`` of their own, and ``after_round`` is called; so a job that
+    fails loses one round at most.  The returned frame reads back only the
+    answers of this call.
     """
-    batch_id = store.new_version()
-    stored = sub(root, "prompts", batch_id)
+    job = store.new_version()
+    stored = sub(root, "prompts", job)
     prompts.write.parquet(stored)
     prompts = spark.read.schema(prompts.schema).parquet(stored)
     rounds = max(1, -(-prompts.count() // per_round))
     for i in range(rounds):
         own = prompts.filter(F.pmod(F.xxhash64("id"), F.lit(rounds)) == i)
-        answers = M.call_model(own, client_factory, policy, partitions).withColumn("batch_id", F.lit(batch_id))
+        answers = M.call_model(own, client_factory, policy, partitions).withColumn("batch_id", F.lit(f"{job}-{i:06d}"))
         answers.write.mode("append").partitionBy("batch_id").parquet(sub(root, "responses"))
-    return spark.read.parquet(sub(root, "responses")).filter(F.col("batch_id") == batch_id)
+        if after_round:
+            after_round()
+    return spark.read.parquet(sub(root, "responses")).filter(F.col("batch_id").startswith(job))
 
 
 def batch_inference(spark: SparkSession, data_dir: str, client_factory: Callable = M.DryRunClient,
@@ -208,33 +245,46 @@ def generate_insights(spark: SparkSession, data_dir: str, client_factory: Callab
 
     Renders prompts and skips contractors answered in ``model_responses``
     or, for the same prompt, by an earlier run below ``out``; calls the
-    model for the rest and stores the answers; then parses and imports
-    every stored answer batch not imported yet.  A run stopped at any
-    point resumes with the same ``out`` without calling the model again
-    for a stored answer or importing a batch twice.  Returns the insight
-    rows imported by this run.
+    model for the rest.  After each round its answers are stored and their
+    briefs imported, so a run stopped at any point leaves the briefs of the
+    rounds before, and resumes with the same ``out`` without calling the
+    model again for a stored answer or importing one twice.  Returns the
+    insight rows imported by this run.
     """
     root = output_root(spark, "generate_insights", out)
+    insight_root = sub(root, "store")
+    before = store.read_appended(spark, insight_root, "insights", S.TABLE_SCHEMAS["insights"]).agg(F.max("id")).first()[0]
     pending = unanswered(read_table(spark, data_dir, "contractors"), _responses(spark, data_dir))
     prompts = I.render_prompt(prompt_fields(spark, data_dir)).join(pending, "id", "left_semi")
     earlier = stored_answers(spark, root)
     if earlier is not None:
+        # Briefs of answers that an earlier run stored but did not get to import.
+        import_stored_answers(spark, root, read_table(spark, data_dir, "insights"), run_time(run_ts))
         done = earlier.filter(I.usable(F.col("error"), F.col("response"))).select(
             F.col("contractor_id").alias("id"), "prompt_hash").distinct()
         prompts = prompts.join(done, ["id", "prompt_hash"], "left_anti")
-    write_answers(spark, prompts, root, client_factory, policy, partitions, per_round)
+    write_answers(spark, prompts, root, client_factory, policy, partitions, per_round, lambda: import_stored_answers(
+        spark, root, read_table(spark, data_dir, "insights"), run_time(run_ts)))
+    imported = store.read_appended(spark, insight_root, "insights", S.TABLE_SCHEMAS["insights"])
+    return imported.filter(F.col("id") > F.lit(before if before is not None else -1))
+
+
+def import_stored_answers(spark: SparkSession, root: str, base_insights: DataFrame, run_ts) -> None:
+    """Import the briefs of every stored answer batch below ``root`` that is not imported yet, exactly once.
+
+    A batch is named as imported by the same store version that publishes its briefs.
+    """
     insight_root = sub(root, "store")
     imported = store.read_appended(spark, insight_root, "imported_batches", "batch_id string")
     fresh = stored_answers(spark, root).join(imported, "batch_id", "left_anti")
+    batches = fresh.select("batch_id").distinct()
+    if batches.isEmpty():
+        return
     as_responses = fresh.select(
         F.xxhash64("contractor_id", "prompt_hash", "batch_id").alias("response_id"),
         "contractor_id", "response", "error", "batch_id",
     )
-    _, accepted = run_insight_import(
-        spark, as_responses, insight_root, read_table(spark, data_dir, "insights"), run_time(run_ts),
-        batches=fresh.select("batch_id").distinct(),
-    )
-    return accepted
+    run_insight_import(spark, as_responses, insight_root, base_insights, run_ts, batches=batches)
 
 
 def archive_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadsmith.functions.text import strip_ws
+from leadsmith.functions.text import strip_ws, utc_timestamp
 from leadsmith.operators import enrich as E
 from leadsmith.operators import records as R
 from leadsmith.plans.common import AS_OF, output_root, run_time, sub
@@ -274,14 +274,17 @@ def top_k_prospects(processed: DataFrame, k: int = 100) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def run_times(runs: DataFrame) -> DataFrame:
+    """The scrape runs with ``scraped_at``, their start as a timestamp."""
+    return runs.withColumn("scraped_at", utc_timestamp(F.col("scrape_date")))
+
+
 def rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contractor's rating in every crawl run that listed it, and whether its latest rating fell."""
     cleaned = R.clean_records(raw_listings(spark, data_dir), run_time(AS_OF))
     rated = cleaned.groupBy("id", "run_id").agg(F.max_by(
         "rating", F.when(F.col("rating").isNotNull(), F.struct("data_quality_score", -F.col("seq")))).alias("rating"))
-    date = F.col("scrape_date")
-    zoned = F.when(date.rlike("(Z|[+-][0-9]{2}:?[0-9]{2})$"), date).otherwise(F.concat(date, F.lit("Z")))
-    runs = read_table(spark, data_dir, "scrape_runs").select("run_id", zoned.try_cast("timestamp").alias("scraped_at"))
+    runs = run_times(read_table(spark, data_dir, "scrape_runs")).select("run_id", "scraped_at")
     order = Window.partitionBy("id").orderBy(F.asc_nulls_first("scraped_at"), "run_id")
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

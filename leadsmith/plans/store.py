@@ -20,9 +20,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadsmith.operators import envelopes as V
 from leadsmith.operators import store as S
 from leadsmith.plans.common import AS_OF, output_root, run_time, sub
-from leadsmith.plans.listings import processed_rows
+from leadsmith.plans.envelopes import saved_elements
+from leadsmith.plans.listings import clean_rows, processed_rows, run_times
 from leadsmith.sources import store
 from leadsmith.sources.tables import read_table
 
@@ -122,6 +124,44 @@ def import_contractors(spark: SparkSession, data_dir: str, run_ts: str | None =
     return spark.createDataFrame([(run.imported,)], "imported long")
 
 
+def import_saved_contractors(spark: SparkSession, data_dir: str, run_ts: str | None = AS_OF,
+                             out: str | None = None) -> DataFrame:
+    """Load saved processed files into the store of ``data_dir``; one row per contractor loaded.
+
+    A file with a record that the store can't take loads nothing and is named
+    in ``rejected_files``, with the first such record and the reason.  The
+    others load as if one after the other by ``file_id``: a contractor's last
+    record sets all data columns, and its last non-empty list of
+    certifications or services replaces the old links.  All of them are
+    published as one store version.
+    """
+    root = output_root(spark, "saved_contractors", out)
+    V.processed_records(saved_elements(spark, data_dir, "processed", root)).write.mode("overwrite").parquet(sub(root, "records"))
+    records = spark.read.parquet(sub(root, "records"))
+    V.file_problems(records).withColumnRenamed("run_id", "file_id").write.mode("overwrite").parquet(sub(root, "rejected_files"))
+    rejected = spark.read.parquet(sub(root, "rejected_files")).select(F.col("file_id").alias("run_id"))
+    batch = records.drop("problem").filter("id <> ''").join(rejected, "run_id", "left_anti")
+    run = load_batch(spark, batch, root, data_dir, run_time(run_ts))
+    loaded = S.loadable(batch).select("id", F.col("run_id").alias("file_id"), "seq")
+    before = read_table(spark, data_dir, "contractors").select("id", F.lit(False).alias("is_new"))
+    rows = run.table(spark, "contractors").join(loaded, "id").join(before, "id", "left")
+    for links, dim, key, name in (("contractor_certifications", "certifications", "certification_id", "certifications"),
+                                  ("contractor_services", "services", "service_id", "services")):
+        own = run.table(spark, links).join(loaded.select(F.col("id").alias("contractor_id")), "contractor_id", "left_semi")
+        rows = rows.join(S.nest_names(loaded, own, run.table(spark, dim), key, name), "id")
+    return rows.select(
+        "id", "file_id", "seq", F.coalesce("is_new", F.lit(True)).alias("is_new"), "name", "rating", "address", "phone", "certifications",
+        "description", "website", "source", "zip_code", "city", "state", "processed_date", "data_quality_score", "years_in_business",
+        "estimated_size", "services", "high_value_prospect")
+
+
+def delisted_contractors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored contractors that directory searches listed once, but the newest run of no search does."""
+    listed = clean_rows(spark, data_dir).select("run_id", "id").distinct()
+    runs = run_times(read_table(spark, data_dir, "scrape_runs").filter("error is null"))
+    return S.delisted(read_table(spark, data_dir, "contractors"), listed, runs)
+
+
 def upsert_contractors(spark: SparkSession, data_dir: str, run_ts: str | None = AS_OF,
                        out: str | None = None) -> DataFrame:
     run = _import(spark, data_dir, "upsert_contractors", run_ts, out)

@@ -25,7 +25,7 @@ def read_envelope_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
     A JSON document is parsed as a whole, so each file is one task; many
     files, not one large file, give parallelism.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("value").alias("body"), F.col("_metadata.file_path").alias("file_name"),
     )
     return files.select(
@@ -37,17 +37,21 @@ def read_envelope_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
 def write_envelopes(df: DataFrame, path: str, metadata: Mapping[str, object]) -> None:
     """Write ``df`` as envelope files: each partition becomes ``{"data": [rows], "metadata": ...}``.
 
-    Rows are rendered to JSON by Spark (``to_json``); each task only
-    concatenates its own rendered rows into one document.
+    Rows are rendered to JSON by Spark (``to_json``).  Each becomes a line of
+    its partition's file, between a first line that opens the document and a
+    last one that closes it, so no task holds more than a batch of rows.
     """
     meta = json.dumps(dict(metadata), default=str)
     rendered = df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
 
     def wrap(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = []
+        before = '{"data": [\n'
         for pdf in batches:
-            parts.extend(pdf["row"].tolist())
-        if parts:
-            yield pd.DataFrame({"value": ['{"data": [' + ", ".join(parts) + '], "metadata": ' + meta + "}"]})
+            for i in range(0, len(pdf), 1000):
+                rows = pdf["row"].iloc[i:i + 1000]
+                yield pd.DataFrame({"value": [before + ",\n".join(rows)]})
+                before = ","
+        if before == ",":
+            yield pd.DataFrame({"value": ['], "metadata": ' + meta + "}"]})
 
     rendered.mapInPandas(wrap, "value string").write.mode("overwrite").text(path)

@@ -1,19 +1,20 @@
 """Keeping the contractor table current from a stream of raw listing files.
 
 New raw listing files land in a folder; a Structured Streaming query
-picks them up and, per micro-batch, folds every crawl run they contain
-into the contractor table:
+picks them up and, per micro-batch:
 
-1. clean the elements and keep the best record per ``(run_id, id)``
+1. cleans the elements and keeps the best record per ``(run_id, id)``
    (a run is deduplicated on its own, never against other runs),
-2. enrich it and drop rows the store cannot hold (no name, or a NULL list
-   element); malformed elements and dropped rows are quarantined,
-3. per id append the row of the highest run to the table of changes.
-
-Readers take an id's change of the highest run.  The result is therefore
-the same as applying the runs one at a time in ascending ``run_id`` order,
-whatever the micro-batch boundaries are, and a micro-batch writes its own
-rows only, however large the contractor table is.  Each micro-batch
+2. enriches it and marks rows the store cannot hold (no name, or a NULL
+   list element); malformed elements and marked rows are quarantined,
+3. appends these rows to the table of changes.
+
+Readers take the best record of each run and id, whichever micro-batch it
+came with, and of those that the store can hold the one of the highest run.
+The result is therefore the same as applying whole runs one at a time in
+ascending ``run_id`` order, even if a run's files arrive in several
+micro-batches, and a micro-batch writes its own rows only, however large the
+contractor table is.  Each micro-batch
 publishes one version named after its batch id; a batch whose
 version already exists (the query stopped after publishing but before
 committing its offsets) is skipped on restart.  Spark's checkpoint keeps
@@ -35,26 +36,20 @@ from leadsmith.sources.tables import spread
 
 RAW_SCHEMA = "run_id bigint, seq bigint, record string"
 CHANGES = "contractor_changes"
-CHANGES_SCHEMA = S.TABLE_SCHEMAS["contractors"] + ", run_id bigint"
+CHANGES_SCHEMA = S.TABLE_SCHEMAS["contractors"].replace(" not null", "") + ", run_id bigint, seq bigint, loadable boolean"
 APPLIED_RUNS = "applied_runs"
 
 
 def best_per_run(raw: DataFrame, run_ts) -> tuple[DataFrame, DataFrame]:
-    """(loadable best row per (run_id, id), quarantined rows with a reason)."""
+    """(best row per (run_id, id) with ``reason``, quarantined rows with a reason)."""
     parsed = R.with_parsed(raw)
     cleaned = R.clean(parsed, run_ts)
     w = Window.partitionBy("run_id", "id").orderBy(F.desc("data_quality_score"), "seq")
     best = cleaned.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-    good, bad = S.split_batch(E.enrich(best))
+    judged = S.split_reason(E.enrich(best))
     rejects = R.rejects(parsed).withColumnRenamed("record", "detail").unionByName(
-        bad.select("run_id", "seq", F.col("id").alias("detail"), "reason"))
-    return good, rejects
-
-
-def latest_run_rows(good: DataFrame) -> DataFrame:
-    """Per id, the row of the highest run (partial WindowGroupLimit before the exchange)."""
-    w = Window.partitionBy("id").orderBy(F.desc("run_id"))
-    return good.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+        judged.filter("reason is not null").select("run_id", "seq", F.col("id").alias("detail"), "reason"))
+    return judged, rejects
 
 
 class ListingUpserts:
@@ -70,10 +65,10 @@ class ListingUpserts:
             return
         run_ts = F.current_timestamp()
         batch = spread(batch)
-        good, rejects = best_per_run(batch, run_ts)
+        best, rejects = best_per_run(batch, run_ts)
         rejects.write.mode("overwrite").parquet(os.path.join(self.root, "quarantine", "version=" + version))
-        changes = latest_run_rows(good).select(
-            "id", *S.DATA_COLUMNS, run_ts.alias("created_at"), run_ts.alias("updated_at"), "run_id")
+        changes = best.select("id", *S.DATA_COLUMNS, run_ts.alias("created_at"), run_ts.alias("updated_at"), "run_id", "seq",
+                              F.col("reason").isNull().alias("loadable"))
         # The runs folded in by this version, published with the table they changed.
         applied = batch.select("run_id").distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
         store.publish(spark, self.root, {CHANGES: changes, APPLIED_RUNS: applied}, version=version)
@@ -98,9 +93,11 @@ def start(spark: SparkSession, source: str, root: str, files_per_trigger: int |
 def current_table(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
     """The contractor table: ``base``, where given, with the newest change of each id."""
     changes = store.read_appended(spark, root, CHANGES, CHANGES_SCHEMA)
-    newest = changes.groupBy("id").agg(
-        F.max_by(F.struct(*S.DATA_COLUMNS, "updated_at"), F.struct("run_id", "updated_at")).alias("_new"),
-        F.min("created_at").alias("_since"))
+    # A run's best record may be one that the store can't hold; an earlier run's then stays.
+    best = changes.groupBy("id", "run_id").agg(
+        F.max_by(F.struct(*S.DATA_COLUMNS, "updated_at", "loadable"), F.struct("data_quality_score", -F.col("seq"))).alias("_new"),
+        F.min("created_at").alias("_since")).where("_new.loadable")
+    newest = best.groupBy("id").agg(F.max_by("_new", "run_id").alias("_new"), F.min("_since").alias("_since"))
     if base is None:
         base = spark.createDataFrame([], S.TABLE_SCHEMAS["contractors"])
     changed = F.col("_new").isNotNull()
