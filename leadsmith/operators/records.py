@@ -147,9 +147,9 @@ def coerce_certifications(v: Column) -> Column:
 
 
 def fractional_number(v: Column, name: str, text: Column) -> Column:
-    """The field as a double when it is a JSON number with a fraction or exponent, else NULL."""
+    """The field as a double when it is a JSON number with a fraction or exponent, or beyond BIGINT; else NULL."""
     t = F.schema_of_variant(J.field(v, name))
-    fractional = t.rlike(r"^DECIMAL\([0-9]+,[^0]") | t.isin("DOUBLE", "FLOAT")
+    fractional = t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
     return F.when(text.rlike("^-?[0-9]") & fractional, F.try_variant_get(v, "$." + name, "double"))
 
 
@@ -216,8 +216,8 @@ def extract_fields(parsed: DataFrame) -> DataFrame:
         J.json_type(F.col("_f_certifications")).alias("_t_certifications"),
         # One shared spelling routine for all fields keeps the generated code small.
         F.transform("_numbers", J.float_text).alias("_spelled"),
-        # Parsed values lose the sign of zero and the last digits of very long integers; both are rare and read from the text.
-        F.when(F.exists("_numbers", lambda x: (x == 0) | (F.abs(x) >= 1e38)),
+        # Doubles lose the digits of long integers, and parsed values the sign of zero; both are rare and read from the text.
+        F.when(F.exists("_numbers", lambda x: (x == 0) | (F.abs(x) >= 2.0**63)),
                F.from_json("record", ", ".join(f"{n} string" for n in TEXT_FIELDS))).alias("_own"),
     ).withColumn("_spelled", F.when(F.col("_own").isNull(), F.col("_spelled")).otherwise(F.zip_with(
         "_spelled", F.array(*[F.col("_own")[n] for n in TEXT_FIELDS]), lambda spelled, own: F.when(spelled.isNull(), spelled)

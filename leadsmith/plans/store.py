@@ -155,9 +155,14 @@ def import_saved_contractors(spark: SparkSession, data_dir: str, run_ts: str | N
         "estimated_size", "services", "high_value_prospect")
 
 
-def delisted_contractors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored contractors that directory searches listed once, but the newest run of no search does."""
-    listed = clean_rows(spark, data_dir).select("run_id", "id").distinct()
+def delisted_contractors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stored contractors that directory searches listed once, but the newest run of no search does.
+
+    Who was listed in which run is written once, to ``listed``, as several steps read it.
+    """
+    path = sub(output_root(spark, "delisted_contractors", out), "listed")
+    clean_rows(spark, data_dir).select("run_id", "id").distinct().write.mode("overwrite").parquet(path)
+    listed = spark.read.parquet(path)
     runs = run_times(read_table(spark, data_dir, "scrape_runs").filter("error is null"))
     return S.delisted(read_table(spark, data_dir, "contractors"), listed, runs)
 

@@ -36,15 +36,15 @@ def test_answer_routes(spark, texts):
         assert routed[i] == _route(t)
 
 
-# Floats in text fields: any magnitude, at most 12 significant digits, not -0.0 (the parsed
-# value keeps no sign for zero).
-scalar = st.one_of(st.none(), st.booleans(), st.integers(-5, 12),
-                   st.floats(allow_nan=False, allow_infinity=False).map(lambda x: float(f"{x:.12g}"))
-                   .filter(lambda x: repr(x) != "-0.0"),
+whole = st.one_of(st.integers(-5, 12), st.integers(-2**66, 2**66), st.integers(-10**45, 10**45),
+                  st.sampled_from([2**63, -2**63 - 1, 10**38 - 1, 10**38, 12345678901234567890]))
+# Floats in text fields: any magnitude, at most 12 significant digits.
+scalar = st.one_of(st.none(), st.booleans(), whole,
+                   st.floats(allow_nan=False, allow_infinity=False).map(lambda x: float(f"{x:.12g}")), st.just(-0.0),
                    st.sampled_from(["", "N/A", "Unknown", "0", " 4.5 ", "abc", "0x1p3", "\x014.5", "5d", ".5", "5.", "nan", "-inf", "4,5", "1e2"]),
                    st.text(alphabet="0123456789. ,", max_size=6))
 number = st.one_of(st.integers(-5, 12), st.floats(allow_nan=False, allow_infinity=False))
-element = st.one_of(scalar, st.lists(st.integers(0, 9), max_size=2),
+element = st.one_of(scalar, whole, st.lists(st.integers(0, 9), max_size=2),
                     st.dictionaries(st.sampled_from("ba"), st.sampled_from([1, 2.0, "x y", None]), max_size=2))
 value = st.one_of(scalar, number, st.lists(element, max_size=4), st.lists(st.one_of(st.none(), st.text(max_size=4), st.integers(0, 3)), max_size=4))
 address = st.one_of(st.none(), st.sampled_from(["N/A", ""]),
