@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus import documents, empty, texts, words
-from leadsmith.llm import meeting, mixing, near_copies, repeats, sharding
+from leadsmith.llm import meeting, mixing, near_copies, queries, repeats, sharding
 from leadsmith.llm.components import components
 
 
@@ -58,6 +58,24 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+@pytest.mark.parametrize("rows_per_task", [5_000_000, 7])
+def test_equal_texts_share_a_shard_if_they_fit(spark, sf001, monkeypatch, rows_per_task):
+    monkeypatch.setattr(sharding, "TASK_ROWS", rows_per_task)  # few rows make several tasks sort a shard
+    texts = {r.doc_id: r.text for r in spark.read.parquet(sf001 + "/documents.parquet").select("doc_id", "text").collect()}
+    rows = queries.document_shards(spark, sf001).collect()
+    sizes, slots, groups, total = Counter(), {}, {}, 0
+    for r in rows:
+        assert r["size"] == len((texts[r.doc_id] or "").encode()) + 16
+        sizes[r.shard] += r["size"]
+        slots.setdefault(r.shard, []).append(r.slot)
+        groups.setdefault(texts[r.doc_id], []).append(r)
+        total += r["size"]
+    assert len(rows) == len(texts) and set(sizes) <= set(range(40))
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert all(len({r.shard for r in g}) == 1 for g in groups.values() if sum(r["size"] for r in g) <= total / 40)
+    assert all(abs(n - total / 40) <= 0.02 * total / 40 for n in sizes.values())
+
+
 def test_shards_of_odd_rows(spark, scratch):
     rows = sharding.shard_rows(documents(spark), shards=5).collect()
     assert Counter(r.text_crc32 for r in rows) == Counter(zlib.crc32((t or "").encode()) for t in (*texts(), texts()[-1]))
