@@ -7,6 +7,10 @@ neighbouring windows is a feature.  The features go in text order into
 Bloom filters, a new one each time the last is full, so an edit touches
 only the filters of its place.  Two fingerprints are compared by the bits
 that their filters share beyond chance.
+
+A brief text has too few such windows, so all of its short windows are
+features too, in filters of their own.  Texts of a middle length have both
+kinds, and any two texts are compared by a kind that both of them have.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadsmith.llm.words import prefix_hashes, slices, text_column
@@ -24,14 +28,14 @@ from leadsmith.llm.words import prefix_hashes, slices, text_column
 WINDOW = 64
 #: Neighbouring windows that compete, and how many ranges a feature must win; fewer in texts under BRIEF bytes.
 RANGE, WINS, BRIEF_WINS, BRIEF = 64, 32, 4, 1024
-#: Texts of fewer bytes than this are described by all of their short windows instead.
-SHORT, SHORT_WINDOW = 4 * WINDOW, 8
+#: Texts of at least LONG bytes have features of WINDOW bytes, those under BRIEF have all windows of SHORT_WINDOW bytes.
+LONG, SHORT_WINDOW = 4 * WINDOW, 8
 #: Entropy is told apart in steps of 6 bits / 1000; flatter windows than this are never features.
 STEPS, FLAT = 1000, 100
 FILTER_BITS, FILTER_FEATURES, HASHES = 1024, 80, 5
 SLICE = 1 << 17
-#: Runs of neighbouring documents that are dealt to tasks.
-MOST_RUNS = 4096
+#: Bytes of text in a run of neighbouring documents, which one task compares.
+RUN_BYTES = 128 << 20
 _N = np.arange(WINDOW + 1)
 _WEIGHT = np.round(_N * np.log2(np.maximum(_N, 1)) * (1 << 20)).astype(np.int64)
 _MORE = np.diff(_WEIGHT)
@@ -91,13 +95,25 @@ def entropy_ranks(docs: DataFrame) -> np.ndarray:
     return ranks
 
 
+def _chains(doc: np.ndarray, features: np.ndarray, texts: int) -> list[bytes]:
+    """Each text's features in its filters, one after another; ``doc`` names the text of each feature."""
+    counts = np.bincount(doc, minlength=texts)
+    filters = np.concatenate([[0], np.cumsum(-(-counts // FILTER_FEATURES))])
+    nth = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
+    row, bits = filters[doc] + nth // FILTER_FEATURES, np.zeros((filters[-1], FILTER_BITS), bool)
+    for i in range(HASHES):
+        bits[row, (features >> np.uint64(11 * i)) & np.uint64(FILTER_BITS - 1)] = True
+    packed = np.packbits(bits, axis=1)
+    return [packed[a:b].tobytes() for a, b in zip(filters[:-1], filters[1:])]
+
+
 def fingerprints(texts: list[bytes], ranks: np.ndarray) -> list[bytes]:
-    """The chained filters of each text; an empty text has none.
+    """The number of filters for short windows, these, and those for long ones; an empty text has none.
 
     A text without any feature has itself as its only one.
     """
     data, offsets = _joined(texts)
-    short = np.diff(offsets) < SHORT
+    size = np.diff(offsets)
     rank = ranks[entropies(data)]
     n = len(rank) - RANGE + 1
     place = np.zeros(0, np.int64)
@@ -113,40 +129,40 @@ def fingerprints(texts: list[bytes], ranks: np.ndarray) -> list[bytes]:
         won = wins >= BRIEF_WINS
         rarest, wins = rarest[start[won]], wins[won]
         place = rarest & ((1 << 40) - 1)
-        brief = np.diff(offsets)[np.searchsorted(offsets, place, side="right") - 1] < BRIEF
-        place = place[(rarest >> 40 <= STEPS) & ((wins >= WINS) | brief)]
-    doc = np.searchsorted(offsets, place, side="right") - 1
-    place, doc = place[~short[doc]], doc[~short[doc]]
-    small = np.flatnonzero(np.repeat(short, np.diff(offsets)) & _within(offsets, SHORT_WINDOW, len(data)))
-    doc = np.concatenate([doc, np.searchsorted(offsets, small, side="right") - 1])
-    bare = np.flatnonzero((np.bincount(doc, minlength=len(texts)) == 0) & (np.diff(offsets) > 0))
-    first = np.concatenate([place, small, offsets[bare]])
-    last = np.concatenate([place + WINDOW, small + SHORT_WINDOW, offsets[bare + 1]])
-    doc = np.concatenate([doc, bare])
-    order = np.argsort(doc, kind="stable")
-    doc, features = doc[order], prefix_hashes(data, first[order], last[order])
-    counts = np.bincount(doc, minlength=len(texts))
-    chain = -(-counts // FILTER_FEATURES)
-    filters = np.concatenate([[0], np.cumsum(chain)])
-    nth = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
-    row, bits = filters[doc] + nth // FILTER_FEATURES, np.zeros((filters[-1], FILTER_BITS), bool)
-    for i in range(HASHES):
-        bits[row, (features >> np.uint64(11 * i)) & np.uint64(FILTER_BITS - 1)] = True
-    packed = np.packbits(bits, axis=1)
-    return [packed[a:b].tobytes() for a, b in zip(filters[:-1], filters[1:])]
+        length = size[np.searchsorted(offsets, place, side="right") - 1]
+        place = place[(rarest >> 40 <= STEPS) & ((wins >= WINS) | (length < BRIEF)) & (length >= LONG)]
+
+    def chains(first: np.ndarray, reach: int, own: np.ndarray) -> list[bytes]:
+        """Filters of the windows from ``first`` on, for the texts marked ``own``."""
+        doc = np.searchsorted(offsets, first, side="right") - 1
+        bare = np.flatnonzero((np.bincount(doc, minlength=len(texts)) == 0) & own)
+        doc, first, last = (np.concatenate(x) for x in ((doc, bare), (first, offsets[bare]), (first + reach, offsets[bare + 1])))
+        order = np.argsort(doc, kind="stable")
+        return _chains(doc[order], prefix_hashes(data, first[order], last[order]), len(texts))
+
+    brief = size < BRIEF
+    small = np.flatnonzero(np.repeat(brief, size) & _within(offsets, SHORT_WINDOW, len(data)))
+    short, long = chains(small, SHORT_WINDOW, brief & (size > 0)), chains(place, WINDOW, ~brief)
+    return [bytes([len(s) * 8 // FILTER_BITS]) + s + l if s or l else b"" for s, l in zip(short, long)]
 
 
 def likeness(a: bytes, b: bytes) -> float:
     """0 for filters that share no more bits than chance has it, 1 for equal or contained ones.
 
-    Each filter of the shorter chain counts with its best match in the other.
+    Filters for short windows are compared where both have some, else those
+    for long ones.  Each filter of the shorter chain counts with its best match
+    in the other.
     """
     if a == b:
         return 1.0
     if not a or not b:
         return 0.0
+    ends = [1 + f[0] * FILTER_BITS // 8 for f in (a, b)]
+    kind = [f[1:end] for f, end in zip((a, b), ends)] if a[0] and b[0] else [f[end:] for f, end in zip((a, b), ends)]
+    if not all(kind):
+        return 0.0
     x, y = (np.unpackbits(np.frombuffer(f, np.uint8).reshape(-1, FILTER_BITS // 8), axis=1).astype(np.float32)
-            for f in sorted((a, b), key=len))
+            for f in sorted(kind, key=len))
     sizes, others = x.sum(1)[:, None], y.sum(1)[None, :]
     least, chance = np.minimum(sizes, others), sizes * others / FILTER_BITS
     shared = (x @ y.T - chance) / np.maximum(least - chance, 1)
@@ -176,6 +192,18 @@ _COLUMNS = ("n_chars long, edited_sha256 string, fingerprint binary, edited_fing
             "near_edited double, near_next double")
 
 
+def _run_of(place: Column, cuts: list[int]) -> Column:
+    """How many cuts lie at or below a place: first whole stretches of them are counted, then those of one stretch."""
+    if not cuts:
+        return F.lit(0)
+    width = int(len(cuts) ** 0.5) + 1
+    stretches = [cuts[i:i + width] for i in range(0, len(cuts), width)]
+    longs = "array<bigint>"
+    begun = F.size(F.filter(F.lit([s[0] for s in stretches]).cast(longs), lambda c: c <= place))
+    within = F.filter(F.try_element_at(F.array(*(F.lit(s).cast(longs) for s in stretches)), begun), lambda c: c <= place)
+    return F.when(begun == 0, 0).otherwise((begun - 1) * width + F.size(within)).cast("int")
+
+
 def with_following(docs: DataFrame) -> DataFrame:
     """``doc_id, text, run, last``: documents in runs by falling id, sorted within each partition.
 
@@ -184,21 +212,22 @@ def with_following(docs: DataFrame) -> DataFrame:
     every document is directly before the one that follows it, though no
     task sees more than its own runs.
     """
-    runs = min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), MOST_RUNS)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    runs = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // RUN_BYTES))
     place = F.coalesce(-F.col("doc_id").cast("long"), F.lit(2**63 - 1).cast("long"))
     placed = docs.select("doc_id", "text", place.alias("place"))
-    cuts = placed.select(F.percentile_approx("place", [i / runs for i in range(1, runs)] or [0.5])).first()[0] or []
-    run = F.size(F.filter(F.array(*(F.lit(c).cast("long") for c in sorted(set(cuts)))), lambda c: c <= F.col("place"))) if cuts else F.lit(0)
-    placed = placed.withColumn("run", run)
-    # One row for each run.
+    cuts = sorted(set(placed.select(F.percentile_approx("place", [i / runs for i in range(1, runs)] or [0.5], max(10_000, 4 * runs))).first()[0] or []))
+    placed = placed.withColumn("run", _run_of(F.col("place"), cuts))
+    # One row for each run: its first place, and the run before, which ends with that document.
     starts = sorted(tuple(r) for r in placed.groupBy("run").agg(F.min("place")).collect())
     if not starts:
         return placed.select("doc_id", "text", "run", F.lit(False).alias("last"))
-    before = F.create_map(*(F.lit(x) for (_, first), (run, _) in zip(starts, [starts[-1], *starts[:-1]]) for x in (first, run)))
-    firsts = placed.where(F.col("place").isin([first for _, first in starts])).groupBy("place").agg(
+    before = docs.sparkSession.createDataFrame(
+        [(first, run) for (_, first), (run, _) in zip(starts, [starts[-1], *starts[:-1]])], "first long, before int")
+    firsts = placed.join(F.broadcast(before), F.col("place") == F.col("first")).groupBy("place", "before").agg(
         F.min(F.coalesce("text", F.lit(""))).alias("text"))
     ends = firsts.select(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "text", "place",
-                         before[F.col("place")].alias("run"), F.lit(True).alias("last"))
+                         F.col("before").alias("run"), F.lit(True).alias("last"))
     return placed.withColumn("last", F.lit(False)).unionByName(ends).repartition(runs, "run").sortWithinPartitions(
         "run", "last", "place", F.coalesce("text", F.lit(""))).select("doc_id", "text", "run", "last")
 

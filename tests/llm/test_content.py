@@ -156,6 +156,22 @@ def test_fingerprints_survive_an_edit(spark):
         assert rows[i].near_edited > rows[i].near_next + 0.2
 
 
+def test_a_few_bytes_less_make_no_difference_at_any_length():
+    rng, ranks = random.Random(8), np.random.default_rng(8).permutation(fingerprints.STEPS + 1)
+    lengths = [*range(20, 700, 7), *range(990, 1060, 5), 2000, 5000]
+    text = prose(rng, 2000).encode()
+    own, less, other = (fingerprints.fingerprints([t[:n - k] for n in lengths], ranks) for t, k in ((text, 0), (text, 10), (text[::-1], 0)))
+    near = {n: fingerprints.likeness(a, b) for n, a, b in zip(lengths, own, less)}
+    assert min(near.values()) > 0.7 and np.mean(list(near.values())) > 0.95, near
+    assert max(map(fingerprints.likeness, own, other)) < 0.3
+
+
+@pytest.mark.parametrize("cuts", [[], [5], [1, 4, 9], list(range(0, 300, 3))])
+def test_runs_by_their_cuts(spark, cuts):
+    rows = spark.range(-5, 310).select("id", fingerprints._run_of(F.col("id"), cuts).alias("run")).collect()
+    assert all(r.run == sum(c <= r.id for c in cuts) for r in rows)
+
+
 def test_fingerprints_of_odd_texts(spark):
     docs = documents(spark)
     ranks = fingerprints.entropy_ranks(docs)
