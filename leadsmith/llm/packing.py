@@ -40,6 +40,15 @@ class Filling:
     lengths: tuple[int, ...]
 
 
+def dominated(way: tuple[int, ...], free: int, lengths: np.ndarray, counts: dict[int, int]) -> bool:
+    """Whether a piece that is left over could take the place of a shorter one in ``way``, which leaves ``free``."""
+    for x in set(way):
+        longer = lengths[np.searchsorted(lengths, x, side="right"):np.searchsorted(lengths, x + free, side="right")]
+        if any(way.count(y) < counts[y] for y in longer.tolist()):
+            return True
+    return False
+
+
 def completions(counts: dict[int, int], room: int, keep: int, steps: int) -> list[tuple[int, ...]]:
     """Up to ``keep`` undominated ways to fill ``room``, the least waste first.
 
@@ -62,7 +71,8 @@ def completions(counts: dict[int, int], room: int, keep: int, steps: int) -> lis
             if not free:
                 break
         stack.extend(((*chosen, x), free - x) for x in fitting)
-    return sorted(ways, key=lambda w: (ways[w], len(w)))[:keep]
+    best = [w for w in ways if not dominated(w, ways[w], lengths, counts)]
+    return sorted(best or ways, key=lambda w: (ways[w], len(w)))[:keep]
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[Filling]:

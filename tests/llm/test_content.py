@@ -29,6 +29,43 @@ def ids(tokenizer):
     return {3 * i: plain.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts())}
 
 
+def _fewest(pieces, capacity):
+    """The fewest sequences for some pieces, by trying every place for each."""
+    best = len(pieces)
+
+    def place(i, free):
+        nonlocal best
+        if len(free) >= best:
+            return
+        if i == len(pieces):
+            best = len(free)
+            return
+        for k in {f: k for k, f in enumerate(free) if f >= pieces[i]}.values():
+            place(i + 1, [f - pieces[i] * (j == k) for j, f in enumerate(free)])
+        place(i + 1, [*free, capacity - pieces[i]])
+
+    pieces = sorted(pieces, reverse=True)
+    place(0, [])
+    return best
+
+
+def test_plans_match_the_fewest_sequences():
+    rng = random.Random(2)
+    for _ in range(150):
+        pieces = [rng.randint(4, 22) for _ in range(rng.randint(1, 10))]
+        plan = packing.plan_sequences(Counter(pieces), 30)
+        assert Counter(x for f in plan for x in f.lengths for _ in range(f.times)) == Counter(pieces)
+        assert all(sum(f.lengths) <= 30 for f in plan) and sum(f.times for f in plan) == _fewest(pieces, 30)
+    # Here the longest pieces first would need a fourth sequence.
+    pieces = Counter([44, 24, 24, 22, 21, 17, 8, 8, 6, 6])
+    assert [sum(f.times for f in plan) for plan in (packing.best_fit(pieces, 60), packing.plan_sequences(pieces, 60))] == [4, 3]
+
+
+def test_dominated_fillings_are_left_out():
+    assert packing.completions({7: 1, 6: 1}, 10, 4, 200) == [(7,)]
+    assert packing.completions({6: 2, 4: 1, 3: 1}, 10, 4, 200)[0] == (6, 4)
+
+
 def test_packing_is_an_exact_round_trip(spark, tokenizer, ids):
     rows = packing.pack(documents(spark), tokenizer, capacity=256).collect()
     last = max(ids)
