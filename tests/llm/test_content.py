@@ -57,8 +57,8 @@ def test_plans_match_the_fewest_sequences():
         assert Counter(x for f in plan for x in f.lengths for _ in range(f.times)) == Counter(pieces)
         assert all(sum(f.lengths) <= 30 for f in plan) and sum(f.times for f in plan) == _fewest(pieces, 30)
     # Here the longest pieces first would need a fourth sequence.
-    pieces = Counter([44, 24, 24, 22, 21, 17, 8, 8, 6, 6])
-    assert [sum(f.times for f in plan) for plan in (packing.best_fit(pieces, 60), packing.plan_sequences(pieces, 60))] == [4, 3]
+    pieces = Counter([27, 24, 21, 16, 10, 8, 7, 6])
+    assert [sum(f.times for f in plan) for plan in (packing.best_fit(pieces, 40), packing.plan_sequences(pieces, 40))] == [4, 3]
 
 
 def test_dominated_fillings_are_left_out():
