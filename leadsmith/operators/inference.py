@@ -157,11 +157,3 @@ def token_counts(prompts: DataFrame, tokenizer_factory: Callable[[], Callable[[s
             yield s.map(lambda t: None if t is None else len(encode(t))).astype("Int64")
 
     return prompts.withColumn("tokens", count(F.col(text_col)))
-
-
-def word_piece_tokenizer() -> Callable[[str], list]:
-    """A simple tokenizer: the same word pieces as :func:`estimated_tokens`."""
-    import regex
-
-    pattern = regex.compile(_PIECES)
-    return pattern.findall

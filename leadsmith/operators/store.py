@@ -11,6 +11,8 @@ run time once their real size is known.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -315,6 +317,50 @@ def delisted(contractors: DataFrame, listed: DataFrame, runs: DataFrame) -> Data
         contractors.select("id", "name"), "id").select("id", "name", "last_run_id", "last_listed_at", "missed_runs")
 
 
+def without_contractors(tables: Mapping[str, DataFrame], gone: DataFrame) -> dict[str, DataFrame]:
+    """The store tables without the contractors in ``gone`` (``id``) and without rows that then refer to nothing.
+
+    That holds for rows that referred to nothing before, too.  The
+    dimensions stay as they are and aren't returned.
+    """
+    kept = {"contractors": tables["contractors"].join(gone.select("id"), "id", "left_anti").select(tables["contractors"].columns)}
+
+    def referring(rows: DataFrame, key: str, to: DataFrame) -> DataFrame:
+        return rows.join(to.select(F.col("id").alias(key)), key, "left_semi").select(rows.columns)
+
+    for name, key, dim in (("contractor_certifications", "certification_id", "certifications"), ("contractor_services", "service_id", "services")):
+        kept[name] = referring(referring(tables[name], key, tables[dim]), "contractor_id", kept["contractors"])
+    kept["insights"] = referring(tables["insights"], "contractor_id", kept["contractors"])
+    for name in ("selling_points", "recommended_products"):
+        if name in tables:
+            kept[name] = referring(tables[name], "insight_id", kept["insights"])
+    return kept
+
+
+def removed_rows(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> DataFrame:
+    """Per contractor that lost a row between two states of the store: what it lost in which table."""
+    tables = {"contractors": "closed", "contractor_certifications": "certification_links", "contractor_services": "service_links",
+              "insights": "insights"}
+    counted = None
+    for name, out in tables.items():
+        key = "id" if name == "contractors" else "contractor_id"
+        for state, sign in ((old, 1), (new, -1)):
+            rows = state[name].select(F.col(key).alias("contractor_id"), *[F.lit(sign if c == out else 0).alias(c) for c in tables.values()])
+            counted = rows if counted is None else counted.unionByName(rows)
+    lost = counted.groupBy("contractor_id").agg(*[F.sum(c).alias(c) for c in tables.values()])
+    return lost.where(" or ".join(f"{c} > 0" for c in tables.values())).withColumn("closed", F.col("closed") > 0)
+
+
+def processed_form(contractors: DataFrame, cert_links: DataFrame, certs: DataFrame, service_links: DataFrame,
+                   services: DataFrame) -> DataFrame:
+    """Every stored contractor as the listing job would have written it, with its names nested."""
+    nested = contractors.join(nest_names(contractors, cert_links, certs, "certification_id", "certifications"), "id").join(
+        nest_names(contractors, service_links, services, "service_id", "services"), "id")
+    return nested.select("id", "name", "rating", "address", "phone", "certifications", "description", "website", "source", "zip_code", "city",
+                         "state", "processed_date", "data_quality_score", "years_in_business", "estimated_size", "services",
+                         "high_value_prospect")
+
+
 def zip_summary(contractors: DataFrame, insights: DataFrame) -> DataFrame:
     """Per ZIP code: contractors, prospects, mean rating and insight count.
 

@@ -14,7 +14,7 @@ import leaves no visible rows behind.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,16 +71,16 @@ def recommended_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_candidates(spark: SparkSession, judged: DataFrame, root: str, base_insights: DataFrame, run_ts,
-                      keys: tuple[str, ...] = ("response_id",), batches: DataFrame | None = None) -> tuple[str, DataFrame]:
+                      keys: tuple[str, ...] = ("response_id",), version: str | None = None,
+                      also: Callable[[DataFrame], Mapping[str, DataFrame]] = lambda accepted: {}) -> tuple[str, DataFrame]:
     """Append the candidates without a ``reason`` to the insight tables below ``root``; the others are kept.
 
     New insight ids continue after the largest id in ``base_insights`` and
-    in earlier imports below ``root``.  ``batches`` (a ``batch_id``
-    column) is published with the rows, in the same version, as the
-    answer batches this import covers.  Returns the published version and
-    the accepted rows with their ``keys`` and lists.
+    in earlier imports below ``root``.  The tables that ``also`` makes of the
+    accepted rows are published with them, in the same version.  Returns the
+    published version and the accepted rows with their ``keys`` and lists.
     """
-    version = store.new_version()
+    version = version or store.new_version()
     # Candidates are parsed once and written; rejects and ids are taken from the written rows.
     judged_path = sub(root, "staging", version, "candidates")
     judged.write.mode("overwrite").parquet(judged_path)
@@ -100,15 +100,19 @@ def import_candidates(spark: SparkSession, judged: DataFrame, root: str, base_in
             F.col("id").alias("insight_id"), F.posexplode("_products").alias("pos", "product")),
         "insights": staged.select("id", "contractor_id", "summary", "engagement_strategy", "contact_priority",
                                   "generated_at"),
-        **({"imported_batches": batches} if batches is not None else {}),
+        **also(staged),
     }, version=version)
     return version, staged
 
 
 def run_insight_import(spark: SparkSession, responses: DataFrame, root: str, base_insights: DataFrame,
                        run_ts, batches: DataFrame | None = None) -> tuple[str, DataFrame]:
-    """Import the briefs of model answers (see :func:`import_candidates`)."""
-    version, accepted = import_candidates(spark, judged_candidates(responses), root, base_insights, run_ts, batches=batches)
+    """Import the briefs of model answers (see :func:`import_candidates`).
+
+    ``batches`` (a ``batch_id`` column) is published with them as the answer batches this import covers.
+    """
+    version, accepted = import_candidates(spark, judged_candidates(responses), root, base_insights, run_ts,
+                                          also=lambda _: {} if batches is None else {"imported_batches": batches})
     return version, accepted.drop("_points", "_products")
 
 

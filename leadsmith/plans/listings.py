@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from leadsmith.functions.text import strip_ws, utc_timestamp
 from leadsmith.operators import enrich as E
+from leadsmith.operators import monitoring
 from leadsmith.operators import records as R
 from leadsmith.plans.common import AS_OF, output_root, run_time, sub
 from leadsmith.sources import store
@@ -292,3 +293,8 @@ def rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     fell = F.when(F.col("rating").isNotNull(), F.coalesce(F.col("rating") < F.col("previous_rating"), F.lit(False)))
     return trend.withColumn("falling", F.coalesce(F.last(fell, ignorenulls=True).over(every), F.lit(False))).select(
         "id", "run_id", "scraped_at", "rating", "previous_rating", "falling")
+
+
+def broken_extractions(spark: SparkSession, data_dir: str, max_ratio: float = 0.5) -> DataFrame:
+    """Crawl runs in which a field was extracted far less often than before, as after a change of the site."""
+    return monitoring.broken_extractions(clean_rows(spark, data_dir), run_times(read_table(spark, data_dir, "scrape_runs")), max_ratio)

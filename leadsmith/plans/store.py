@@ -16,6 +16,7 @@ listing job runs once instead of five times.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ from leadsmith.plans.common import AS_OF, output_root, run_time, sub
 from leadsmith.plans.envelopes import saved_elements
 from leadsmith.plans.listings import clean_rows, processed_rows, run_times
 from leadsmith.sources import store
-from leadsmith.sources.tables import read_table
+from leadsmith.sources.envelopes import read_document, write_document
+from leadsmith.sources.tables import read_table, table_path
 
 LOADED_TABLES = ("contractors", "certifications", "contractor_certifications", "services",
                  "contractor_services")
@@ -167,6 +169,34 @@ def delisted_contractors(spark: SparkSession, data_dir: str, out: str | None = N
     return S.delisted(read_table(spark, data_dir, "contractors"), listed, runs)
 
 
+def drop_closed_firms(spark: SparkSession, data_dir: str, min_missed: int = 2, out: str | None = None) -> DataFrame:
+    """Write the store of ``data_dir`` without firms that at least ``min_missed`` newer runs no longer listed.
+
+    Their links and briefs go with them, and so does every row that refers to
+    nothing.  The new tables are published below ``out`` as one store version.
+    Returns what each contractor lost.
+    """
+    root = output_root(spark, "drop_closed_firms", out)
+    tables = {n: read_table(spark, data_dir, n) for n in (*LOADED_TABLES, "insights")}
+    # Briefs that were imported without lists have no such tables.
+    lists = {n: store.try_read_parquet(spark, table_path(data_dir, n)) for n in ("selling_points", "recommended_products")}
+    tables |= {n: t for n, t in lists.items() if t is not None}
+    closed_path = sub(root, "closed")
+    delisted_contractors(spark, data_dir, root).filter(F.col("missed_runs") >= min_missed).write.mode("overwrite").parquet(closed_path)
+    version = store.publish(spark, root, S.without_contractors(tables, spark.read.parquet(closed_path)))
+    new = {n: store.read_version(spark, root, version, n) for n in ("contractors", "contractor_certifications", "contractor_services", "insights")}
+    return S.removed_rows(tables, new)
+
+
+def export_store_file(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Save the store of ``data_dir`` as one processed JSON file at ``path``; return the rows as read back from it."""
+    path = path or sub(output_root(spark, "export_store_file"), "contractors.json")
+    rows = S.processed_form(*[read_table(spark, data_dir, n) for n in (
+        "contractors", "contractor_certifications", "certifications", "contractor_services", "services")])
+    write_document(rows, path, {"process_date": datetime.now(timezone.utc).isoformat(), "source_file": data_dir})
+    return V.from_document(read_document(spark, path))
+
+
 def upsert_contractors(spark: SparkSession, data_dir: str, run_ts: str | None = AS_OF,
                        out: str | None = None) -> DataFrame:
     run = _import(spark, data_dir, "upsert_contractors", run_ts, out)

@@ -12,6 +12,8 @@ task's rows and the writers run in parallel.
 from __future__ import annotations
 
 import json
+import os
+import uuid
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
@@ -55,3 +57,53 @@ def write_envelopes(df: DataFrame, path: str, metadata: Mapping[str, object]) ->
             yield pd.DataFrame({"value": ['], "metadata": ' + meta + "}"]})
 
     rendered.mapInPandas(wrap, "value string").write.mode("overwrite").text(path)
+
+
+def write_document(df: DataFrame, path: str, metadata: Mapping[str, object]) -> None:
+    """Write all of ``df`` as one JSON file at ``path``: ``{"data": [rows], "metadata": ...}``.
+
+    ``metadata`` also gets ``record_count``.  Rows are rendered by many tasks;
+    one task then passes them on, a batch at a time, since a file has one
+    writer.  The file takes its place when it is complete, in one step, so
+    readers of an older one there never see a part.  NaN and infinite numbers
+    become null, and times are in UTC.
+    """
+    spark = df.sparkSession
+    aside = os.path.join(os.path.dirname(path), "_writing-" + uuid.uuid4().hex)
+    finite = [F.when(~F.isnan(c) & (F.abs(c) < float("inf")), F.col(c)).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes]
+    rendered = df.select(F.to_json(F.struct(*finite), {
+        "ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).alias("row"))
+    rendered.write.parquet(os.path.join(aside, "rows"))
+    rows = spark.read.schema("row string").parquet(os.path.join(aside, "rows"))
+    end = '], "metadata": ' + json.dumps({**metadata, "record_count": rows.count()}, default=str) + "}"
+
+    def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"value": ['{"data": [']})
+        before = " "
+        for pdf in batches:
+            if len(pdf):
+                values = "," + pdf["row"]
+                values.iloc[0] = before + pdf["row"].iloc[0]
+                before = ","
+                yield pd.DataFrame({"value": values})
+        yield pd.DataFrame({"value": [end]})
+
+    rows.coalesce(1).mapInPandas(lines, "value string").write.text(os.path.join(aside, "file"))
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(aside)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    written = [f.getPath() for f in fs.listStatus(hadoop.Path(aside, "file")) if f.getPath().getName().startswith("part-")]
+    replace = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    replace[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(
+        written[0], fs.makeQualified(hadoop.Path(path)), replace)
+    fs.delete(folder, True)  # made above
+
+
+def read_document(spark: SparkSession, path: str) -> DataFrame:
+    """``record``: the JSON text of each row of a file by :func:`write_document`.
+
+    Such a file has a row a line, so many tasks can read one large file.
+    """
+    return spark.read.text(path).where(F.col("value").startswith(" ") | F.col("value").startswith(",")).select(
+        F.expr("substring(value, 2)").alias("record"))
