@@ -220,9 +220,11 @@ def test_fingerprints_of_odd_texts(spark):
     assert len(rows) == len(texts()) + 1 and fingerprints.edit_robustness(empty(spark), ranks).count() == 0
 
 
-@pytest.mark.parametrize("shard_rows, leaf_rows", [(16_384, 512), (40, 8)])
-def test_top_products_match_a_full_product(spark, monkeypatch, shard_rows, leaf_rows):
+@pytest.mark.parametrize("shard_rows, leaf_rows, splits", [(16_384, 512, 12), (40, 8, 12), (10, 4, 1)])
+def test_top_products_match_a_full_product(spark, monkeypatch, shard_rows, leaf_rows, splits):
     monkeypatch.setattr(nearest, "SHARD_ROWS", shard_rows)
+    monkeypatch.setattr(nearest, "LEAF_ROWS", leaf_rows)
+    monkeypatch.setattr(nearest, "MOST_SPLITS", splits)
     monkeypatch.setattr(nearest, "QUERY_ROWS", 7)
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in rng.normal(size=6) / 3]) for i in range(150)]
@@ -237,3 +239,25 @@ def test_top_products_match_a_full_product(spark, monkeypatch, shard_rows, leaf_
         want += [(q, rank, i, -score) for rank, (score, i) in enumerate(ranked, 1)]
     assert sorted(map(tuple, nearest.top_products(vectors, F.col("vec_id") % 5 == 0, k=4).collect())) == want
     assert nearest.top_products(vectors.limit(0), F.col("vec_id") % 5 == 0).count() == 0
+
+
+def test_queries_skip_cells_that_cannot_improve_their_result(spark):
+    # Scores in the first box are at most 20 for the query (1, 1), in the second 4, in the third 10.
+    cells = [{"cell": 3, "low": [5.0, 5.0], "high": [10.0, 10.0]}, {"cell": 5, "low": [0.0, 0.0], "high": [2.0, 2.0]},
+             {"cell": 8, "low": [-9.0, 0.0], "high": [0.0, 10.0]}]
+    queries = spark.createDataFrame([(1, [1.0, 1.0], 10), (2, [1.0, 1.0], 11), (3, [-1.0, 0.0], 0), (4, [1.0, 1.0], -5)],
+                                    "vec_id long, vector array<double>, least long")
+    visits = sorted((r.vec_id, r.cell) for r in nearest.with_cells_to_visit(queries, cells, 2, only_best=False).collect())
+    assert visits == [(1, 3), (1, 8), (2, 3), (3, 5), (3, 8), (4, 3), (4, 5), (4, 8)]
+    best = sorted((r.vec_id, r.cell) for r in nearest.with_cells_to_visit(queries, cells, 2, only_best=True).collect())
+    assert best == [(1, 3), (2, 3), (3, 8), (4, 3)]
+
+
+def test_median_splits_give_cells_of_like_size():
+    points = np.random.default_rng(4).normal(size=(4000, 5))
+    cells = nearest.cell_numbers(points, *nearest.median_splits(points[:800], 3))
+    assert len(np.bincount(cells)) == 8 and np.bincount(cells).min() > 300
+    same = nearest.cell_numbers(np.ones((50, 5)), *nearest.median_splits(np.ones((9, 5)), 3))
+    assert len(set(same)) == 1
+    leaf = nearest.leaf_numbers(points, 100)
+    assert np.bincount(leaf).max() <= 100
