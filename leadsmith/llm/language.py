@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadsmith.llm.memory import return_memory
+from leadsmith.llm.staging import unused
 from leadsmith.llm.words import text_column
 
 LONGEST = 3
@@ -146,6 +147,7 @@ def with_language(docs: DataFrame, model: Model | None) -> DataFrame:
 
     # Rows without letters are scored as empty texts and then overruled.
     letters = has_letter(F.col("text"))
-    scored = docs.withColumn("_p", predict(F.when(letters, F.lower("text")).otherwise("")))
-    return scored.withColumn("lang_pred", F.when(letters, F.col("_p.lang_pred")).otherwise(UNKNOWN)).withColumn(
-        "score", F.when(letters, F.col("_p.score")).otherwise(0.0)).drop("_p")
+    found = unused(docs, "_p")
+    scored = docs.withColumn(found, predict(F.when(letters, F.lower("text")).otherwise("")))
+    return scored.withColumn("lang_pred", F.when(letters, F.col(found)["lang_pred"]).otherwise(UNKNOWN)).withColumn(
+        "score", F.when(letters, F.col(found)["score"]).otherwise(0.0)).drop(found)

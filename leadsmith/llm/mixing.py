@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadsmith.llm.staging import staged, with_position
+from leadsmith.llm.staging import staged, unused, with_position
 from leadsmith.llm.words import WORD_PATTERN
 
 #: Up to this many sources, their rates are sent to every task; more are joined by a shuffle.
@@ -66,13 +66,14 @@ def _copies(rate: Column, seed: Column, key: str) -> Column:
 
 def _with_sources(docs: DataFrame, sources: DataFrame, key: str) -> DataFrame:
     """Join one row per source to its documents, of which one source may have most."""
-    sources = sources.withColumnRenamed("source", "_of")
-    same = F.col("source").eqNullSafe(F.col("_of"))
+    of, salt, part = (unused(docs, c) for c in ("_of", "_salt", "_part"))
+    sources = sources.withColumnRenamed("source", of)
+    same = F.col("source").eqNullSafe(F.col(of))
     if sources.count() <= BROADCAST_SOURCES:
-        return docs.join(F.broadcast(sources), same).drop("_of")
-    dealt = sources.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = docs.withColumn("_salt", F.pmod(F.xxhash64(key), F.lit(SALTS)).cast("int"))
-    return salted.join(dealt, same & (F.col("_salt") == F.col("_part"))).drop("_of", "_salt", "_part")
+        return docs.join(F.broadcast(sources), same).drop(of)
+    dealt = sources.withColumn(part, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = docs.withColumn(salt, F.pmod(F.xxhash64(key), F.lit(SALTS)).cast("int"))
+    return salted.join(dealt, same & (F.col(salt) == F.col(part))).drop(of, salt, part)
 
 
 def source_rates(sized: DataFrame, key: str = "doc_id", **targets) -> DataFrame:
@@ -104,4 +105,5 @@ def mix(docs: DataFrame, rates: DataFrame, key: str = "doc_id") -> DataFrame:
 
 def repeated(mixed: DataFrame) -> DataFrame:
     """The mixed corpus itself: each document as often as ``copies`` says."""
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).drop("_copy")
+    copy = unused(mixed, "_copy")
+    return mixed.withColumn(copy, F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).drop(copy)

@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from leadsmith.llm import meeting
 from leadsmith.llm.memory import tidy
+from leadsmith.llm.staging import unused
 from leadsmith.llm.words import Words, mix
 
 WINDOW = 13
@@ -135,7 +136,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, keep_spaces: bool = F
     texts without repeats stay as they are.  A null text is like an empty one; texts shorter
     than a window keep all words, and so do repeated rows with one id.
     """
-    given = docs.drop("n_words", "n_removed")
+    # An input column that is named like the groups goes by another name until the end.
+    aside = unused(docs, meeting.GROUP)
+    given = docs.drop("n_words", "n_removed").withColumnRenamed(meeting.GROUP, aside)
     texts, parts = meeting.grouped(given)
     columns = to_arrow_schema(given.schema)
 
@@ -184,5 +187,5 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, keep_spaces: bool = F
     symbols = meeting.answers(by_group.applyInArrow(tidy(ask_symbols), meeting.ASKS))
     windows = meeting.answers(by_group.cogroup(symbols.groupBy("asked")).applyInArrow(tidy(ask_windows), meeting.ASKS))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema) + ", n_words long, n_removed long"
-    return by_group.cogroup(windows.groupBy("asked")).applyInArrow(tidy(remove), schema)
+    return by_group.cogroup(windows.groupBy("asked")).applyInArrow(tidy(remove), schema).withColumnRenamed(aside, meeting.GROUP)
 

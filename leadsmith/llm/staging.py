@@ -20,6 +20,14 @@ def staged(df: DataFrame, job: str, narrow: bool = False) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, longer by underscores where ``df`` already has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_position(df: DataFrame, order: list, name: str) -> DataFrame:
     """Add ``name``: the row's position from 0 when all rows are sorted by ``order``.
 

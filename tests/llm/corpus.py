@@ -6,9 +6,10 @@ import random
 import re
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-# Names that operators also use for their results.
+# Names that operators also use for their results, or on the way there.
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, size string, target string, copies string, "
-          "n_words string, score string, key string, label string")
+          "n_words string, score string, key string, label string, _group string, _p string, _of string, _salt string, "
+          "_part string, _copy string")
 SYLLABLES = "an be co du el fi go ha in jo ka lu me no or pa qu ri so tu ve wy éx üb".split()
 
 
@@ -38,7 +39,7 @@ def documents(spark, rows=None):
     """Documents 0, 3, 6, ...; the last row is there twice."""
     rows = [(3 * i, t, "en" if i % 5 else None, f"s{i % 4}" if i % 7 else None) for i, t in enumerate(texts())] if rows is None else rows
     rows = rows + rows[-1:]
-    return spark.createDataFrame([(*r, None if r[1] is None else len(r[1]), *["clash"] * 7) for r in rows], SCHEMA)
+    return spark.createDataFrame([(*r, None if r[1] is None else len(r[1]), *["clash"] * 13) for r in rows], SCHEMA)
 
 
 def empty(spark):
