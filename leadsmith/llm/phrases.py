@@ -225,7 +225,8 @@ def cohesion(counts: DataFrame) -> DataFrame:
         "salt", _salt(F.col("part"), F.col("words")))
     known = counts.where(size.between(1, LONGEST - 1)).select("lang", F.col("words").alias("part"), "times", F.explode(F.sequence(
         F.lit(0), F.element_at(F.array(*map(F.lit, SALTS)), size) - 1)).alias("salt"))
-    cuts = asked.join(known, ["lang", "part", "salt"]).groupBy("lang", "words", "a", "cut").agg(
+    # Every known part has a row for each salt, far more than the size of the stored counts suggests: merged, never broadcast.
+    cuts = asked.join(known.hint("merge"), ["lang", "part", "salt"]).groupBy("lang", "words", "a", "cut").agg(
         F.max(F.when(F.col("left"), F.col("times"))).alias("l"), F.max(F.when(~F.col("left"), F.col("times"))).alias("r"))
     exact = F.expr(f"cast((cast({SCALE} as decimal(7,0)) * cast(a as decimal(19,0))) div (cast(l as decimal(19,0)) + r) as long)")
     return cuts.withColumn("score", exact).groupBy("lang", "words", "a").agg(F.min(F.struct("score", "cut", "l", "r")).alias("least")).select(
