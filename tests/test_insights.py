@@ -231,6 +231,11 @@ def test_answers_of_earlier_rounds_survive_a_failed_job(spark, sf0001, scratch):
     assert calls.value == pending - kept
 
 
+def test_rounds_do_not_grow_with_the_prompts():
+    assert [Q.round_count(n) for n in (0, 10_000, 10_001, 10**6, 10**8)] == [1, 1, 2, 20, 20]
+    assert Q.round_count(10**6, 1000) == 1000  # as asked for
+
+
 def test_prompt_tokens_count_words_and_marks(spark, sf0001):
     prompts = {r.id: r.prompt for r in I.render_prompt(Q.prompt_fields(spark, sf0001)).collect()}
     got = {r.id: r.tokens for r in Q.prompt_tokens(spark, sf0001).collect()}
