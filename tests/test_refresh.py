@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from leadsmith.plans import refresh as F
 from leadsmith.sources import store
 
@@ -38,3 +40,8 @@ def test_refreshed_set_has_every_processed_listing(spark, sf0001, scratch):
     F.run_full_refresh(spark, sf0001, load=False, out=scratch)
     refreshed = {r.id for r in store.read_latest(spark, scratch + "/processed", "processed").select("id").collect()}
     assert {r.id for r in listings.process_listings(spark, sf0001).select("id").collect()} <= refreshed
+
+
+def test_refreshed_history_has_few_folders_for_many_runs(spark, sf0001, scratch):
+    F.run_full_refresh(spark, sf0001, process=False, load=False, out=scratch)
+    assert {f.split("=")[0] for f in os.listdir(scratch + "/raw/records") if "=" in f} == {"run_group"}
