@@ -257,3 +257,13 @@ def test_import_matches_brute_force_on_tables(spark, data_root, folder, scratch)
     assert got_links == {k: v for k, v in links.items() if v}
     names = {r.name for r in P.certification_dim(spark, d, out=scratch + "/c").collect()}
     assert names == set(dims.values()) | {c for b in batch if b["id"] for c in (b["certifications"] or [])}
+
+
+def test_a_load_sorts_rows_only_after_they_are_dealt_by_id(spark, sf0001, scratch, monkeypatch):
+    from leadsmith.plans import listings
+    from leadsmith.plans.common import AS_OF, run_time
+
+    monkeypatch.setattr(P, "_load_staged", lambda spark, staged, *_: staged)
+    batch = P.run_import(spark, listings.processed_rows(spark, sf0001), scratch, None, run_time(AS_OF))
+    plan = S.loadable(batch)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan[plan.rindex("Exchange"):]
