@@ -15,16 +15,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadsmith.llm.memory import tidy
+from leadsmith.llm.memory import return_memory, tidy
 from leadsmith.llm.staging import staged
 from leadsmith.llm.words import prefix_hashes, slices, text_column
 
 LONGEST = 4
 #: Bytes of text whose words a task counts at once, and about as many bytes give a range its paths.
-SHARD_BYTES, RANGE_BYTES = 8 << 20, 6 << 20
+SHARD_BYTES, RANGE_BYTES = 4 << 20, 6 << 20
 #: Bytes of text, and the least share of all, whose words tell where to cut the ranges.
 SAMPLE_BYTES, SAMPLE_SHARE = 16 << 20, 1 / 64
 #: Leading bits of each word's hash in the key that the ranges are cut by.
@@ -42,31 +43,34 @@ _INSIDE[[0x20, 0x09]] = False
 _PARTS = "lang string, range int, first binary, arcs array<binary>, paths array<binary>"
 
 
-def _read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """Hash of each word, whether the next word is in the same piece, and the words."""
+def _read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, dict[int, bytes]]:
+    """Hash of each word, whether the next word is in the same piece, and the distinct words by their hash."""
     joined = np.frombuffer(b"\n".join(t.as_buffer().to_pybytes() for t in texts) + b"\n", np.uint8)
     data = _LOWER[joined]
     edges = np.flatnonzero(np.diff(_INSIDE[data].view(np.int8), prepend=0))
     start, end = edges[::2], edges[1::2]
     breaks = np.cumsum(_BREAK[data])
     follow = np.append(breaks[end[:-1] - 1] == breaks[start[1:]], False) if len(start) else np.zeros(0, bool)
-    raw = data.tobytes()
-    return np.maximum(prefix_hashes(data, start, end), 1), follow, [raw[a:b] for a, b in zip(start.tolist(), end.tolist())]
+    raw, code = data.tobytes(), np.maximum(prefix_hashes(data, start, end), 1)
+    known, at = np.unique(code, return_index=True)
+    return code, follow, {c: raw[a:b] for c, a, b in zip(known.tolist(), start[at].tolist(), end[at].tolist())}
 
 
 def _paths(code: np.ndarray, follow: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct paths as columns of word codes, 0 after the end, in order; and how often each occurs."""
     codes, ids = np.unique(code, return_inverse=True)
-    ids = np.append(ids + 1, [0] * LONGEST).astype(np.uint64)
-    n, far = len(code), np.append(follow, [False] * LONGEST)
-    pairs = (ids[:-1] << np.uint64(32)) | np.where(far[:len(ids) - 1], ids[1:], 0)
-    known, pair = np.unique(pairs, return_inverse=True)
-    pair = (pair + 1).astype(np.uint64)
+    codes, n = np.append(np.uint64(0), codes), len(code)
+    ids, far = np.append(ids + 1, [0] * LONGEST).astype(np.uint32), np.append(follow, [False] * LONGEST)
+    known, pair = np.unique((ids[:-1].astype(np.uint64) << np.uint64(32)) | np.where(far[:-1], ids[1:], np.uint32(0)), return_inverse=True)
+    known, pair = np.append(np.uint64(0), known), (pair + 1).astype(np.uint32)
     third = far[:n] & far[1:n + 1]
-    found, times = np.unique((pair[:n] << np.uint64(32)) | np.where(third, pair[2:n + 2], 0), return_counts=True)
-    known, codes = np.append(np.uint64(0), known), np.append(np.uint64(0), codes)
-    halves = known[(found >> np.uint64(32)).astype(np.int64)], known[(found & np.uint64(0xFFFFFFFF)).astype(np.int64)]
-    return np.stack([codes[(h >> np.uint64(s) & np.uint64(0xFFFFFFFF)).astype(np.int64)] for h in halves for s in (32, 0)]), times
+    found, times = np.unique((pair[:n].astype(np.uint64) << np.uint64(32)) | np.where(third, pair[2:n + 2], np.uint32(0)), return_counts=True)
+    del ids, pair
+    paths = np.empty((LONGEST, len(found)), np.uint64)
+    for i, half in enumerate((found >> np.uint64(32), found & np.uint64(0xFFFFFFFF))):
+        words = known[half]
+        paths[2 * i], paths[2 * i + 1] = codes[words >> np.uint64(32)], codes[words & np.uint64(0xFFFFFFFF)]
+    return paths, times
 
 
 def path_keys(codes: np.ndarray, fill: int = 0) -> np.ndarray:
@@ -99,40 +103,41 @@ def _automaton(codes: np.ndarray, times: np.ndarray) -> dict[str, list[bytes]]:
 def shard_counts(docs: DataFrame, cuts: list[int]) -> DataFrame:
     """The parts of each shard's automata, one for each language and prefix range."""
 
-    def count(lang: str, held: list[tuple]) -> Iterator[dict]:
-        code, follow = (np.concatenate([h[i] for h in held]) for i in (0, 1))
-        text = dict(x for h in held for x in h[2].items())
-        codes, times = _paths(code, follow)
+    def count(lang: str, held: list[tuple], text: dict[int, bytes]) -> Iterator[dict]:
+        codes, times = _paths(*(np.concatenate([h[i] for h in held]) for i in (0, 1)))
         part = np.searchsorted(cuts, path_keys(codes), side="right")
-        order = np.argsort(part, kind="stable")
-        bounds = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
+        bounds = np.flatnonzero(np.diff(part, prepend=-1, append=-1))  # paths are in order, and so are their ranges
         for a, b in zip(bounds[:-1], bounds[1:]):
-            own = order[a:b]
-            first = codes[0][own]
+            first = codes[0, a:b]
             words = [text[c] for c in first[np.flatnonzero(np.diff(first, prepend=np.uint64(0)))].tolist()]
-            yield {"lang": lang, "range": int(part[own[0]]), "first": b" ".join(words), **_automaton(codes[:, own], times[own])}
+            yield {"lang": lang, "range": int(part[a]), "first": b" ".join(words), **_automaton(codes[:, a:b], times[a:b])}
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[tuple]] = {}
+        text: dict[int, bytes] = {}  # each distinct word once, whatever its language
         size = 0
 
         def flush() -> Iterator[pa.RecordBatch]:
-            for lang, read in held.items():
-                for row in count(lang, read):
+            while held:
+                for row in count(*held.popitem(), text):
                     yield pa.RecordBatch.from_pylist([row], _SCHEMA)
-            held.clear()
+            text.clear()
+            return_memory()
 
         for batch in batches:
-            rows = pa.Table.from_batches([batch]).sort_by("lang")
-            texts, langs = text_column(rows["text"]), rows["lang"].to_pylist()
+            langs = batch.column("lang")
+            order = pc.sort_indices(langs)
+            langs = langs.take(order).to_pylist()
             change = [i for i in range(1, len(langs)) if langs[i] != langs[i - 1]]
             for begin, stop in zip([0, *change], [*change, len(langs)]):
-                own = texts.slice(begin, stop - begin)
-                sizes = np.diff(np.frombuffer(own.buffers()[1], np.int64)[own.offset:own.offset + len(own) + 1])
+                own = order.slice(begin, stop - begin)
+                sizes = pc.fill_null(pc.binary_length(batch.column("text")).take(own), 0).to_numpy()
                 for a, b in slices(sizes):
-                    code, follow, words = _read(own.slice(a, b - a))
+                    # Texts are copied a slice at a time, never a whole batch.
+                    code, follow, words = _read(text_column(batch.column("text").take(own.slice(a, b - a))))
                     if len(code):
-                        held.setdefault(langs[begin], []).append((code, follow, dict(zip(code.tolist(), words))))
+                        held.setdefault(langs[begin], []).append((code, follow))
+                        text.update(words)
                     size += int(sizes[a:b].sum())
                     if size >= SHARD_BYTES:
                         yield from flush()
