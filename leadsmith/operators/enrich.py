@@ -20,12 +20,13 @@ def dedup_best(cleaned: DataFrame) -> DataFrame:
     """Keep the best row per ``id``: highest score, then lowest ``(run_id, seq)``.
 
     ``row_number() == 1`` lets Spark insert a partial WindowGroupLimit before
-    the exchange, so a hot id is cut to one row per map task before the
-    shuffle; rows are never merged.
+    the exchange, so a hot id is cut to one row per task before the
+    shuffle; rows are never merged.  That step sorts whole rows, so they are
+    first dealt into partitions of a bounded size, however large the files are.
     """
     w = Window.partitionBy("id").orderBy(F.desc("data_quality_score"), "run_id", "seq")
     return (
-        cleaned.withColumn("_rn", F.row_number().over(w))
+        cleaned.hint("rebalance", "run_id", "seq").withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") == 1)
         .drop("_rn")
     )
