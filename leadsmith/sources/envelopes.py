@@ -73,7 +73,8 @@ def write_document(df: DataFrame, path: str, metadata: Mapping[str, object]) ->
     finite = [F.when(~F.isnan(c) & (F.abs(c) < float("inf")), F.col(c)).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes]
     rendered = df.select(F.to_json(F.struct(*finite), {
         "ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).alias("row"))
-    rendered.write.parquet(os.path.join(aside, "rows"))
+    # Rows repeat their keys, so a strong compression leaves the one writer far less to read.
+    rendered.write.options(**{"compression": "zstd", "parquet.compression.codec.zstd.level": 9}).parquet(os.path.join(aside, "rows"))
     rows = spark.read.schema("row string").parquet(os.path.join(aside, "rows"))
     end = '], "metadata": ' + json.dumps({**metadata, "record_count": rows.count()}, default=str) + "}"
 

@@ -6,6 +6,7 @@ import json
 import math
 import os
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -138,3 +139,16 @@ def test_sums_over_a_group_in_many_partitions(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     want = {(g, i): sum(n for h, j, n in rows if h == g and j < i) if any(h == g and j < i for h, j, _ in rows) else None for g, i, _ in rows}
     assert {(r.g, r.i): r.n_before for r in got} == want
+
+
+def test_the_one_writer_of_a_file_reads_fewer_bytes_than_its_keys_have(spark, scratch, monkeypatch):
+    stored = {}
+
+    def dumps(*args, **options):
+        stored.update({p: p.stat().st_size for p in Path(scratch).glob("_writing-*/rows/*.parquet")})
+        return json_text(*args, **options)
+
+    json_text = json.dumps
+    monkeypatch.setattr(json, "dumps", dumps)
+    write_document(spark.range(20_000).selectExpr("md5(string(id)) AS id"), os.path.join(scratch, "rows.json"), {})
+    assert 0 < sum(stored.values()) < 20_000 * 32 * 0.8
