@@ -267,3 +267,15 @@ def test_a_load_sorts_rows_only_after_they_are_dealt_by_id(spark, sf0001, scratc
     batch = P.run_import(spark, listings.processed_rows(spark, sf0001), scratch, None, run_time(AS_OF))
     plan = S.loadable(batch)._jdf.queryExecution().executedPlan().toString()
     assert "Sort" in plan and "Sort" not in plan[plan.rindex("Exchange"):]
+
+
+def test_a_load_takes_new_names_from_the_stored_rows_without_dealing_them(spark, sf0001, scratch, monkeypatch):
+    from leadsmith.plans import listings
+    from leadsmith.plans.common import AS_OF, run_time
+
+    plans = []
+    extend = S.extend_dimension
+    monkeypatch.setattr(S, "extend_dimension", lambda dim, names: plans.append(
+        names._jdf.queryExecution().executedPlan().toString()) or extend(dim, names))
+    run = P.run_import(spark, listings.processed_rows(spark, sf0001), scratch, sf0001, run_time(AS_OF))
+    assert run.imported > 0 and len(plans) == 2 and not any("Exchange" in plan for plan in plans)
