@@ -40,16 +40,11 @@ CHANGES_SCHEMA = S.TABLE_SCHEMAS["contractors"].replace(" not null", "") + ", ru
 APPLIED_RUNS = "applied_runs"
 
 
-def best_per_run(raw: DataFrame, run_ts) -> tuple[DataFrame, DataFrame]:
-    """(best row per (run_id, id) with ``reason``, quarantined rows with a reason)."""
-    parsed = R.with_parsed(raw)
-    cleaned = R.clean(parsed, run_ts)
+def best_per_run(parsed: DataFrame, run_ts) -> DataFrame:
+    """Best row per ``(run_id, id)`` of parsed elements, with the ``reason`` why the store can't hold it."""
     w = Window.partitionBy("run_id", "id").orderBy(F.desc("data_quality_score"), "seq")
-    best = cleaned.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-    judged = S.split_reason(E.enrich(best))
-    rejects = R.rejects(parsed).withColumnRenamed("record", "detail").unionByName(
-        judged.filter("reason is not null").select("run_id", "seq", F.col("id").alias("detail"), "reason"))
-    return judged, rejects
+    best = R.clean(parsed, run_ts).withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    return S.split_reason(E.enrich(best))
 
 
 class ListingUpserts:
@@ -64,14 +59,21 @@ class ListingUpserts:
         if store.has_version(spark, self.root, version):
             return
         run_ts = F.current_timestamp()
-        batch = spread(batch)
-        best, rejects = best_per_run(batch, run_ts)
-        rejects.write.mode("overwrite").parquet(os.path.join(self.root, "quarantine", "version=" + version))
-        changes = best.select("id", *S.DATA_COLUMNS, run_ts.alias("created_at"), run_ts.alias("updated_at"), "run_id", "seq",
-                              F.col("reason").isNull().alias("loadable"))
-        # The runs folded in by this version, published with the table they changed.
-        applied = batch.select("run_id").distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
-        store.publish(spark, self.root, {CHANGES: changes, APPLIED_RUNS: applied}, version=version)
+        parsed = R.with_parsed(spread(batch))
+        best_per_run(parsed, run_ts).select(
+            "id", *S.DATA_COLUMNS, run_ts.alias("created_at"), run_ts.alias("updated_at"), "run_id", "seq",
+            F.col("reason").isNull().alias("loadable"), "reason",
+        ).write.mode("overwrite").parquet(store.table_path(self.root, version, CHANGES))
+        # The records are cleaned and compared once; what follows reads the few columns it needs of the written rows.
+        changes = store.read_version(spark, self.root, version, CHANGES)
+        quarantine = os.path.join(self.root, "quarantine", "version=" + version)
+        R.rejects(parsed).withColumnRenamed("record", "detail").unionByName(
+            changes.filter("reason is not null").select("run_id", "seq", F.col("id").alias("detail"), "reason"),
+        ).write.mode("overwrite").parquet(quarantine)
+        # The runs folded in by this version, published with the table they changed.  A run of broken elements only has no change.
+        runs = changes.select("run_id").union(spark.read.schema("run_id bigint").parquet(quarantine)).distinct()
+        applied = runs.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        store.publish(spark, self.root, {APPLIED_RUNS: applied}, version=version, written=(CHANGES,))
 
 
 def start(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None, available_now: bool = True):
@@ -92,7 +94,8 @@ def start(spark: SparkSession, source: str, root: str, files_per_trigger: int |
 
 def current_table(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
     """The contractor table: ``base``, where given, with the newest change of each id."""
-    changes = store.read_appended(spark, root, CHANGES, CHANGES_SCHEMA)
+    # Dealt by id once, the changes lie right for both groupings and for the join.
+    changes = store.read_appended(spark, root, CHANGES, CHANGES_SCHEMA).repartition("id")
     # A run's best record may be one that the store can't hold; an earlier run's then stays.
     best = changes.groupBy("id", "run_id").agg(
         F.max_by(F.struct(*S.DATA_COLUMNS, "updated_at", "loadable"), F.struct("data_quality_score", -F.col("seq"))).alias("_new"),
