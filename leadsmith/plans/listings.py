@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadsmith.functions.text import strip_ws, utc_timestamp
@@ -143,8 +143,17 @@ def best_records(spark: SparkSession, data_dir: str, run_ts: str | None = AS_OF)
     Repeated deliveries of an element are identical rows, so they need no
     separate de-duplication here: the best-row choice keeps one of them.
     """
-    parsed = R.with_parsed(raw_listings(spark, data_dir))
-    return E.dedup_best(R.clean(parsed, run_time(run_ts)))
+    return best_of(raw_listings(spark, data_dir), run_time(run_ts))
+
+
+def best_of(raw: DataFrame, ts: Column) -> DataFrame:
+    """Best cleaned record per id of raw elements.
+
+    City and state follow from the address, so they are set on the chosen
+    records only and cross no shuffle.
+    """
+    city, state = R.split_address(F.col("address"))
+    return E.dedup_best(R.clean(R.with_parsed(raw), ts)).withColumns({"city": city, "state": state})
 
 
 def dedup_best(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +234,7 @@ def run_listing_job(spark: SparkSession, raw: DataFrame, root: str, run_ts=None,
     totals = o_in.get
 
     o_out = Observation("written")
-    processed = E.enrich(E.dedup_best(R.clean(R.with_parsed(raw), ts))).observe(
+    processed = E.enrich(best_of(raw, ts)).observe(
         o_out, F.count(F.lit(1)).alias("written"))
     processed.write.mode("overwrite").parquet(store.table_path(root, version, "processed"))
     counts = {"read": int(totals["read"]), "rejected": int(totals["rejected"])}
