@@ -42,10 +42,16 @@ def estimate_size(certs: Column) -> Column:
 
 
 def tag_services(description: Column, vocabulary=SERVICE_VOCABULARY) -> Column:
-    """Vocabulary phrases that occur (case-insensitively) in the description."""
-    low = F.lower(description)
+    """Vocabulary phrases that occur (case-insensitively) in the description.
+
+    The filter evaluates all of its condition for each phrase, so the
+    description comes to it in lower case, as the one item of a list.
+    """
     phrases = F.array(*[F.lit(p) for p in vocabulary])
-    return F.filter(phrases, lambda p: F.coalesce(F.contains(low, p), F.lit(False)))
+    found = F.transform(
+        F.array(F.lower(description)),
+        lambda low: F.filter(phrases, lambda p: F.coalesce(F.contains(low, p), F.lit(False))))
+    return found[0]
 
 
 def prospect_points(rating: Column, certs: Column, score: Column, size: Column) -> Column:
